@@ -54,20 +54,19 @@ def one_if(predicate: Column) -> Column:
     return F.when(predicate, 1).otherwise(0)
 
 
-def is_international(stadium: Column = F.col("stadium"),
-                     stadiums=INTERNATIONAL_STADIUMS) -> Column:
-    return one_if(stadium.isin(*stadiums))
+def is_international(stadium: str = "stadium", stadiums=INTERNATIONAL_STADIUMS) -> Column:
+    """1 when the venue name exactly matches one of ``stadiums``."""
+    return one_if(F.col(stadium).isin(*stadiums))
 
 
-def is_thursday(weekday: Column = F.col("weekday")) -> Column:
+def is_thursday(weekday: str = "weekday") -> Column:
     """Any game on a Thursday; the kick-off time is not checked."""
-    return one_if(weekday == "Thursday")
+    return one_if(F.col(weekday) == "Thursday")
 
 
-def is_away(posteam: Column = F.col("posteam"),
-            away_team: Column = F.col("away_team")) -> Column:
+def is_away(posteam: str = "posteam", away_team: str = "away_team") -> Column:
     """1 when the row's team is the visitor, 0 otherwise (also without a match)."""
-    return one_if(posteam == away_team)
+    return one_if(F.col(posteam) == F.col(away_team))
 
 
 def rest_days(side: str = "location") -> Column:
@@ -92,8 +91,9 @@ def is_short_rest(rest: Column, below: int = SHORT_REST_BELOW) -> Column:
     return one_if(rest < below)
 
 
-def era(season: Column = F.col("season"), eras=ERAS) -> Column:
+def era(season: str = "season", eras=ERAS) -> Column:
     """Era label of a season; NULL for a NULL or out-of-range season."""
+    season = F.col(season)
     out = None
     for label, first, last in eras:
         test = season.between(first, last)
@@ -101,7 +101,6 @@ def era(season: Column = F.col("season"), eras=ERAS) -> Column:
     return out
 
 
-def outside_seasons(season: Column = F.col("season"),
-                    seasons=EXCLUDED_SEASONS) -> Column:
+def outside_seasons(season: str = "season", seasons=EXCLUDED_SEASONS) -> Column:
     """True unless the season is one of ``seasons``; a NULL season is kept."""
-    return ~F.coalesce(season.isin(*seasons), F.lit(False))
+    return ~F.coalesce(F.col(season).isin(*seasons), F.lit(False))

@@ -19,5 +19,7 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    # Rounding can push ``a`` a hair above 1 for antipodal points.
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # Rounding can push ``a`` a hair above 1 for antipodal points.  (``least``
+    # would skip a NULL ``a`` and turn an unknown distance into half the globe.)
+    capped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * radius) * F.asin(F.sqrt(capped))

@@ -75,3 +75,34 @@ def game_play_coverage(plays: DataFrame, schedule: DataFrame) -> DataFrame:
 def games_without_schedule(coverage: DataFrame) -> DataFrame:
     """Games that have plays but no schedule row."""
     return coverage.filter((F.col("schedule_versions") == 0) & (F.col("play_rows") > 0))
+
+
+# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+
+GAME_PLAY_COVERAGE_SQL = """
+SELECT game_id,
+       coalesce(s.n, 0) AS schedule_versions,
+       coalesce(p.n, 0) AS play_rows,
+       coalesce(p.d, 0) AS distinct_plays
+FROM (SELECT game_id, count(*) AS n FROM game_schedule GROUP BY game_id) s
+FULL JOIN (SELECT game_id, count(*) AS n, count(DISTINCT play_id) AS d
+           FROM play_by_play GROUP BY game_id) p USING (game_id)
+"""
+
+QUARANTINE_SQL = """
+WITH tagged AS (
+  SELECT p.*, (SELECT count(*) FROM game_schedule s WHERE s.game_id = p.game_id) AS known
+  FROM play_by_play p
+)
+SELECT reason, * EXCLUDE (reason, known) REPLACE (
+  CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS passing_yards,
+  CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS rushing_yards)
+FROM (
+  SELECT 'null_key' AS reason, * FROM tagged
+   WHERE game_id IS NULL OR posteam IS NULL OR season IS NULL
+  UNION ALL SELECT 'null_season_type', * FROM tagged WHERE season_type IS NULL
+  UNION ALL SELECT 'nan_measure', * FROM tagged
+   WHERE isnan(passing_yards) OR isnan(rushing_yards)
+  UNION ALL SELECT 'unknown_game', * FROM tagged WHERE known = 0
+) q
+"""

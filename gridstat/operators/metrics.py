@@ -122,3 +122,58 @@ def game_metrics(plays: DataFrame) -> DataFrame:
             F.sum("rushing_yards").alias("rushing_yards"),
         )
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+
+# Plays with NaN measures read as NULL.
+PLAYS_SQL = """
+SELECT * REPLACE (
+  CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS passing_yards,
+  CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS rushing_yards,
+  CASE WHEN isnan(receiving_yards) THEN NULL ELSE receiving_yards END AS receiving_yards,
+  CASE WHEN isnan(air_yards) THEN NULL ELSE air_yards END AS air_yards,
+  CASE WHEN isnan(yards_after_catch) THEN NULL ELSE yards_after_catch END AS yards_after_catch,
+  CASE WHEN isnan(yards_gained) THEN NULL ELSE yards_gained END AS yards_gained,
+  CASE WHEN isnan(cp) THEN NULL ELSE cp END AS cp)
+FROM play_by_play
+"""
+
+KEYED_PLAYS_SQL = f"""
+SELECT * FROM ({PLAYS_SQL}) p
+WHERE season_type = 'REG' AND game_id IS NOT NULL AND posteam IS NOT NULL AND season IS NOT NULL
+"""
+
+PASS_ATTEMPTS_PER_GAME_SQL = f"""
+SELECT game_id, posteam, season, count(*) AS pass_attempts
+FROM ({KEYED_PLAYS_SQL}) k WHERE pass_attempt = 1 GROUP BY game_id, posteam, season
+"""
+
+
+def sum_per_game_sql(column: str) -> str:
+    return f"""
+SELECT game_id, posteam, season, sum({column}) AS {column}
+FROM ({KEYED_PLAYS_SQL}) k WHERE {column} IS NOT NULL GROUP BY game_id, posteam, season
+"""
+
+
+PASSING_YARDS_PER_GAME_SQL = sum_per_game_sql("passing_yards")
+RUSHING_YARDS_PER_GAME_SQL = sum_per_game_sql("rushing_yards")
+AIR_YARDS_PER_GAME_SQL = sum_per_game_sql("air_yards")
+YARDS_AFTER_CATCH_PER_GAME_SQL = sum_per_game_sql("yards_after_catch")
+RECEIVING_YARDS_PER_GAME_SQL = sum_per_game_sql("receiving_yards")
+YARDS_GAINED_PER_GAME_SQL = sum_per_game_sql("yards_gained")
+
+CERTAIN_COMPLETIONS_PER_GAME_SQL = """
+SELECT game_id, posteam, count(*) AS cp FROM play_by_play
+WHERE season_type = 'REG' AND game_id IS NOT NULL AND posteam IS NOT NULL AND cp = 1
+GROUP BY game_id, posteam
+"""
+
+# The literal form: three aggregates merged by two full outer joins.
+MERGED_GAME_METRICS_SQL = f"""
+SELECT game_id, posteam, season, pass_attempts, passing_yards, rushing_yards
+FROM ({PASS_ATTEMPTS_PER_GAME_SQL}) a
+FULL JOIN ({PASSING_YARDS_PER_GAME_SQL}) b USING (game_id, posteam, season)
+FULL JOIN ({RUSHING_YARDS_PER_GAME_SQL}) c USING (game_id, posteam, season)
+"""

@@ -40,3 +40,19 @@ def latest_schedule(schedule: DataFrame) -> DataFrame:
 def upsert_latest(stored: DataFrame, incoming: DataFrame, keys, order_col: str) -> DataFrame:
     """Merge newer versions over stored rows: the newest per key wins."""
     return latest_by(stored.unionByName(incoming), keys, order_col)
+
+
+# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+
+LATEST_PLAYS_SQL = """
+SELECT * REPLACE (
+  CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS passing_yards,
+  CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS rushing_yards)
+FROM play_by_play
+QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
+"""
+
+LATEST_SCHEDULE_SQL = """
+SELECT * FROM game_schedule
+QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC) = 1
+"""

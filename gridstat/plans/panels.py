@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridstat.functions import flags
 from gridstat.functions.labels import panel_title
+from gridstat.plans.team_games import TEAM_GAME_TABLE_SQL, TEAM_GAMES_GEO_SQL
 
 PANEL_COLUMNS = ("season", "posteam", "game_id", "condition", "flag", "metric",
                  "value", "title")
@@ -108,7 +109,7 @@ def away_panel(team_games: DataFrame, team=None, season=None) -> DataFrame:
 def recent_condition_panels(team_games_geo: DataFrame, team=None, season=None,
                             excluded=flags.EXCLUDED_SEASONS) -> DataFrame:
     """All three panels over the recent table, excluded seasons left out."""
-    recent = team_games_geo.filter(flags.outside_seasons(F.col("season"), excluded))
+    recent = team_games_geo.filter(flags.outside_seasons("season", excluded))
     return condition_panels(
         recent, ("international", "thursday", "away"), team=team, season=season
     )
@@ -217,3 +218,102 @@ def metric_quantiles_by_condition(team_games: DataFrame, metrics=flags.METRICS,
             F.percentile_approx("value", 0.9, accuracy).alias("p90"),
         )
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+
+METRIC_NAME_SQL = ("CASE metric WHEN 'pass_attempts' THEN 'Pass Attempts' "
+                   "WHEN 'passing_yards' THEN 'Passing Yards' "
+                   "WHEN 'rushing_yards' THEN 'Rushing Yards' END")
+
+_CONDITION_FLAG_SQL = {
+    "international": "is_international",
+    "thursday": "is_thursday",
+    "away": "CASE WHEN posteam = away_team THEN 1 ELSE 0 END",
+}
+_CONDITION_SUFFIX_SQL = {
+    "international": " in International Games",
+    "thursday": " on Thursday Night",
+    "away": " in Away Games",
+}
+
+
+def condition_rows_sql(source_sql: str, conditions=("international", "thursday", "away")) -> str:
+    """Source rows once per condition, with ``condition``, ``flag`` and ``suffix``."""
+    return "\nUNION ALL\n".join(
+        f"SELECT t.*, '{c}' AS condition, {_CONDITION_FLAG_SQL[c]} AS flag, "
+        f"'{_CONDITION_SUFFIX_SQL[c]}' AS suffix FROM ({source_sql}) t"
+        for c in conditions
+    )
+
+
+def metric_rows_sql(source_sql: str, keep: str) -> str:
+    """Source rows once per metric, with ``metric`` and a double ``value``."""
+    return "\nUNION ALL\n".join(
+        f"SELECT {keep}, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM ({source_sql}) s"
+        for m in ("pass_attempts", "passing_yards", "rushing_yards")
+    )
+
+
+def panels_sql(source_sql: str, conditions) -> str:
+    rows = condition_rows_sql(source_sql, conditions)
+    gated = f"""
+SELECT r.* FROM ({rows}) r
+WHERE EXISTS (SELECT 1 FROM ({rows}) g WHERE g.posteam = r.posteam AND g.season = r.season
+              AND g.condition = r.condition AND g.flag = 1)
+"""
+    stacked = metric_rows_sql(gated, "season, posteam, game_id, condition, flag, suffix")
+    return f"""
+SELECT season, posteam, game_id, condition, flag, metric, value,
+       posteam || ' – ' || {METRIC_NAME_SQL} || suffix AS title
+FROM ({stacked}) x
+"""
+
+
+INTERNATIONAL_PANEL_SQL = panels_sql(TEAM_GAME_TABLE_SQL, ("international",))
+THURSDAY_PANEL_SQL = panels_sql(TEAM_GAME_TABLE_SQL, ("thursday",))
+AWAY_PANEL_SQL = panels_sql(TEAM_GAME_TABLE_SQL, ("away",))
+RECENT_CONDITION_PANELS_SQL = panels_sql(
+    f"SELECT * FROM ({TEAM_GAMES_GEO_SQL}) g WHERE season IS NULL OR season NOT IN (2020, 2021)",
+    ("international", "thursday", "away"))
+
+METRIC_SERIES_SQL = f"""
+SELECT game_id, posteam, season, metric, value, is_international, is_thursday, is_away
+FROM ({metric_rows_sql(
+    f"SELECT *, CASE WHEN posteam = away_team THEN 1 ELSE 0 END AS is_away "
+    f"FROM ({TEAM_GAME_TABLE_SQL}) t",
+    "game_id, posteam, season, is_international, is_thursday, is_away")}) r
+"""
+
+CONDITION_GAMES_SQL = f"""
+SELECT DISTINCT condition, game_id, posteam, season
+FROM ({condition_rows_sql(TEAM_GAME_TABLE_SQL)}) r WHERE flag = 1
+"""
+
+TEAM_SEASONS_WITH_CONDITION_SQL = f"""
+SELECT condition, posteam, season,
+       count(DISTINCT CASE WHEN flag = 1 THEN game_id END) AS flagged_games,
+       count(DISTINCT game_id) AS games
+FROM ({condition_rows_sql(TEAM_GAME_TABLE_SQL)}) r
+GROUP BY condition, posteam, season
+HAVING max(CASE WHEN flag = 1 THEN 1 ELSE 0 END) = 1
+"""
+
+CONDITION_METRIC_COMPARISON_SQL = f"""
+SELECT condition, posteam, season, metric,
+       count(CASE WHEN flag = 1 THEN value END) AS flagged_rows,
+       count(CASE WHEN flag IS DISTINCT FROM 1 THEN value END) AS other_rows,
+       avg(CASE WHEN flag = 1 THEN value END) AS flagged_mean,
+       avg(CASE WHEN flag IS DISTINCT FROM 1 THEN value END) AS other_mean
+FROM ({metric_rows_sql(condition_rows_sql(TEAM_GAME_TABLE_SQL), "condition, posteam, season, flag")}) r
+GROUP BY condition, posteam, season, metric
+HAVING max(CASE WHEN flag = 1 THEN 1 ELSE 0 END) = 1
+"""
+
+PANEL_TITLES_SQL = f"""
+SELECT posteam, metric, condition, posteam || ' – ' || {METRIC_NAME_SQL} || suffix AS title
+FROM (SELECT DISTINCT posteam FROM ({TEAM_GAME_TABLE_SQL}) t WHERE posteam IS NOT NULL) p
+JOIN (VALUES ('pass_attempts'), ('passing_yards'), ('rushing_yards')) m(metric) ON TRUE
+JOIN (VALUES ('international', ' in International Games'), ('thursday', ' on Thursday Night'),
+             ('away', ' in Away Games')) c(condition, suffix) ON TRUE
+"""

@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 
 from gridstat.functions import flags
 from gridstat.functions.geo import haversine_miles
-from gridstat.operators.metrics import game_metrics, keyed_plays, regular_season_games
+from gridstat.operators.metrics import (
+    MERGED_GAME_METRICS_SQL,
+    game_metrics,
+    keyed_plays,
+    regular_season_games,
+)
 from gridstat.operators.upsert import merge_into_partitions
-from gridstat.operators.versions import latest_schedule
+from gridstat.operators.versions import LATEST_SCHEDULE_SQL, latest_schedule
 from gridstat.sources.schemas import GAME_KEY, TEAM_GAMES, TEAM_GAMES_GEO
 
 # Schedule columns copied onto each team-game row.
@@ -173,3 +178,76 @@ def merge_team_games(spark, path: str, batch_plays: DataFrame,
         return kept.unionByName(incoming)
 
     merge_into_partitions(spark, path, recomputed, TEAM_GAMES, merge)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+
+INTERNATIONAL_LIST_SQL = ("'Wembley Stadium', 'Tottenham Stadium', 'Twickenham Stadium', "
+                          "'Azteca Stadium', 'Rogers Centre', 'Allianz Arena', "
+                          "'Deutsche Bank Park', 'Arena Corinthians'")
+
+SCHEDULE_CONTEXT_SQL = f"""
+SELECT game_id, away_rest, home_rest, stadium_id, stadium, weekday, home_team, away_team,
+       home_score, away_score, location, week, updated_at,
+       CASE WHEN stadium IN ({INTERNATIONAL_LIST_SQL}) THEN 1 ELSE 0 END AS is_international,
+       CASE WHEN weekday = 'Thursday' THEN 1 ELSE 0 END AS is_thursday
+FROM game_schedule WHERE game_type = 'REG'
+"""
+
+TEAM_GAME_TABLE_SQL = f"""
+SELECT m.game_id, posteam, season, pass_attempts, passing_yards, rushing_yards,
+       away_rest, home_rest, stadium_id, stadium, weekday, home_team, away_team,
+       home_score, away_score, is_international, location, is_thursday
+FROM ({MERGED_GAME_METRICS_SQL}) m LEFT JOIN ({SCHEDULE_CONTEXT_SQL}) c USING (game_id)
+"""
+
+SCHEDULE_CONDITION_FLAGS_SQL = f"""
+SELECT game_id, updated_at, stadium, weekday, is_international, is_thursday
+FROM ({SCHEDULE_CONTEXT_SQL}) c
+"""
+
+TEAM_HOME_VENUES_SQL = """
+SELECT h.team, h.season, h.stadium_id, v.stadium, v.lat, v.lon
+FROM franchise_homes h LEFT JOIN stadium_venues v USING (stadium_id)
+"""
+
+GAME_VENUE_COORDINATES_SQL = f"""
+SELECT s.game_id, s.week, s.stadium_id, v.lat, v.lon
+FROM ({LATEST_SCHEDULE_SQL}) s LEFT JOIN stadium_venues v USING (stadium_id)
+"""
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 3958.8 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * "
+            f"pow(sin(radians({lon2} - {lon1}) / 2), 2)))")
+
+
+VISITOR_TRAVEL_MILES_SQL = f"""
+SELECT s.game_id, s.season, s.away_team, h.stadium_id AS from_stadium_id,
+       s.stadium_id AS to_stadium_id,
+       {haversine_sql('f.lat', 'f.lon', 't.lat', 't.lon')} AS miles
+FROM ({LATEST_SCHEDULE_SQL}) s
+LEFT JOIN franchise_homes h ON h.team = s.away_team AND h.season = s.season
+LEFT JOIN stadium_venues f ON f.stadium_id = h.stadium_id
+LEFT JOIN stadium_venues t ON t.stadium_id = s.stadium_id
+WHERE s.game_type = 'REG'
+"""
+
+TEAM_GAMES_GEO_SQL = f"""
+SELECT m.game_id, m.posteam, m.season, pass_attempts, passing_yards, rushing_yards,
+       c.away_rest, c.home_rest, c.stadium_id, c.stadium, c.weekday, c.home_team, c.away_team,
+       c.home_score, c.away_score, c.is_international, c.location, c.is_thursday,
+       c.week, v.lat, v.lon,
+       CASE WHEN c.away_team IS NULL THEN NULL
+            WHEN m.posteam <> c.away_team THEN 0.0
+            ELSE {haversine_sql('f.lat', 'f.lon', 'v.lat', 'v.lon')} END AS away_travel_miles
+FROM ({MERGED_GAME_METRICS_SQL}) m
+LEFT JOIN (SELECT * FROM ({SCHEDULE_CONTEXT_SQL}) x
+           WHERE game_id IN (SELECT game_id FROM ({LATEST_SCHEDULE_SQL}) l WHERE game_type = 'REG')
+           QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC) = 1) c
+  USING (game_id)
+LEFT JOIN stadium_venues v ON v.stadium_id = c.stadium_id
+LEFT JOIN franchise_homes h ON h.team = c.away_team AND h.season = m.season
+LEFT JOIN stadium_venues f ON f.stadium_id = h.stadium_id
+"""

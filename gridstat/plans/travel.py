@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from gridstat.functions import flags
 from gridstat.functions.geo import haversine_miles
+from gridstat.plans.panels import metric_rows_sql
+from gridstat.plans.team_games import TEAM_GAMES_GEO_SQL, haversine_sql
 from gridstat.functions.labels import (
     leg_description,
     short_rest_description,
@@ -26,7 +28,7 @@ from gridstat.functions.labels import (
 
 def recent_rows(geo: DataFrame, excluded=flags.EXCLUDED_SEASONS) -> DataFrame:
     """Travel-input rows outside the excluded seasons (NULL seasons kept)."""
-    return geo.filter(flags.outside_seasons(F.col("season"), excluded))
+    return geo.filter(flags.outside_seasons("season", excluded))
 
 
 def stops(geo: DataFrame, weeks=None, team=None, season=None,
@@ -235,3 +237,133 @@ def rest_metric_comparison(geo: DataFrame, metrics=flags.METRICS) -> DataFrame:
         .select("season", "posteam", "short_rest_rows", "other_rows", "metric",
                 "short_rest_mean", "other_mean")
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+
+RECENT_GEO_SQL = (f"SELECT * FROM ({TEAM_GAMES_GEO_SQL}) g "
+                  "WHERE season IS NULL OR season NOT IN (2020, 2021)")
+
+STOPS_SQL = (f"SELECT * FROM ({TEAM_GAMES_GEO_SQL}) g WHERE season IS NOT NULL "
+             "AND season NOT IN (2020, 2021) AND posteam IS NOT NULL AND week IS NOT NULL")
+
+REST_SQL = "CASE WHEN location = 'Away' THEN away_rest ELSE home_rest END"
+
+_ORDER_SQL = "PARTITION BY season, posteam ORDER BY week, game_id"
+
+TRAVEL_ITINERARY_SQL = f"""
+SELECT season, posteam, game_id, week,
+       row_number() OVER ({_ORDER_SQL}) AS stop_number,
+       CASE WHEN row_number() OVER ({_ORDER_SQL}) > 1 THEN 1 ELSE 0 END AS has_leg,
+       lag(lat) OVER ({_ORDER_SQL}) AS prev_lat, lag(lon) OVER ({_ORDER_SQL}) AS prev_lon,
+       lat, lon, {REST_SQL} AS rest_days,
+       CASE WHEN {REST_SQL} < 5 THEN 1 ELSE 0 END AS is_short_rest,
+       (dense_rank() OVER (PARTITION BY season, posteam ORDER BY week) - 1) % 24 AS color_index
+FROM ({STOPS_SQL}) s
+"""
+
+TRAVEL_LEGS_SQL = f"""
+SELECT * EXCLUDE (n) FROM (
+  SELECT season, posteam, game_id, week,
+         lag(game_id) OVER ({_ORDER_SQL}) AS prev_game_id,
+         lag(lat) OVER ({_ORDER_SQL}) AS prev_lat, lag(lon) OVER ({_ORDER_SQL}) AS prev_lon,
+         lat, lon, row_number() OVER ({_ORDER_SQL}) AS n
+  FROM ({STOPS_SQL}) s WHERE week BETWEEN 3 AND 15) x
+WHERE n > 1
+"""
+
+SHORT_REST_GAMES_SQL = f"""
+SELECT season, posteam, game_id, week, stadium, {REST_SQL} AS rest_days
+FROM ({STOPS_SQL}) s WHERE {REST_SQL} < 5
+"""
+
+REST_DAYS_PER_TEAM_GAME_SQL = f"""
+SELECT game_id, posteam, season, {REST_SQL} AS rest_days,
+       CASE WHEN posteam = away_team THEN away_rest ELSE home_rest END AS own_rest
+FROM ({TEAM_GAMES_GEO_SQL}) g
+"""
+
+WEEK_COLOR_INDEX_SQL = f"""
+SELECT season, posteam, week,
+       (dense_rank() OVER (PARTITION BY season, posteam ORDER BY week) - 1) % 24 AS color_index
+FROM (SELECT DISTINCT season, posteam, week FROM ({STOPS_SQL}) s) w
+"""
+
+
+def leaderboard_sql(stops_sql: str) -> str:
+    return f"""
+SELECT season, posteam, miles AS away_travel_miles,
+       row_number() OVER (PARTITION BY season ORDER BY miles DESC, posteam) AS miles_rank
+FROM (SELECT season, posteam, coalesce(sum(away_travel_miles), 0.0) AS miles
+      FROM ({stops_sql}) s GROUP BY season, posteam) t
+"""
+
+
+TRAVEL_LEADERBOARD_SQL = leaderboard_sql(STOPS_SQL)
+TRAVEL_LEADERBOARD_WEEKS_SQL = leaderboard_sql(
+    f"SELECT * FROM ({STOPS_SQL}) x WHERE week BETWEEN 3 AND 15")
+
+WEEK_BOUNDS_SQL = f"SELECT min(week) AS min_week, max(week) AS max_week FROM ({RECENT_GEO_SQL}) g"
+
+TRAVEL_TOTAL_LABELS_SQL = f"""
+SELECT season, posteam, CAST(CAST(round(away_travel_miles) AS BIGINT) AS VARCHAR) AS miles_text,
+       'Total Travel Distance (' || season || ', Weeks ' || b.min_week || '-' || b.max_week || ')'
+         AS title
+FROM ({TRAVEL_LEADERBOARD_SQL}) l JOIN ({WEEK_BOUNDS_SQL}) b ON TRUE
+"""
+
+ITINERARY_LEG_MILES_SQL = f"""
+SELECT season, posteam, count(*) FILTER (WHERE n > 1) AS legs, count(d) AS known_legs,
+       coalesce(sum(d), 0.0) AS leg_miles
+FROM (SELECT season, posteam, row_number() OVER ({_ORDER_SQL}) AS n,
+             {haversine_sql('lag(lat) OVER (' + _ORDER_SQL + ')',
+                            'lag(lon) OVER (' + _ORDER_SQL + ')', 'lat', 'lon')} AS d
+      FROM ({STOPS_SQL}) s) x
+GROUP BY season, posteam
+"""
+
+SHORT_REST_COUNTS_SQL = f"""
+SELECT season, posteam, count(*) AS games,
+       count(*) FILTER (WHERE {REST_SQL} < 5) AS short_rest_games,
+       count(*) FILTER (WHERE is_thursday = 1) AS thursday_games,
+       count(*) FILTER (WHERE {REST_SQL} < 5 AND is_thursday = 1) AS short_rest_thursday_games
+FROM ({STOPS_SQL}) s GROUP BY season, posteam
+"""
+
+
+def _shown_sql(x: str) -> str:
+    return f"coalesce(CAST({x} AS VARCHAR), 'nan')"
+
+
+TRAVEL_STOP_LABELS_SQL = f"""
+SELECT season, posteam, game_id,
+       CASE WHEN row_number() OVER ({_ORDER_SQL}) > 1 THEN
+         'Week ' || {_shown_sql('week')} || ' (' || {_shown_sql('weekday')} || '): ' ||
+         {_shown_sql('away_team')} || ' vs ' || {_shown_sql('home_team')} ||
+         '<br>Stadium: ' || {_shown_sql('stadium')} ||
+         '<br>Rest Days: ' || {_shown_sql(REST_SQL)} ||
+         '<br>Score: ' || {_shown_sql('away_score')} || ' - ' || {_shown_sql('home_score')}
+       END AS leg_text,
+       CASE WHEN {REST_SQL} < 5 THEN
+         'Short Rest (<5 days) - Week ' || {_shown_sql('week')} || ': ' || {_shown_sql('stadium')}
+       END AS short_rest_text
+FROM ({STOPS_SQL}) s
+"""
+
+TEAMS_PER_SEASON_SQL = f"""
+SELECT DISTINCT season, posteam FROM ({RECENT_GEO_SQL}) g
+WHERE season IS NOT NULL AND posteam IS NOT NULL
+"""
+
+REST_METRIC_COMPARISON_SQL = f"""
+SELECT season, posteam,
+       count(CASE WHEN short = 1 THEN value END) AS short_rest_rows,
+       count(CASE WHEN short = 0 THEN value END) AS other_rows, metric,
+       avg(CASE WHEN short = 1 THEN value END) AS short_rest_mean,
+       avg(CASE WHEN short = 0 THEN value END) AS other_mean
+FROM ({metric_rows_sql(
+    f"SELECT *, CASE WHEN {REST_SQL} < 5 THEN 1 ELSE 0 END AS short FROM ({STOPS_SQL}) s",
+    "season, posteam, short")}) r
+GROUP BY season, posteam, metric
+HAVING max(short) = 1
+"""

@@ -87,3 +87,20 @@ def nextgen_regular_season(
         first,
         last,
     )
+
+
+# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+
+PLAYS_IN_SEASONS_SQL = """
+SELECT * REPLACE (
+  CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS passing_yards,
+  CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS rushing_yards)
+FROM play_by_play WHERE season BETWEEN 2014 AND 2019
+"""
+
+SCHEDULE_IN_SEASONS_SQL = "SELECT * FROM game_schedule WHERE season BETWEEN 2014 AND 2024"
+
+NEXTGEN_REGULAR_SEASON_SQL = """
+SELECT * FROM nextgen_stats
+WHERE stat_type = 'passing' AND season_type = 'REG' AND season BETWEEN 2016 AND 2024
+"""
