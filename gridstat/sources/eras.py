@@ -55,3 +55,21 @@ def combine_eras(*extracts: DataFrame) -> DataFrame:
         lambda a, b: a.unionByName(b, allowMissingColumns=True), extracts
     )
     return conform(stacked, ERA_PLAYS)
+
+
+# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+
+ERA_SQL = ("CASE WHEN season BETWEEN 2002 AND 2007 THEN '2002-2007' "
+           "WHEN season BETWEEN 2008 AND 2013 THEN '2008-2013' "
+           "WHEN season BETWEEN 2014 AND 2019 THEN '2014-2019' "
+           "WHEN season BETWEEN 2020 AND 2024 THEN '2020-2024' END")
+
+PLAYS_BY_ERA_SQL = f"""
+SELECT * FROM (
+  SELECT * REPLACE (
+    CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS passing_yards,
+    CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS rushing_yards),
+    {ERA_SQL} AS era
+  FROM play_by_play) p
+WHERE era IS NOT NULL
+"""
