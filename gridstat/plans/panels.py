@@ -11,8 +11,6 @@ Leaving ``team`` and ``season`` as ``None`` computes every panel at once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +67,17 @@ def condition_panels(team_games: DataFrame, conditions=("international",),
     """
     tg = team_season_slice(with_away_flag(team_games), team, season)
     chosen = _conditions(tuple(conditions))
-    per_condition = [
-        tg.select(
-            "season", "posteam", "game_id",
-            F.lit(name).alias("condition"),
-            F.col(flag).alias("flag"),
-            F.lit(suffix).alias("suffix"),
-            *[F.col(m).cast("double").alias(m) for m in metrics],
-        )
-        for name, flag, suffix in chosen
-    ]
-    rows = reduce(DataFrame.unionByName, per_condition)
+    # One pass over the input: each row is repeated once per condition by a
+    # generator, not by a union that would re-read the input per condition.
+    rows = tg.select(
+        "season", "posteam", "game_id",
+        *[F.col(m).cast("double").alias(m) for m in metrics],
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("condition"), F.col(flag).alias("flag"),
+                     F.lit(suffix).alias("suffix"))
+            for name, flag, suffix in chosen
+        ])),
+    )
     gate = Window.partitionBy("posteam", "season", "condition")
     shown = rows.withColumn(
         "__shown", F.max(F.when(F.col("flag") == 1, 1)).over(gate)
