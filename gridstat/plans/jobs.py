@@ -178,8 +178,9 @@ def plays_by_era_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def numbered_plays_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    path = out_dir or new_output_dir(spark, "plays_numbered_csv")
-    eras.export_numbered_plays_csv(_plays(spark, data_dir), path)
+    root = out_dir or new_output_dir(spark, "plays_numbered_csv")
+    path = f"{root}/csv"
+    eras.export_numbered_plays_csv(_plays(spark, data_dir), path, f"{root}/by_era")
     return eras.read_numbered_plays_csv(spark, path)
 
 

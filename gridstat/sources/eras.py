@@ -36,9 +36,13 @@ def read_plays_by_era(spark: SparkSession, path: str) -> DataFrame:
                    ERA_PLAYS)
 
 
-def export_numbered_plays_csv(plays: DataFrame, path: str) -> None:
-    """Write each era's plays as numbered CSV (row number first, ``NA`` for missing)."""
-    csv.write_numbered_csv(with_era(plays), path, "era")
+def export_numbered_plays_csv(plays: DataFrame, path: str, staging_path: str) -> None:
+    """Write each era's plays as numbered CSV (row number first, ``NA`` for missing).
+
+    The era datasets are written to ``staging_path`` as Parquet on the way,
+    the same layout :func:`export_plays_by_era` writes.
+    """
+    csv.write_numbered_csv(with_era(plays), path, "era", staging_path)
 
 
 def read_numbered_plays_csv(spark: SparkSession, path: str) -> DataFrame:
