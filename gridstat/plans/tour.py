@@ -9,9 +9,9 @@ the week-order itinerary over the same venues.
 Building the venue list and the week-order miles uses window functions and
 aggregates.  The tour itself is a dynamic program over subsets
 (Held-Karp), which built-in expressions cannot state, so it runs per
-team-season with ``applyInPandas``: one group is one team-season's distinct
-venues (about ten, bounded by the games in a season), never a large share
-of the data.  Up to ``EXACT_LIMIT`` venues the tour is exact; beyond that
+season with ``applyInPandas``: one group is one season's distinct
+team-venue pairs (at most teams x venues rows, bounded by the league, not by
+the data volume), never a large share of the data.  Up to ``EXACT_LIMIT`` venues the tour is exact; beyond that
 it falls back to a nearest-neighbour tour improved by 2-opt and says so in
 the ``exact`` column.
 """
@@ -119,20 +119,22 @@ def _two_opt(d: np.ndarray) -> tuple[float, list[int]]:
     return total, route
 
 
-def _solve(group: pd.DataFrame) -> pd.DataFrame:
+def _solve_team(group: pd.DataFrame) -> tuple:
     group = group.sort_values(["is_home", "stadium_id"], ascending=[False, True])
     ids = group["stadium_id"].tolist()
     d = _distance_matrix(group["lat"].to_numpy(float), group["lon"].to_numpy(float))
     exact = len(ids) <= EXACT_LIMIT
     total, order = _held_karp(d) if exact else _two_opt(d)
-    return pd.DataFrame({
-        "season": [int(group["season"].iloc[0])],
-        "posteam": [group["posteam"].iloc[0]],
-        "venues": [len(ids)],
-        "tour_miles": [total],
-        "route": [[ids[k] for k in order] + [ids[order[0]]]],
-        "exact": [exact],
-    })
+    return len(ids), total, [ids[k] for k in order] + [ids[order[0]]], exact
+
+
+def _solve_season(venues: pd.DataFrame) -> pd.DataFrame:
+    """Tours of every team of one season."""
+    rows = []
+    for (season, team), group in venues.groupby(["season", "posteam"], sort=False):
+        n, total, route, exact = _solve_team(group)
+        rows.append((int(season), team, n, total, route, exact))
+    return pd.DataFrame(rows, columns=TOUR_SCHEMA.fieldNames())
 
 
 def tour_venues(geo: DataFrame) -> DataFrame:
@@ -176,6 +178,9 @@ def shortest_travel_tour(geo: DataFrame) -> DataFrame:
     # Ship this module's solver by value, so Python workers need not have the
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    tours = tour_venues(geo).groupBy("season", "posteam").applyInPandas(
-        _solve, schema=TOUR_SCHEMA)
+    # One group per season: at most teams x venues rows, both fixed by the
+    # league rather than by the volume of plays, and far fewer Python calls
+    # than one group per team-season.
+    tours = tour_venues(geo).groupBy("season").applyInPandas(
+        _solve_season, schema=TOUR_SCHEMA)
     return tours.join(week_order_miles(geo), ["season", "posteam"], "left")
