@@ -165,8 +165,18 @@ def unkeyed_plays_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return quarantined.select("reason", *conform_columns(quarantined, schemas.PLAYS))
 
 
-def game_play_coverage(spark, data_dir):
-    return checks.game_play_coverage(_plays(spark, data_dir), _schedule(spark, data_dir))
+def game_play_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every game in plays or schedule with its versions and play records.
+
+    Writes the coverage table and, beside it, the report of games that have
+    plays but no schedule row; returns the coverage table.
+    """
+    root = out_dir or new_output_dir(spark, "game_play_coverage")
+    coverage = checks.game_play_coverage(_plays(spark, data_dir), _schedule(spark, data_dir))
+    write_table(coverage, f"{root}/coverage")
+    stored = spark.read.parquet(f"{root}/coverage")
+    write_table(checks.games_without_schedule(stored), f"{root}/games_without_schedule")
+    return stored
 
 
 # --- exports -----------------------------------------------------------------
