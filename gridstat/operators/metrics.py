@@ -177,3 +177,39 @@ FROM ({PASS_ATTEMPTS_PER_GAME_SQL}) a
 FULL JOIN ({PASSING_YARDS_PER_GAME_SQL}) b USING (game_id, posteam, season)
 FULL JOIN ({RUSHING_YARDS_PER_GAME_SQL}) c USING (game_id, posteam, season)
 """
+
+
+def play_type_mix_per_game(plays: DataFrame) -> DataFrame:
+    """Pass, run and other plays per team and game in the regular season.
+
+    Every keyed regular-season play record counts once (repeats included,
+    as in the other roll-ups); plays without a type count as other.
+    ``pass_share`` is pass plays over pass and run plays, NULL when the team
+    had neither.
+    """
+    kind = F.col("play_type")
+    mix = keyed_plays(plays).groupBy(*GAME_KEY).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(kind == "pass", 1)).alias("pass_plays"),
+        F.count(F.when(kind == "run", 1)).alias("run_plays"),
+    )
+    return mix.select(
+        *GAME_KEY, "plays", "pass_plays", "run_plays",
+        (F.col("plays") - F.col("pass_plays") - F.col("run_plays")).alias("other_plays"),
+        F.when(F.col("pass_plays") + F.col("run_plays") > 0,
+               F.col("pass_plays") / (F.col("pass_plays") + F.col("run_plays")))
+        .alias("pass_share"),
+    )
+
+
+PLAY_TYPE_MIX_PER_GAME_SQL = f"""
+SELECT game_id, posteam, season, count(*) AS plays,
+       count(*) FILTER (WHERE play_type = 'pass') AS pass_plays,
+       count(*) FILTER (WHERE play_type = 'run') AS run_plays,
+       count(*) - count(*) FILTER (WHERE play_type = 'pass')
+                - count(*) FILTER (WHERE play_type = 'run') AS other_plays,
+       CASE WHEN count(*) FILTER (WHERE play_type IN ('pass', 'run')) > 0
+            THEN count(*) FILTER (WHERE play_type = 'pass')
+                 / count(*) FILTER (WHERE play_type IN ('pass', 'run')) END AS pass_share
+FROM ({KEYED_PLAYS_SQL}) k GROUP BY game_id, posteam, season
+"""

@@ -112,6 +112,14 @@ def merged_game_metrics(spark, data_dir):
     )
 
 
+def play_type_mix_per_game(spark, data_dir):
+    return metrics.play_type_mix_per_game(_plays(spark, data_dir))
+
+
+def nextgen_team_season_totals(spark, data_dir):
+    return summaries.nextgen_team_season_totals(tables.read_nextgen(spark, data_dir))
+
+
 def team_season_metric_totals(spark, data_dir):
     return summaries.team_season_metric_totals(metrics.game_metrics(_plays(spark, data_dir)))
 

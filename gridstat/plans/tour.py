@@ -10,10 +10,11 @@ Building the venue list and the week-order miles uses window functions and
 aggregates.  The tour itself is a dynamic program over subsets
 (Held-Karp), which built-in expressions cannot state, so it runs per
 season with ``applyInPandas``: one group is one season's distinct
-team-venue pairs (at most teams x venues rows, bounded by the league, not by
-the data volume), never a large share of the data.  Up to ``EXACT_LIMIT`` venues the tour is exact; beyond that
-it falls back to a nearest-neighbour tour improved by 2-opt and says so in
-the ``exact`` column.
+team-venue pairs (at most teams x venues rows, bounded by the league, not
+by the data volume), never a large share of the data.  Up to
+``EXACT_LIMIT`` venues the tour is exact; beyond that it falls back to a
+nearest-neighbour tour improved by 2-opt and says so in the ``exact``
+column.
 """
 
 from __future__ import annotations
