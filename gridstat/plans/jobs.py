@@ -39,7 +39,15 @@ def _geo(spark, data_dir) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, partition_by=None, rebalance: bool = False) -> None:
+    """Write Parquet, optionally partitioned.
+
+    ``rebalance`` suits small derived tables: AQE then sizes the write tasks
+    per partition value, so each season gets a few well-sized files rather
+    than one small file per shuffle task.
+    """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -59,14 +67,14 @@ def build_team_game_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     the seasons it touches.
     """
     path = out_dir or new_output_dir(spark, "team_game_table")
-    write_table(_team_games(spark, data_dir), path, partition_by="season")
+    write_table(_team_games(spark, data_dir), path, partition_by="season", rebalance=True)
     return read_table(spark, path, schemas.TEAM_GAMES)
 
 
 def build_team_games_geo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the travel input."""
     path = out_dir or new_output_dir(spark, "team_games_geo")
-    write_table(_geo(spark, data_dir), path, partition_by="season")
+    write_table(_geo(spark, data_dir), path, partition_by="season", rebalance=True)
     return read_table(spark, path, schemas.TEAM_GAMES_GEO)
 
 
