@@ -21,7 +21,7 @@ INTERNATIONAL_STADIUMS = (
     "Arena Corinthians",
 )
 
-# Seasons the recent dashboards leave out.
+# Seasons the recent views leave out.
 EXCLUDED_SEASONS = (2020, 2021)
 
 # Rest below this many days counts as short rest.
@@ -72,7 +72,7 @@ def is_away(posteam: str = "posteam", away_team: str = "away_team") -> Column:
 def rest_days(side: str = "location") -> Column:
     """Days of rest of a team-game.
 
-    ``side="location"`` is the dashboard's rule: ``away_rest`` when the game's
+    ``side="location"`` is the location rule: ``away_rest`` when the game's
     location is exactly ``Away``, else ``home_rest``, whichever team the row is
     for.  ``side="team"`` picks the row's own side: ``away_rest`` when the
     team is the visitor.

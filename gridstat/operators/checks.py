@@ -77,7 +77,7 @@ def games_without_schedule(coverage: DataFrame) -> DataFrame:
     return coverage.filter((F.col("schedule_versions") == 0) & (F.col("play_rows") > 0))
 
 
-# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 GAME_PLAY_COVERAGE_SQL = """
 SELECT game_id,

@@ -124,7 +124,7 @@ def game_metrics(plays: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 # Plays with NaN measures read as NULL.
 PLAYS_SQL = """

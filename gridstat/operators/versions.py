@@ -42,7 +42,7 @@ def upsert_latest(stored: DataFrame, incoming: DataFrame, keys, order_col: str)
     return latest_by(stored.unionByName(incoming), keys, order_col)
 
 
-# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 LATEST_PLAYS_SQL = """
 SELECT * REPLACE (

@@ -218,7 +218,7 @@ def metric_quantiles_by_condition(team_games: DataFrame, metrics=flags.METRICS,
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 METRIC_NAME_SQL = ("CASE metric WHEN 'pass_attempts' THEN 'Pass Attempts' "
                    "WHEN 'passing_yards' THEN 'Passing Yards' "

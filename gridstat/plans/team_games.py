@@ -180,7 +180,7 @@ def merge_team_games(spark, path: str, batch_plays: DataFrame,
     merge_into_partitions(spark, path, recomputed, TEAM_GAMES, merge)
 
 
-# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 INTERNATIONAL_LIST_SQL = ("'Wembley Stadium', 'Tottenham Stadium', 'Twickenham Stadium', "
                           "'Azteca Stadium', 'Rogers Centre', 'Allianz Arena', "

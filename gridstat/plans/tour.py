@@ -1,9 +1,9 @@
 """Shortest travel tour of each team-season through its game venues.
 
-The travel page lists a team's stops in week order.  This job answers the
-question the page is named after: what is the shortest closed tour that
-starts at the team's home venue, visits every other venue the team played
-at that season once, and returns home?  It is compared with the miles of
+The travel views list a team's stops in week order.  This job answers the
+travelling-salesman question over the same venues: what is the shortest
+closed tour that starts at the team's home venue, visits every other venue
+the team played at that season once, and returns home?  It is compared with the miles of
 the week-order itinerary over the same venues.
 
 Building the venue list and the week-order miles uses window functions and

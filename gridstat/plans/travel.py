@@ -6,7 +6,7 @@ partitioned by (season, posteam), so each window group is one team-season's
 schedule, a few dozen rows however large the play table grows.
 
 Stops exclude rows with a NULL season, posteam or week and the seasons the
-recent dashboards leave out (2020 and 2021 by default).
+recent views leave out (2020 and 2021 by default).
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def short_rest_games(geo: DataFrame, below: int = flags.SHORT_REST_BELOW,
 
 
 def rest_days_per_team_game(geo: DataFrame) -> DataFrame:
-    """Rest of every team-game by the dashboard's rule and by the team's side."""
+    """Rest of every team-game by the location rule and by the team's own side."""
     return geo.select(
         "game_id", "posteam", "season",
         flags.rest_days("location").alias("rest_days"),
@@ -239,7 +239,7 @@ def rest_metric_comparison(geo: DataFrame, metrics=flags.METRICS) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over the raw tables, used as a test oracle -------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 RECENT_GEO_SQL = (f"SELECT * FROM ({TEAM_GAMES_GEO_SQL}) g "
                   "WHERE season IS NULL OR season NOT IN (2020, 2021)")

@@ -61,7 +61,7 @@ def combine_eras(*extracts: DataFrame) -> DataFrame:
     return conform(stacked, ERA_PLAYS)
 
 
-# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 ERA_SQL = ("CASE WHEN season BETWEEN 2002 AND 2007 THEN '2002-2007' "
            "WHEN season BETWEEN 2008 AND 2013 THEN '2008-2013' "

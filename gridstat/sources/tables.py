@@ -89,7 +89,7 @@ def nextgen_regular_season(
     )
 
 
-# --- reference SQL (DuckDB), used as a test oracle ----------------------------
+# --- the same results stated in DuckDB SQL, used as test oracles ---
 
 PLAYS_IN_SEASONS_SQL = """
 SELECT * REPLACE (
