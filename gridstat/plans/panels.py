@@ -3,8 +3,9 @@
 A condition is international, Thursday or away.  A team-season is shown for
 a condition when at least one of its rows carries the flag; then **all** of
 its rows are shown, flagged or not, once per metric.  The gate is a
-``max`` over a window partitioned by (posteam, season), so the whole job is
-one shuffle on the team-season instead of one existence test per selection.
+``max`` over a window partitioned by (posteam, season, condition), so the
+whole job is one shuffle on the team-season instead of one existence test
+per selection.
 
 Leaving ``team`` and ``season`` as ``None`` computes every panel at once.
 """
@@ -18,10 +19,6 @@ from gridstat.functions import flags
 from gridstat.functions.labels import panel_title
 from gridstat.plans.team_games import TEAM_GAME_TABLE_SQL, TEAM_GAMES_GEO_SQL
 
-PANEL_COLUMNS = ("season", "posteam", "game_id", "condition", "flag", "metric",
-                 "value", "title")
-
-
 def with_away_flag(team_games: DataFrame) -> DataFrame:
     """Add ``is_away``: 1 when the row's team is the visitor."""
     return team_games.withColumn("is_away", flags.is_away())
