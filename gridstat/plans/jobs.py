@@ -360,4 +360,6 @@ def home_away_split(spark, data_dir):
 
 
 def shortest_travel_tour(spark, data_dir):
-    return tour.shortest_travel_tour(_geo(spark, data_dir))
+    return tour.shortest_travel_tour(
+        _geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
+        tables.read_venues(spark, data_dir))

@@ -3,8 +3,8 @@
 The travel views list a team's stops in week order.  This job answers the
 travelling-salesman question over the same venues: what is the shortest
 closed tour that starts at the team's home venue, visits every other venue
-the team played at that season once, and returns home?  It is compared with the miles of
-the week-order itinerary over the same venues.
+the team played at that season once, and returns home?  It is compared
+with the miles of the week-order itinerary.
 
 Building the venue list and the week-order miles uses window functions and
 aggregates.  The tour itself is a dynamic program over subsets
@@ -138,21 +138,40 @@ def _solve_season(venues: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=TOUR_SCHEMA.fieldNames())
 
 
-def tour_venues(geo: DataFrame) -> DataFrame:
-    """Distinct venues with known coordinates per team-season, home venue marked.
+def tour_venues(geo: DataFrame, homes: DataFrame | None = None,
+                venues: DataFrame | None = None) -> DataFrame:
+    """Venues with known coordinates per team-season, the home venue marked.
 
-    The home venue is the one where the team was the home side most often
-    that season (ties by venue id).
+    The venues are the distinct game venues of the team-season's stops plus
+    its home venue from the franchise table (added even when no game there
+    is in the data).  Without a known home venue, the venue where the team
+    was the home side most often is the start (ties by venue id).
     """
     s = stops(geo).filter(F.col("stadium_id").isNotNull() & F.col("lat").isNotNull()
                           & F.col("lon").isNotNull())
-    venues = s.groupBy("season", "posteam", "stadium_id").agg(
+    played = s.groupBy("season", "posteam", "stadium_id").agg(
         F.first("lat").alias("lat"), F.first("lon").alias("lon"),
         F.count(F.when(F.col("posteam") == F.col("home_team"), 1)).alias("home_games"),
+        F.lit(0).alias("franchise_home"),
     )
-    home_rank = Window.partitionBy("season", "posteam").orderBy(
-        F.desc("home_games"), "stadium_id")
-    return venues.withColumn("is_home", F.row_number().over(home_rank) == 1).drop("home_games")
+    if homes is not None and venues is not None:
+        home = (
+            homes.join(venues.select("stadium_id", "lat", "lon"), "stadium_id")
+            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+            .join(played.select("season", "posteam").distinct()
+                  .withColumnRenamed("posteam", "team"), ["season", "team"], "left_semi")
+            .select("season", F.col("team").alias("posteam"), "stadium_id", "lat", "lon",
+                    F.lit(0).cast("long").alias("home_games"), F.lit(1).alias("franchise_home"))
+        )
+        played = played.unionByName(home).groupBy("season", "posteam", "stadium_id").agg(
+            F.first("lat").alias("lat"), F.first("lon").alias("lon"),
+            F.sum("home_games").alias("home_games"),
+            F.max("franchise_home").alias("franchise_home"),
+        )
+    start = Window.partitionBy("season", "posteam").orderBy(
+        F.desc("franchise_home"), F.desc("home_games"), "stadium_id")
+    return played.withColumn("is_home", F.row_number().over(start) == 1).drop(
+        "home_games", "franchise_home")
 
 
 def week_order_miles(geo: DataFrame) -> DataFrame:
@@ -170,9 +189,12 @@ def week_order_miles(geo: DataFrame) -> DataFrame:
     )
 
 
-def shortest_travel_tour(geo: DataFrame) -> DataFrame:
+def shortest_travel_tour(geo: DataFrame, homes: DataFrame | None = None,
+                         venues: DataFrame | None = None) -> DataFrame:
     """Per team-season: venue count, shortest closed tour miles and route.
 
+    The route starts and ends at the home venue (see :func:`tour_venues`).
+
     ``week_order_miles`` is the venue-to-venue distance of the week-order
     itinerary (stops with known coordinates), for comparison.
     """
@@ -182,6 +204,6 @@ def shortest_travel_tour(geo: DataFrame) -> DataFrame:
     # One group per season: at most teams x venues rows, both fixed by the
     # league rather than by the volume of plays, and far fewer Python calls
     # than one group per team-season.
-    tours = tour_venues(geo).groupBy("season").applyInPandas(
+    tours = tour_venues(geo, homes, venues).groupBy("season").applyInPandas(
         _solve_season, schema=TOUR_SCHEMA)
     return tours.join(week_order_miles(geo), ["season", "posteam"], "left")

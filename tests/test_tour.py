@@ -46,3 +46,19 @@ def test_tour_job_over_travel_input(spark, sf001):
         assert r["route"][0] == r["route"][-1]
         assert len(set(r["route"])) == r["venues"]
         assert r["tour_miles"] >= 0
+
+
+def test_tour_starts_at_franchise_home(spark, sf001):
+    from gridstat.plans import jobs
+    from gridstat.sources import tables
+
+    located = {r["stadium_id"] for r in tables.read_venues(spark, sf001).collect()
+               if r["lat"] is not None and r["lon"] is not None}
+    homes = {(r["team"], r["season"]): r["stadium_id"]
+             for r in tables.read_franchise_homes(spark, sf001).collect()}
+    rows = jobs.shortest_travel_tour(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        home = homes.get((r["posteam"], r["season"]))
+        if home in located:
+            assert r["route"][0] == home
