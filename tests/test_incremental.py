@@ -103,3 +103,22 @@ def test_latest_schedule_is_idempotent(spark):
     once = latest_schedule(schedule)
     twice = latest_schedule(once.unionByName(schedule))
     assert _key(once.collect()) == _key(twice.collect())
+
+
+def test_continuous_team_game_stream(spark):
+    landing, table, ckpt = _dirs()
+    plays, schedule = plays_df(spark, PLAYS), schedule_df(spark, SCHEDULE)
+    _land(plays.filter("play_id = 1"), landing)
+    query = incremental.start_team_game_table(spark, landing, schedule, table, ckpt,
+                                              available_now=False)
+    try:
+        query.processAllAvailable()
+        _land(plays.filter("play_id <> 1"), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # Restarting on the same checkpoint with nothing new changes nothing.
+    incremental.start_team_game_table(spark, landing, schedule, table, ckpt).awaitTermination()
+    got = incremental.read_result(spark, table, schemas.TEAM_GAMES).collect()
+    want = team_games.team_game_table(conform(plays, schemas.PLAYS), schedule).collect()
+    assert _key(got) == _key(want)
