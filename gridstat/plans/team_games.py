@@ -169,6 +169,10 @@ def merge_team_games(spark, path: str, batch_plays: DataFrame,
     (``all_plays`` holds the stored base plus the batch), new ones are
     inserted and every other row stays as stored.  Only the seasons the batch
     touches are rewritten.  Merging an empty batch changes nothing.
+
+    When ``all_plays`` is stored partitioned by season, the semi-join with the
+    touched keys gets a dynamic partition-pruning filter, so only the
+    touched seasons of the play table are scanned.
     """
     touched = touched_game_keys(batch_plays)
     recomputed = team_game_table(all_plays.join(touched, GAME_KEY, "left_semi"), schedule)
