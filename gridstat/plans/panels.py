@@ -2,17 +2,18 @@
 
 A condition is international, Thursday or away.  A team-season is shown for
 a condition when at least one of its rows carries the flag; then **all** of
-its rows are shown, flagged or not, once per metric.  The gate is a
-``max`` over a window partitioned by (posteam, season, condition), so the
-whole job is one shuffle on the team-season instead of one existence test
-per selection.
+its rows are shown, flagged or not, once per metric.  The gate is a set of
+shown (posteam, season, condition) built by a distinct aggregate and applied
+with a semi-join, one pass for every selection at once instead of one
+existence test per selection, and no team-season is ever gathered into one
+task.
 
 Leaving ``team`` and ``season`` as ``None`` computes every panel at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.functions import flags
@@ -75,10 +76,11 @@ def condition_panels(team_games: DataFrame, conditions=("international",),
             for name, flag, suffix in chosen
         ])),
     )
-    gate = Window.partitionBy("posteam", "season", "condition")
-    shown = rows.withColumn(
-        "__shown", F.max(F.when(F.col("flag") == 1, 1)).over(gate)
-    ).filter(F.col("__shown") == 1)
+    # The gate is an aggregate (partial, so a large team-season is reduced
+    # in every task) giving one small row per shown team-season, joined back.
+    gate = (rows.filter(F.col("flag") == 1)
+            .select("posteam", "season", "condition").distinct())
+    shown = rows.join(gate, ["posteam", "season", "condition"], "left_semi")
     stacked = shown.unpivot(
         ["season", "posteam", "game_id", "condition", "flag", "suffix"],
         list(metrics), "metric", "value",

@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 )
 
 from gridstat.functions.geo import EARTH_RADIUS_MILES, haversine_miles
-from gridstat.plans.travel import stops
+from gridstat.plans.travel import stops, with_legs
 
 # Largest venue count solved exactly; 2^16 subsets x 16 x 16 is a few
 # hundred milliseconds of NumPy work per group.
@@ -176,14 +176,10 @@ def tour_venues(geo: DataFrame, homes: DataFrame | None = None,
 
 def week_order_miles(geo: DataFrame) -> DataFrame:
     """Venue-to-venue miles of the week-order itinerary, stops with known coordinates."""
-    s = stops(geo).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    order = Window.partitionBy("season", "posteam").orderBy("week", "game_id")
-    legs = s.select(
-        "season", "posteam", "lat", "lon",
-        F.lag("lat").over(order).alias("plat"), F.lag("lon").over(order).alias("plon"),
-    )
+    located = stops(geo).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    legs = with_legs(located)
     return legs.groupBy("season", "posteam").agg(
-        F.coalesce(F.sum(haversine_miles(F.col("plat"), F.col("plon"),
+        F.coalesce(F.sum(haversine_miles(F.col("prev_lat"), F.col("prev_lon"),
                                          F.col("lat"), F.col("lon"))),
                    F.lit(0.0)).alias("week_order_miles")
     )

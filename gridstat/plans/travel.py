@@ -1,9 +1,11 @@
 """Travel views over the travel input (``team_games_geo``).
 
 A team-season's *stops* are its games in week order (ties by game_id).  Every
-view here is computed for all teams and seasons in one job: windows are
-partitioned by (season, posteam), so each window group is one team-season's
-schedule, a few dozen rows however large the play table grows.
+view here is computed for all teams and seasons in one job.
+
+Positions and previous stops are computed without gathering a team-season
+into one task (see :mod:`gridstat.operators.sequence`); the only windows
+over a team-season run on its distinct weeks, a calendar-bounded handful.
 
 Stops exclude rows with a NULL season, posteam or week and the seasons the
 recent views leave out (2020 and 2021 by default).
@@ -11,11 +13,12 @@ recent views leave out (2020 and 2021 by default).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.functions import flags
 from gridstat.functions.geo import haversine_miles
+from gridstat.operators.sequence import ordered_steps
 from gridstat.plans.panels import metric_rows_sql
 from gridstat.plans.team_games import TEAM_GAMES_GEO_SQL, haversine_sql
 from gridstat.functions.labels import (
@@ -51,14 +54,6 @@ def stops(geo: DataFrame, weeks=None, team=None, season=None,
     return df
 
 
-def _team_season() -> Window:
-    return Window.partitionBy("season", "posteam")
-
-
-def _in_order() -> Window:
-    return _team_season().orderBy("week", "game_id")
-
-
 def with_rest(df: DataFrame, side: str = "location") -> DataFrame:
     rest = flags.rest_days(side)
     return df.withColumn("rest_days", rest).withColumn(
@@ -71,28 +66,33 @@ def with_legs(df: DataFrame) -> DataFrame:
 
     n stops give n - 1 legs: every stop after the first has a leg, even when a
     coordinate is missing; same-venue legs stay and no trip home is added.
+    Positions and previous stops come from :func:`ordered_steps`, so a
+    team-season with very many games is spread over many tasks.
     """
-    order = _in_order()
-    return (
-        df.withColumn("stop_number", F.row_number().over(order))
-        .withColumn("has_leg", flags.one_if(F.col("stop_number") > 1))
-        .withColumn("prev_game_id", F.lag("game_id").over(order))
-        .withColumn("prev_lat", F.lag("lat").over(order))
-        .withColumn("prev_lon", F.lag("lon").over(order))
-    )
+    legs = ordered_steps(df, ["season", "posteam"], ["week", "game_id"],
+                         ["game_id", "lat", "lon"], step="stop_number")
+    return legs.withColumn("has_leg", flags.one_if(F.col("stop_number") > 1))
 
 
-def color_index(size: int = flags.PALETTE_SIZE) -> Column:
-    """0-based rank of the stop's week among its team-season's weeks, mod size."""
-    rank = F.dense_rank().over(_team_season().orderBy("week")) - 1
-    return (rank % size).cast("int")
+def week_colors(stops_df: DataFrame, size: int = flags.PALETTE_SIZE) -> DataFrame:
+    """Distinct (season, posteam, week) of the stops with their colour index.
+
+    The index is the week's 0-based rank among the team-season's distinct
+    weeks, mod ``size``.  The window runs over distinct weeks only, a
+    calendar-bounded handful per team-season.
+    """
+    weeks = stops_df.select("season", "posteam", "week").distinct()
+    rank = F.dense_rank().over(Window.partitionBy("season", "posteam").orderBy("week")) - 1
+    return weeks.withColumn("color_index", (rank % size).cast("int"))
 
 
 def travel_itinerary(geo: DataFrame, weeks=None, team=None, season=None,
                      palette_size: int = flags.PALETTE_SIZE) -> DataFrame:
     """One row per stop with its leg, rest, short-rest mark and colour index."""
-    s = with_rest(with_legs(stops(geo, weeks, team, season)))
-    return s.withColumn("color_index", color_index(palette_size)).select(
+    chosen = stops(geo, weeks, team, season)
+    s = with_rest(with_legs(chosen))
+    s = s.join(week_colors(chosen, palette_size), ["season", "posteam", "week"])
+    return s.select(
         "season", "posteam", "game_id", "week", "stop_number", "has_leg",
         "prev_lat", "prev_lon", "lat", "lon", "rest_days", "is_short_rest",
         "color_index",
@@ -129,8 +129,7 @@ def rest_days_per_team_game(geo: DataFrame) -> DataFrame:
 
 def week_color_index(geo: DataFrame, palette_size: int = flags.PALETTE_SIZE) -> DataFrame:
     """Each team-season's distinct stop weeks numbered from 0, mod the palette."""
-    weeks = stops(geo).select("season", "posteam", "week").distinct()
-    return weeks.withColumn("color_index", color_index(palette_size))
+    return week_colors(stops(geo), palette_size)
 
 
 def travel_leaderboard(geo: DataFrame, weeks=None, season=None) -> DataFrame:
