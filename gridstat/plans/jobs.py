@@ -79,34 +79,42 @@ def build_team_games_geo(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def pass_attempts_per_game(spark, data_dir):
+    """Pass attempts per team and game, regular season."""
     return metrics.pass_attempts_per_game(_plays(spark, data_dir))
 
 
 def passing_yards_per_game(spark, data_dir):
+    """Passing yards per team and game, regular season."""
     return metrics.passing_yards_per_game(_plays(spark, data_dir))
 
 
 def rushing_yards_per_game(spark, data_dir):
+    """Rushing yards per team and game, regular season."""
     return metrics.rushing_yards_per_game(_plays(spark, data_dir))
 
 
 def air_yards_per_game(spark, data_dir):
+    """Air yards per team and game, regular season."""
     return metrics.air_yards_per_game(_plays(spark, data_dir))
 
 
 def yards_after_catch_per_game(spark, data_dir):
+    """Yards after catch per team and game, regular season."""
     return metrics.yards_after_catch_per_game(_plays(spark, data_dir))
 
 
 def receiving_yards_per_game(spark, data_dir):
+    """Receiving yards per team and game, regular season."""
     return metrics.receiving_yards_per_game(_plays(spark, data_dir))
 
 
 def yards_gained_per_game(spark, data_dir):
+    """Yards gained per team and game, regular season."""
     return metrics.yards_gained_per_game(_plays(spark, data_dir))
 
 
 def certain_completions_per_game(spark, data_dir):
+    """Plays with completion probability exactly 1, per team and game."""
     return metrics.certain_completions_per_game(_plays(spark, data_dir))
 
 
@@ -121,41 +129,50 @@ def merged_game_metrics(spark, data_dir):
 
 
 def play_type_mix_per_game(spark, data_dir):
+    """Pass, run and other plays per team and game, with the pass share."""
     return metrics.play_type_mix_per_game(_plays(spark, data_dir))
 
 
 def nextgen_team_season_totals(spark, data_dir):
+    """Regular-season tracking totals per team, season and stat type."""
     return summaries.nextgen_team_season_totals(tables.read_nextgen(spark, data_dir))
 
 
 def team_season_metric_totals(spark, data_dir):
+    """Each team's regular-season passing and rushing totals per season."""
     return summaries.team_season_metric_totals(metrics.game_metrics(_plays(spark, data_dir)))
 
 
 def era_team_averages(spark, data_dir):
+    """Each team's average per-game passing and rushing per extract era."""
     return summaries.era_team_averages(metrics.game_metrics(_plays(spark, data_dir)))
 
 
 # --- versions, loads and checks ---------------------------------------------
 
 def plays_latest_version(spark, data_dir):
+    """The current record of every play."""
     return versions.latest_plays(_plays(spark, data_dir))
 
 
 def latest_schedule(spark, data_dir):
+    """The current schedule row of every game."""
     return versions.latest_schedule(_schedule(spark, data_dir))
 
 
 def plays_in_seasons(spark, data_dir, first: int = 2014, last: int = 2019):
+    """Plays of a season range."""
     return tables.plays_in_seasons(spark, data_dir, first, last)
 
 
 def schedule_in_seasons(spark, data_dir, first: int = 2014, last: int = 2024):
+    """Schedule versions of a season range, all game types."""
     return tables.schedule_in_seasons(spark, data_dir, first, last)
 
 
 def nextgen_regular_season(spark, data_dir, stat_type: str = "passing",
                            first: int = 2016, last: int = 2024):
+    """Regular-season tracking stats of one stat type and season range."""
     return tables.nextgen_regular_season(spark, data_dir, stat_type, first, last)
 
 
@@ -198,12 +215,14 @@ def game_play_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
 # --- exports -----------------------------------------------------------------
 
 def plays_by_era_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the plays as one Parquet dataset per era; return them read back."""
     path = out_dir or new_output_dir(spark, "plays_by_era")
     eras.export_plays_by_era(_plays(spark, data_dir), path)
     return eras.read_plays_by_era(spark, path)
 
 
 def numbered_plays_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each era's plays as numbered CSV; return them read back."""
     root = out_dir or new_output_dir(spark, "plays_numbered_csv")
     path = f"{root}/csv"
     eras.export_numbered_plays_csv(_plays(spark, data_dir), path, f"{root}/by_era")
@@ -220,28 +239,34 @@ def team_games_csv_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 # --- schedule views ----------------------------------------------------------
 
 def distinct_stadiums(spark, data_dir):
+    """Every venue name in the schedule, as typed."""
     return summaries.distinct_stadiums(_schedule(spark, data_dir))
 
 
 def schedule_condition_flags(spark, data_dir):
+    """Every regular-season schedule version marked international or Thursday."""
     return team_games.schedule_condition_flags(_schedule(spark, data_dir))
 
 
 def condition_games_per_season(spark, data_dir):
+    """Games abroad and on Thursday per season, and the Thursday teams."""
     return summaries.condition_games_per_season(_schedule(spark, data_dir))
 
 
 def game_venue_coordinates(spark, data_dir):
+    """Week and venue coordinates of every game's current version."""
     return team_games.game_venue_coordinates(
         _schedule(spark, data_dir), tables.read_venues(spark, data_dir))
 
 
 def team_home_venues(spark, data_dir):
+    """Each team's home venue and coordinates per season."""
     return team_games.team_home_venues(
         tables.read_franchise_homes(spark, data_dir), tables.read_venues(spark, data_dir))
 
 
 def visitor_travel_miles(spark, data_dir):
+    """The visitor's miles from home to the venue of every regular-season game."""
     return team_games.visitor_travel_miles(
         _schedule(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
         tables.read_venues(spark, data_dir))
@@ -250,116 +275,144 @@ def visitor_travel_miles(spark, data_dir):
 # --- panels over the team-game table ----------------------------------------
 
 def distinct_teams(spark, data_dir):
+    """Teams of the team-game table."""
     return summaries.distinct_teams(_team_games(spark, data_dir))
 
 
 def distinct_seasons(spark, data_dir):
+    """Seasons of the team-game table."""
     return summaries.distinct_seasons(_team_games(spark, data_dir))
 
 
 def international_panel(spark, data_dir):
+    """Per-game metrics of team-seasons with an international game."""
     return panels.international_panel(_team_games(spark, data_dir))
 
 
 def thursday_panel(spark, data_dir):
+    """Per-game metrics of team-seasons with a Thursday game."""
     return panels.thursday_panel(_team_games(spark, data_dir))
 
 
 def away_panel(spark, data_dir):
+    """Per-game metrics of team-seasons with an away game."""
     return panels.away_panel(_team_games(spark, data_dir))
 
 
 def recent_condition_panels(spark, data_dir):
+    """All three condition panels over the travel input, 2020 and 2021 left out."""
     return panels.recent_condition_panels(_geo(spark, data_dir))
 
 
 def panel_titles(spark, data_dir):
+    """The chart title of every team, metric and condition."""
     return panels.panel_titles(_team_games(spark, data_dir))
 
 
 def team_seasons_with_condition(spark, data_dir):
+    """Team-seasons with a flagged game, per condition, with game counts."""
     return panels.team_seasons_with_condition(_team_games(spark, data_dir))
 
 
 def metric_series(spark, data_dir):
+    """The team-game table unpivoted to one row per game and metric."""
     return panels.metric_series(_team_games(spark, data_dir))
 
 
 def condition_games(spark, data_dir):
+    """Every team-game played abroad, on a Thursday or away."""
     return panels.condition_games(_team_games(spark, data_dir))
 
 
 def condition_metric_comparison(spark, data_dir):
+    """Metric means in flagged games against other games, per team-season."""
     return panels.condition_metric_comparison(_team_games(spark, data_dir))
 
 
 def metric_quantiles_by_condition(spark, data_dir):
+    """Approximate median and 90th percentile per condition, flag and metric."""
     return panels.metric_quantiles_by_condition(_team_games(spark, data_dir))
 
 
 # --- travel views over the travel input --------------------------------------
 
 def travel_itinerary(spark, data_dir):
+    """Every team-season's stops with legs, rest, short-rest mark and colour index."""
     return travel.travel_itinerary(_geo(spark, data_dir))
 
 
 def travel_legs(spark, data_dir, weeks=(3, 15)):
+    """Legs between consecutive stops within a week range."""
     return travel.travel_legs(_geo(spark, data_dir), weeks)
 
 
 def short_rest_games(spark, data_dir):
+    """Stops played on short rest."""
     return travel.short_rest_games(_geo(spark, data_dir))
 
 
 def rest_days_per_team_game(spark, data_dir):
+    """Days of rest of every team-game, by the location rule and by side."""
     return travel.rest_days_per_team_game(_geo(spark, data_dir))
 
 
 def week_color_index(spark, data_dir):
+    """Colour index of each team-season's distinct stop weeks."""
     return travel.week_color_index(_geo(spark, data_dir))
 
 
 def travel_leaderboard(spark, data_dir):
+    """Teams ranked by travel miles within each season."""
     return travel.travel_leaderboard(_geo(spark, data_dir))
 
 
 def travel_leaderboard_weeks(spark, data_dir, weeks=(3, 15)):
+    """Teams ranked by travel miles within each season over a week range."""
     return travel.travel_leaderboard(_geo(spark, data_dir), weeks)
 
 
 def travel_total_labels(spark, data_dir):
+    """Whole-mile labels of season travel totals and the chart title."""
     return travel.travel_total_labels(_geo(spark, data_dir))
 
 
 def itinerary_leg_miles(spark, data_dir):
+    """Venue-to-venue distance of each team-season's itinerary."""
     return travel.itinerary_leg_miles(_geo(spark, data_dir))
 
 
 def short_rest_counts(spark, data_dir):
+    """Games, short-rest games, Thursday games and their overlap per team-season."""
     return travel.short_rest_counts(_geo(spark, data_dir))
 
 
 def travel_stop_labels(spark, data_dir):
+    """Hover text of every stop's leg and short-rest mark."""
     return travel.travel_stop_labels(_geo(spark, data_dir))
 
 
 def teams_per_season(spark, data_dir):
+    """Teams present in each season of the travel input."""
     return travel.teams_per_season(_geo(spark, data_dir))
 
 
 def week_bounds(spark, data_dir):
+    """First and last week of the travel input."""
     return travel.week_bounds(_geo(spark, data_dir))
 
 
 def rest_metric_comparison(spark, data_dir):
+    """Metric means in short-rest games against other games, per team-season."""
     return travel.rest_metric_comparison(_geo(spark, data_dir))
 
 
 def home_away_split(spark, data_dir):
+    """Team-season totals split by home and away side."""
     return summaries.home_away_split(_geo(spark, data_dir))
 
 
 def shortest_travel_tour(spark, data_dir):
+    """Each team-season's shortest closed tour through its venues from home."""
     return tour.shortest_travel_tour(
         _geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
         tables.read_venues(spark, data_dir))
