@@ -5,6 +5,11 @@ Every job reads the stored tables (``play_by_play``, ``game_schedule``,
 ``data_dir`` and returns a DataFrame.  Jobs that hand results to other jobs
 also write them, into a fresh folder under the session's shared checkpoint
 folder (or ``out_dir`` when given), and return what they wrote, read back.
+
+Views that read the team-game table or the travel input more than once (a
+gate and its rows, legs and week colours, totals and their week range)
+build that table once, store it, and read the small stored table, so the
+play table is scanned a single time.
 """
 
 from __future__ import annotations
@@ -119,13 +124,14 @@ def certain_completions_per_game(spark, data_dir):
 
 
 def merged_game_metrics(spark, data_dir):
-    """The three per-metric tables merged by full outer joins on the game key."""
-    plays = _plays(spark, data_dir)
-    return metrics.merge_metrics(
-        metrics.pass_attempts_per_game(plays),
-        metrics.passing_yards_per_game(plays),
-        metrics.rushing_yards_per_game(plays),
-    )
+    """The three per-game metric tables merged into one row per team and game.
+
+    Computed as one conditional aggregate, which gives exactly the rows of a
+    full outer merge of the three tables in one scan of the plays instead of
+    three; :func:`gridstat.operators.metrics.merge_metrics` merges tables
+    that arrive separately.
+    """
+    return metrics.game_metrics(_plays(spark, data_dir))
 
 
 def play_type_mix_per_game(spark, data_dir):
@@ -286,22 +292,22 @@ def distinct_seasons(spark, data_dir):
 
 def international_panel(spark, data_dir):
     """Per-game metrics of team-seasons with an international game."""
-    return panels.international_panel(_team_games(spark, data_dir))
+    return panels.international_panel(build_team_game_table(spark, data_dir))
 
 
 def thursday_panel(spark, data_dir):
     """Per-game metrics of team-seasons with a Thursday game."""
-    return panels.thursday_panel(_team_games(spark, data_dir))
+    return panels.thursday_panel(build_team_game_table(spark, data_dir))
 
 
 def away_panel(spark, data_dir):
     """Per-game metrics of team-seasons with an away game."""
-    return panels.away_panel(_team_games(spark, data_dir))
+    return panels.away_panel(build_team_game_table(spark, data_dir))
 
 
 def recent_condition_panels(spark, data_dir):
     """All three condition panels over the travel input, 2020 and 2021 left out."""
-    return panels.recent_condition_panels(_geo(spark, data_dir))
+    return panels.recent_condition_panels(build_team_games_geo(spark, data_dir))
 
 
 def panel_titles(spark, data_dir):
@@ -338,7 +344,7 @@ def metric_quantiles_by_condition(spark, data_dir):
 
 def travel_itinerary(spark, data_dir):
     """Every team-season's stops with legs, rest, short-rest mark and colour index."""
-    return travel.travel_itinerary(_geo(spark, data_dir))
+    return travel.travel_itinerary(build_team_games_geo(spark, data_dir))
 
 
 def travel_legs(spark, data_dir, weeks=(3, 15)):
@@ -373,7 +379,7 @@ def travel_leaderboard_weeks(spark, data_dir, weeks=(3, 15)):
 
 def travel_total_labels(spark, data_dir):
     """Whole-mile labels of season travel totals and the chart title."""
-    return travel.travel_total_labels(_geo(spark, data_dir))
+    return travel.travel_total_labels(build_team_games_geo(spark, data_dir))
 
 
 def itinerary_leg_miles(spark, data_dir):
@@ -414,5 +420,5 @@ def home_away_split(spark, data_dir):
 def shortest_travel_tour(spark, data_dir):
     """Each team-season's shortest closed tour through its venues from home."""
     return tour.shortest_travel_tour(
-        _geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
+        build_team_games_geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
         tables.read_venues(spark, data_dir))
