@@ -51,3 +51,17 @@ def test_legs_are_stops_minus_one(spark, sf001):
             for r in travel.itinerary_leg_miles(geo).collect()}
     for r in stops:
         assert legs[(r["season"], r["posteam"])] == r["count"] - 1
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    from gridstat.plans import team_games
+    from gridstat.sources import tables as t
+
+    plays, schedule = t.read_plays(spark, sf001), t.read_schedule(spark, sf001)
+    base = team_games.team_game_table(plays, schedule).collect()
+    shuffled = team_games.team_game_table(plays.repartition(7, "play_id"), schedule).collect()
+
+    def key(rows):
+        return sorted(tuple((v is None, round(v, 6) if isinstance(v, float) else v) for v in r)
+                      for r in rows)
+    assert key(base) == key(shuffled)
