@@ -7,6 +7,8 @@ rerun never overwrites or deletes anything it did not make itself.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,11 +17,14 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Raises when none is configured: a job must not fall back to a folder
-    local to one machine.
+    When none is configured, a session that runs in this one process gets a
+    temporary folder; on a cluster this raises, because a folder local to one
+    machine would not reach the others.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        path = tempfile.mkdtemp(prefix="gridstat-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
