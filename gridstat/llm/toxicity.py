@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters
 from gridstat.llm.membership import BITS, bit_table, has_bits, member_filter
 from gridstat.llm.site_quality import apply_logistic, fit_logistic
+from gridstat.llm.store import stored
 from gridstat.llm.words import split_words
-from gridstat.sources.storage import new_output_dir
 
 TOXIC_SCORE = 0.7
 TRAINING_ROWS = 20_000
@@ -92,9 +92,13 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return pa.array(out)
 
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
-    return docs.filter(member_filter(labels, "doc_id", F.col("doc_id"))).select(
-        "doc_id", F.col("text").cast("string").alias("text")).join(labels, "doc_id").withColumn(
-        "smallest", smallest("text")).dropDuplicates(["smallest", "toxic"]).drop("smallest")
+    # Only ids and hashes are compared; texts move once, and only those that stay.
+    chosen = stored(docs.filter(member_filter(labels, "doc_id", F.col("doc_id"))).select(
+        "doc_id", smallest(F.col("text").cast("string")).alias("smallest")).join(
+        labels, "doc_id").groupBy("smallest", "toxic").agg(F.min("doc_id").alias("doc_id")).drop(
+        "smallest"), "labelled_ids")
+    return docs.filter(member_filter(chosen, "doc_id", F.col("doc_id"))).select(
+        "doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
 
 
 def _patterns(text: str) -> set[str]:
@@ -146,10 +150,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     n_toxic, n_other = (float(x or 0) for x in sizes)
     if not n_toxic or not n_other:
         return {}
-    path = new_output_dir(spark, "toxic_patterns")
-    _document_counts(labelled.filter("toxic = 1")).filter(
-        F.col("n") >= FEWEST_DOCUMENTS).write.parquet(path)
-    toxic = spark.read.schema("pattern string, n long").parquet(path)
+    toxic = stored(_document_counts(labelled.filter("toxic = 1")).filter(
+        F.col("n") >= FEWEST_DOCUMENTS), "toxic_patterns")
     wanted = spark.sparkContext.broadcast(
         bit_table(toxic, F.crc32(F.col("pattern").cast("binary")) % BITS))
     other = _document_counts(labelled.filter("toxic = 0"), wanted).withColumnRenamed("n", "m")
@@ -211,9 +213,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column,
     """
     spark = docs.sparkSession
     training = F.coalesce(training, F.lit(False))
-    path = new_output_dir(spark, "labelled_texts")
-    _labelled(docs.filter(training), labels).write.parquet(path)
-    labelled = spark.read.parquet(path)
+    labelled = stored(_labelled(docs.filter(training), labels), "labelled_texts")
     lexicon = learn_lexicon(labelled)
     model = None
     if lexicon:
