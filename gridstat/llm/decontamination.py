@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters, squeeze
 
-Q = 8
-EDIT_SHARE = 0.08
+Q = 12                  # a multiple of 4 from 8 to 16
+EDIT_SHARE = 0.05
 SHORTEST_ITEM = 32
 BLOCK_CHARACTERS = 4_000_000
 _SLOT_BITS = 22
@@ -46,8 +46,10 @@ def _byte(chars: np.ndarray) -> np.ndarray:
 
 
 def _grams(chars: np.ndarray) -> np.ndarray:
+    """Hash of the ``Q`` characters from each place on: the first eight and the last eight."""
     data = np.append(_byte(chars), np.zeros(Q, np.uint8)).tobytes()
-    return np.ndarray(max(len(chars) - Q + 1, 0), "<u8", data, strides=(1,))
+    eight = np.ndarray(max(len(chars) - Q + 1, 0) + Q - 8, "<u8", data, strides=(1,))
+    return eight[: len(eight) - Q + 8] * np.uint64(0xD6E8FEB86659FD93) + eight[Q - 8:]
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -66,8 +68,8 @@ class ItemIndex:
     grams: np.ndarray             # sorted, with the item and position of each
     item_of: np.ndarray
     position: np.ndarray
-    window: int                   # every match has this many q-grams in a row,
-    enough: int                   # of which so many are known
+    windows: list[tuple[int, int]]  # every match has, in one of these numbers of
+                                    # characters in a row, so many known q-grams
 
 
 def index_items(ids: list, texts: list[str], edit_share: float = EDIT_SHARE) -> ItemIndex | None:
@@ -92,11 +94,12 @@ def index_items(ids: list, texts: list[str], edit_share: float = EDIT_SHARE) ->
     order = np.argsort(grams, kind="stable")
     known = np.zeros(1 << _SLOT_BITS, bool)
     known[_slot(grams)] = True
-    # A region of m + k characters is covered by this many windows of the shortest item's length.
-    window = int(size.min())
-    covers = -(-(size + edits) // window)
+    # Items of similar length share a window: the longest match and the lowest bound.
+    length_class = np.log(size) // np.log(1.2)
+    windows = [(int((size + edits)[own].max()), int(bound[own].min()))
+               for own in (length_class == c for c in np.unique(length_class))]
     return ItemIndex(kept, items, edits, bound, known, grams[order], item_of[order],
-                     position[order], window, int(max((bound / covers).min(), 1)))
+                     position[order], windows)
 
 
 def _edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -106,6 +109,9 @@ def _edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int,
     caller has cut to the diagonals in question.  Gives up above ``most``.
     """
     n = len(text)
+    exact = text.tobytes().find(item.tobytes())
+    if exact >= 0 and exact % 2 == 0:
+        return 0, exact // 2, exact // 2 + len(item)
     at = np.arange(n + 1)
     cost, start = np.zeros(n + 1, np.int64), at.copy()
     for char in item:
@@ -158,22 +164,30 @@ def find_items(index: ItemIndex, column: pa.Array):
     places of a text is reported once, where it needs fewest edits.
     """
     for rows, chars, edges, at in _normal(column):
-        hits = np.zeros(len(chars) + 1, np.int64)
         known = index.known[_slot(_grams(chars))]
+        hits = np.zeros(len(chars) + 1 + max(w for w, _ in index.windows), np.int32)
         np.cumsum(known, out=hits[1: len(known) + 1])
         hits[len(known) + 1:] = hits[len(known)]
-        ahead = np.minimum(np.arange(len(chars)) + index.window, len(chars))
-        dense = np.flatnonzero(hits[ahead] - hits[:-1] >= index.enough)
-        for i in np.unique(np.searchsorted(edges, dense, "right") - 1):
-            text = chars[edges[i]: edges[i + 1]]
+        # The window that starts where a match does has enough.
+        found = [(np.flatnonzero(hits[w: w + len(chars)] - hits[: len(chars)] >= enough), w)
+                 for w, enough in index.windows]
+        first = np.concatenate([places for places, _ in found])
+        last = np.concatenate([places + w for places, w in found])
+        text_of = np.searchsorted(edges, first, "right") - 1
+        for i in np.unique(text_of):
+            own = text_of == i
+            lo, hi = int(first[own].min()), min(int(last[own].max()), int(edges[i + 1]))
+            text, skipped = chars[lo:hi], lo - edges[i]
             best = {}
             for item, diagonal, width in _bands(index, text):
+                if item in best and not best[item][2]:
+                    continue
                 wanted, most = index.items[item], int(index.edits[item])
                 lo = max(diagonal - most, 0)
                 part = text[lo: diagonal + width + len(wanted) + most]
                 edits, start, end = _edit_distance(wanted, part, most)
                 if edits <= most and (item not in best or edits < best[item][2]):
-                    best[item] = lo + start, lo + end, edits
+                    best[item] = skipped + lo + start, skipped + lo + end, edits
             # Back to the original text, whose texts here each got one leading space.
             before = at[edges[i]] + 1
             for item, (start, end, edits) in sorted(best.items()):
