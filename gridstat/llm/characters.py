@@ -29,7 +29,7 @@ def folded_letters() -> np.ndarray:
 
 
 def split_characters(column: pa.Array):
-    """Yield (rows, code points, edges) of a text column, some megabytes at a time.
+    """Yield (rows, code points, edges) of a text column, a bounded number of bytes at a time.
 
     Row ``i`` of a slice has the code points between ``edges[i]`` and
     ``edges[i + 1]``.  A slice holds whole texts.

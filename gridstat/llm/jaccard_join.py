@@ -74,10 +74,19 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]):
         counts = np.zeros(SKETCH_SLOTS, np.int64)
+        held: list[np.ndarray] = []
+
+        def add_held():
+            counts[:] += np.bincount(np.concatenate(held), minlength=SKETCH_SLOTS)
+            held.clear()
+
         for batch in batches:
             for _, hashes, _, _ in shingle_sets(batch.column(0)):
-                counts += np.bincount((hashes & np.uint64(SKETCH_SLOTS - 1)).astype(np.int64),
-                                      minlength=SKETCH_SLOTS)
+                held.append((hashes & np.uint64(SKETCH_SLOTS - 1)).astype(np.int64))
+                if len(held) == 16:
+                    add_held()
+        if held:
+            add_held()
         if counts.any():
             chunks = counts.astype("<u4").reshape(-1, _CHUNK)
             yield pa.RecordBatch.from_arrays(
@@ -180,7 +189,7 @@ def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(first, "key long, set_id long")
 
 
-_SETS = "set_id long, n long, groups binary, hashes binary"
+_SETS = "set_id long, n long, groups binary, hashes array<long>"
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -194,12 +203,11 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 points = np.bincount(doc * GROUPS + group, minlength=len(n) * GROUPS).reshape(
                     -1, GROUPS)
                 points = np.minimum(points, _FULL).astype("<u2")
-                own = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own]), pa.array(n[own]),
-                     pa.array([points[i].tobytes() for i in own], pa.binary()),
-                     pa.array([hashes[edges[i]: edges[i + 1]].tobytes() for i in own],
-                              pa.binary())], names=["set_id", "n", "groups", "hashes"])
+                sets = pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(n), pa.array([p.tobytes() for p in points]),
+                     pa.ListArray.from_arrays(edges.astype(np.int32), hashes.view(np.int64))],
+                    names=["set_id", "n", "groups", "hashes"])
+                yield sets.filter(pa.array(n > 0))
 
     return _texts(docs).filter(member_filter(ids, "doc_id", F.col("doc_id"))).select(
         "text").mapInArrow(describe, _SETS)
@@ -232,16 +240,10 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) that link, by exact comparison of their shingles."""
-    @F.arrow_udf("boolean")
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = np.zeros(len(a), bool)
-        for i, (x, y) in enumerate(zip(a, b)):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
-        return pa.array(out)
-
-    return _joined(pairs, sets, "hashes").filter(linked("a_hashes", "b_hashes")).select("a", "b")
+    both = F.size(F.array_intersect("a_hashes", "b_hashes"))
+    sizes = F.size("a_hashes") + F.size("b_hashes")
+    return _joined(pairs, sets, "hashes").filter(
+        (100 + PERCENT) * both >= PERCENT * sizes).select("a", "b")
 
 
 def _tree_pairs(members: DataFrame) -> DataFrame:
