@@ -154,18 +154,29 @@ class RTree:
                     yield self.order[i[keep]], self.order[j[keep]]
 
 
+def _points(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each set's number of hashes in every group; counters stop at _FULL."""
+    group = (mix(hashes) >> np.uint64(58)).astype(np.int64)
+    n = len(edges) - 1
+    counts = np.bincount(np.repeat(np.arange(n), np.diff(edges)) * GROUPS + group,
+                         minlength=n * GROUPS)
+    return np.minimum(counts, _FULL).astype("<u2").reshape(n, GROUPS)
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id), with a null set_id for empty sets."""
+    """(doc_id, n_shingles, set_id, groups), the last two null for empty sets."""
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            n, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for rows, _, edges, own in shingle_sets(batch.column(1)):
-                n[rows], ids[rows] = np.diff(edges), own
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(ids, mask=n == 0)],
-                names=["doc_id", "n_shingles", "set_id"])
+            for rows, hashes, edges, ids in shingle_sets(batch.column(1)):
+                n = np.diff(edges)
+                points = [p.tobytes() for p in _points(hashes, edges)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[rows.start: rows.stop], pa.array(n),
+                     pa.array(ids, mask=n == 0), pa.array(points, pa.binary(), mask=n == 0)],
+                    names=["doc_id", "n_shingles", "set_id", "groups"])
 
-    return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id long")
+    return _texts(docs).mapInArrow(
+        describe, "doc_id long, n_shingles long, set_id long, groups binary")
 
 
 def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
@@ -189,31 +200,20 @@ def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(first, "key long, set_id long")
 
 
-_SETS = "set_id long, n long, groups binary, hashes array<long>"
-
-
-def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Shingles and group counts of the documents in ``ids`` (doc_id), and of few others."""
+def _hashes(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(set_id, hashes) of the documents in ``ids`` (doc_id), and of few others."""
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for _, hashes, edges, ids in shingle_sets(batch.column(0)):
-                n = np.diff(edges)
-                group = (mix(hashes) >> np.uint64(58)).astype(np.int64)
-                doc = np.repeat(np.arange(len(n)), n)
-                points = np.bincount(doc * GROUPS + group, minlength=len(n) * GROUPS).reshape(
-                    -1, GROUPS)
-                points = np.minimum(points, _FULL).astype("<u2")
-                sets = pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(n), pa.array([p.tobytes() for p in points]),
-                     pa.ListArray.from_arrays(edges.astype(np.int32), hashes.view(np.int64))],
-                    names=["set_id", "n", "groups", "hashes"])
-                yield sets.filter(pa.array(n > 0))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.ListArray.from_arrays(
+                        edges.astype(np.int32), hashes.view(np.int64))], names=["set_id", "hashes"])
 
     return _texts(docs).filter(member_filter(ids, "doc_id", F.col("doc_id"))).select(
-        "text").mapInArrow(describe, _SETS)
+        "text").mapInArrow(describe, "set_id long, hashes array<long>")
 
 
-def _points(column) -> np.ndarray:
+def _stacked(column) -> np.ndarray:
     return np.stack([np.frombuffer(g.as_buffer(), "<u2") for g in column])
 
 
@@ -231,19 +231,24 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def possible(a: pa.Array, n: pa.Array, b: pa.Array, m: pa.Array) -> pa.Array:
         if not len(a):
             return pa.array([], pa.bool_())
-        return pa.array(set_bound(_points(a), _points(b))
+        return pa.array(set_bound(_stacked(a), _stacked(b))
                         >= _needed(n.to_numpy(), m.to_numpy()))
 
     return _joined(pairs, sets, "n", "groups").filter(
         possible("a_groups", "a_n", "b_groups", "b_n")).select("a", "b").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) that link, by exact comparison of their shingles."""
+def _linked(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that link, by exact comparison of their shingles.
+
+    Shingles are taken again from the texts, only for the sets in question.
+    """
+    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
+    hashes = stored(_hashes(docs, sets.join(named, "set_id", "left_semi")), "compared_sets")
     both = F.size(F.array_intersect("a_hashes", "b_hashes"))
     sizes = F.size("a_hashes") + F.size("b_hashes")
-    return _joined(pairs, sets, "hashes").filter(
-        (100 + PERCENT) * both >= PERCENT * sizes).select("a", "b")
+    return _joined(pairs, hashes, "hashes").filter(
+        (100 + PERCENT) * both >= PERCENT * sizes).select("a", "b").distinct()
 
 
 def _tree_pairs(members: DataFrame) -> DataFrame:
@@ -257,7 +262,7 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
             for row in batch.column(0):
                 own = row.values
                 ids, part = own.field("set_id").to_numpy(), own.field("component").to_numpy()
-                tree = RTree(own.field("n").to_numpy(), _points(own.field("groups")))
+                tree = RTree(own.field("n").to_numpy(), _stacked(own.field("groups")))
                 for i, j in tree.close_pairs():
                     apart = part[i] != part[j]
                     i, j = ids[i[apart]], ids[j[apart]]
@@ -283,15 +288,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     described = stored(_describe(docs), "shingle_sets")
+    sets = stored(described.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"),
+        F.any_value("groups").alias("groups")), "distinct_sets")
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))
     shared = stored(_first_shingles(docs, frequency).withColumn(
         "hub", F.min("set_id").over(Window.partitionBy("key"))).filter("set_id != hub"),
         "shared_shingles")
-    involved = shared.select("set_id").union(shared.select("hub")).distinct()
-    sets = stored(_sets(docs, described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                        .join(involved, "set_id", "left_semi")), "compared_sets")
     pairs = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(_linked(_possible(pairs, sets), sets), "document_links")
+    links = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
+                   "document_links")
 
     part = stored(connected_components(links), "first_components")
     named = shared.join(part.withColumnRenamed("node", "set_id"), "set_id", "left").join(
@@ -304,14 +310,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.sort_array(F.collect_set(member)).alias("members")).filter(
         "open and least != most").select("members").distinct()
-    points = sets.select("set_id", "n", "groups").dropDuplicates(["set_id"])
     blocks = open_blocks.select(F.xxhash64("members").alias("block"), F.explode("members").alias(
-        "m")).select("block", "m.*").join(points, "set_id").groupBy("block").agg(F.collect_list(
+        "m")).select("block", "m.*").join(
+            sets.drop("doc_id"), "set_id").groupBy("block").agg(F.collect_list(
             F.struct("set_id", "component", "n", "groups")).alias("members"))
-    more = _linked(stored(_tree_pairs(blocks.select("members")), "tree_pairs"), sets)
+    more = _linked(docs, stored(_tree_pairs(blocks.select("members")), "tree_pairs"), sets)
     part = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
-    classes = described.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
+    classes = sets.select("set_id", F.col("doc_id").alias("first")).join(
         part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = classes.join(names, "component").select("set_id", "component_id")
