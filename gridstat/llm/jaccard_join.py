@@ -24,10 +24,11 @@ from gridstat.llm.words import mix, span_hashes, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-GROUPS = 64
+GROUP_SHINGLES = 4          # a set has about one group for so many shingles, or up to twice as many
+FEWEST_GROUPS = 64
 SKETCH_SLOTS = 1 << 20
 _CHUNK = 1 << 16
-_FULL = 65535
+_FULL = 255                 # group counters stop here
 LEAF = 16
 
 
@@ -112,10 +113,37 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def set_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Most elements two sets can share, from their group counts (full counters don't bound)."""
-    least = np.minimum(a, b).sum(-1, dtype=np.int64)
-    return np.where((least > 0) & ((a == _FULL) | (b == _FULL)).any(-1), 1 << 40, least)
+def group_counts(hashes: np.ndarray) -> bytes:
+    """A set's point: its number of shingles in each group, one byte each.
+
+    Larger sets have more groups, so that points tell sets of any size apart.
+    Groups are ranges of mixed hashes; two neighbours make one of half as many.
+    """
+    bits = max(len(hashes) // GROUP_SHINGLES, FEWEST_GROUPS - 1).bit_length()
+    group = (mix(hashes) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(group, minlength=1 << bits), _FULL).astype(np.uint8).tobytes()
+
+
+def points(counts: list[bytes], groups: int) -> np.ndarray:
+    """Points with ``groups`` coordinates each; a full counter stands for any number."""
+    out = np.empty((len(counts), groups), np.int32)
+    size = np.array([len(c) for c in counts])
+    for n in np.unique(size):
+        own = np.flatnonzero(size == n)
+        raw = np.frombuffer(b"".join(counts[i] for i in own), np.uint8).astype(np.int32)
+        raw[raw == _FULL] = 1 << 20
+        out[own] = raw.reshape(len(own), groups, -1).sum(2)
+    return out
+
+
+def set_bounds(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Most shingles that each pair of sets can share: the sum of the smaller coordinates."""
+    out = np.empty(len(a), np.int64)
+    size = np.array([min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
+    for n in np.unique(size):
+        own = np.flatnonzero(size == n)
+        out[own] = np.minimum(points([a[i] for i in own], n), points([b[i] for i in own], n)).sum(1)
+    return out
 
 
 def _needed(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -126,53 +154,53 @@ def _needed(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 class RTree:
     """Sets as points of group counts, in leaves of neighbours with their upper corners."""
 
-    def __init__(self, sizes: np.ndarray, points: np.ndarray):
+    def __init__(self, sizes: np.ndarray, counts: list[bytes]):
+        at = points(counts, min(map(len, counts)))
         # Similar sets have similar sizes and coordinates, so sorting packs them together.
-        self.order = np.lexsort((points[:, 1], points[:, 0], sizes))
-        self.sizes, self.points = sizes[self.order], points[self.order]
+        self.order = np.lexsort((at[:, 1], at[:, 0], sizes))
+        self.sizes, at = sizes[self.order], at[self.order]
+        self.counts = [counts[i] for i in self.order]
         first = np.arange(0, len(sizes), LEAF)
         self.edges = np.append(first, len(sizes))
-        self.corners = np.maximum.reduceat(self.points, first)
+        self.corners = np.maximum.reduceat(at, first)
         self.smallest = np.minimum.reduceat(self.sizes, first)
         self.largest = np.maximum.reduceat(self.sizes, first)
 
-    def close_pairs(self):
-        """Yield index arrays (i, j) of points whose bounds allow a link, each pair once."""
+    def close_pairs(self, apart: np.ndarray):
+        """Yield index arrays (i, j) of points whose bounds allow a link, each pair once.
+
+        Points with the same value in ``apart`` are not paired.
+        """
+        apart = apart[self.order]
         for leaf in range(len(self.corners)):
             near = np.arange(leaf, len(self.corners))
-            near = near[(PERCENT * self.smallest[near] <= 100 * self.largest[leaf])]
-            near = near[set_bound(self.corners[near], self.corners[leaf])
-                        >= _needed(self.smallest[near], self.smallest[leaf])]
+            near = near[PERCENT * self.smallest[near] <= 100 * self.largest[leaf]]
+            bound = np.minimum(self.corners[near], self.corners[leaf]).sum(1, dtype=np.int64)
+            near = near[bound >= _needed(self.smallest[near], self.smallest[leaf])]
             own = np.arange(self.edges[leaf], self.edges[leaf + 1])
             for other in near:
-                i, j = np.meshgrid(own, np.arange(self.edges[other], self.edges[other + 1]),
-                                   indexing="ij")
-                i, j = i[i < j], j[i < j]
-                keep = set_bound(self.points[i], self.points[j]) >= _needed(
-                    self.sizes[i], self.sizes[j])
+                i, j = (x.ravel() for x in np.meshgrid(
+                    own, np.arange(self.edges[other], self.edges[other + 1]), indexing="ij"))
+                fits = (i < j) & (apart[i] != apart[j]) & (
+                    PERCENT * np.maximum(self.sizes[i], self.sizes[j])
+                    <= 100 * np.minimum(self.sizes[i], self.sizes[j]))
+                i, j = i[fits], j[fits]
+                bound = set_bounds([self.counts[x] for x in i], [self.counts[x] for x in j])
+                keep = bound >= _needed(self.sizes[i], self.sizes[j])
                 if keep.any():
                     yield self.order[i[keep]], self.order[j[keep]]
 
 
-def _points(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each set's number of hashes in every group; counters stop at _FULL."""
-    group = (mix(hashes) >> np.uint64(58)).astype(np.int64)
-    n = len(edges) - 1
-    counts = np.bincount(np.repeat(np.arange(n), np.diff(edges)) * GROUPS + group,
-                         minlength=n * GROUPS)
-    return np.minimum(counts, _FULL).astype("<u2").reshape(n, GROUPS)
-
-
 def _describe(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, groups), the last two null for empty sets."""
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for rows, hashes, edges, ids in shingle_sets(batch.column(1)):
                 n = np.diff(edges)
-                points = [p.tobytes() for p in _points(hashes, edges)]
+                counts = [group_counts(hashes[lo:hi]) for lo, hi in zip(edges, edges[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows.start: rows.stop], pa.array(n),
-                     pa.array(ids, mask=n == 0), pa.array(points, pa.binary(), mask=n == 0)],
+                     pa.array(ids, mask=n == 0), pa.array(counts, pa.binary(), mask=n == 0)],
                     names=["doc_id", "n_shingles", "set_id", "groups"])
 
     return _texts(docs).mapInArrow(
@@ -213,10 +241,6 @@ def _hashes(docs: DataFrame, ids: DataFrame) -> DataFrame:
         "text").mapInArrow(describe, "set_id long, hashes array<long>")
 
 
-def _stacked(column) -> np.ndarray:
-    return np.stack([np.frombuffer(g.as_buffer(), "<u2") for g in column])
-
-
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (a, b) with ``columns`` of both sets, named a_... and b_..."""
     for side in "ab":
@@ -229,10 +253,9 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose group counts allow a link."""
     @F.arrow_udf("boolean")
     def possible(a: pa.Array, n: pa.Array, b: pa.Array, m: pa.Array) -> pa.Array:
-        if not len(a):
-            return pa.array([], pa.bool_())
-        return pa.array(set_bound(_stacked(a), _stacked(b))
-                        >= _needed(n.to_numpy(), m.to_numpy()))
+        n, m = n.to_numpy(), m.to_numpy()
+        fits = PERCENT * np.maximum(n, m) <= 100 * np.minimum(n, m)
+        return pa.array(fits & (set_bounds(a.to_pylist(), b.to_pylist()) >= _needed(n, m)))
 
     return _joined(pairs, sets, "n", "groups").filter(
         possible("a_groups", "a_n", "b_groups", "b_n")).select("a", "b").distinct()
@@ -262,10 +285,9 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
             for row in batch.column(0):
                 own = row.values
                 ids, part = own.field("set_id").to_numpy(), own.field("component").to_numpy()
-                tree = RTree(own.field("n").to_numpy(), _stacked(own.field("groups")))
-                for i, j in tree.close_pairs():
-                    apart = part[i] != part[j]
-                    i, j = ids[i[apart]], ids[j[apart]]
+                tree = RTree(own.field("n").to_numpy(), own.field("groups").to_pylist())
+                for i, j in tree.close_pairs(part):
+                    i, j = ids[i], ids[j]
                     pairs.append(np.stack([np.minimum(i, j), np.maximum(i, j)]))
             a, b = np.unique(np.concatenate(pairs, 1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
