@@ -24,12 +24,13 @@ from gridstat.llm.words import mix, span_hashes, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-GROUP_SHINGLES = 4          # a set has about one group for so many shingles, or up to twice as many
+GROUP_SHINGLES = 1          # a set has a group for so many shingles, or up to twice as many groups
 FEWEST_GROUPS = 64
 SKETCH_SLOTS = 1 << 20
 _CHUNK = 1 << 16
 _FULL = 255                 # group counters stop here
 LEAF = 16
+HUB_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, frequency: np.ndarray | None = None):
@@ -305,8 +306,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     and empty texts have no shingles and link with nothing; equal sets are
     compared once; a null doc_id is never a component's name.
 
-    Each shingle first proposes links to one set only.  Sets that these
-    already connect need no more; the rest of its sets meet in the R-tree.
+    Each shingle first proposes links to one or two of its sets only.  Sets that
+    these already connect need no more; the rest meet in the R-tree.
     """
     spark = docs.sparkSession
     described = stored(_describe(docs), "shingle_sets")
@@ -314,28 +315,37 @@ def link_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"),
         F.any_value("groups").alias("groups")), "distinct_sets")
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))
-    shared = stored(_first_shingles(docs, frequency).withColumn(
-        "hub", F.min("set_id").over(Window.partitionBy("key"))).filter("set_id != hub"),
-        "shared_shingles")
-    pairs = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
-                   "document_links")
-
-    part = stored(connected_components(links), "first_components")
-    named = shared.join(part.withColumnRenamed("node", "set_id"), "set_id", "left").join(
-        part.select(F.col("node").alias("hub"), F.col("component").alias("of_hub")), "hub", "left")
-    named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("component"),
-                         F.coalesce("of_hub", "hub").alias("of_hub"))
-    member = F.struct("component", "set_id")
-    open_blocks = named.groupBy("key").agg(
-        F.max(F.col("component") != F.col("of_hub")).alias("open"),
+    block = Window.partitionBy("key")
+    members = _first_shingles(docs, frequency).withColumns(
+        {"least": F.min("set_id").over(block), "most": F.max("set_id").over(block)}).filter(
+        "least != most").select("key", "set_id").distinct()
+    members = stored(members, "shared_shingles")
+    # The sets that share most make good hubs: an original shares more than its copies do.
+    members = members.join(members.groupBy("set_id").agg(
+        F.count(F.lit(1)).alias("degree")), "set_id").withColumn("component", F.col("set_id"))
+    links = None
+    for _ in range(HUB_ROUNDS):
+        hubs = stored(members.withColumn("hub", F.max(F.struct(
+            "degree", "set_id", "component")).over(block)), "hubs")
+        pairs = hubs.filter(F.col("component") != F.col("hub.component")).select(
+            F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+        new = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
+                     "document_links")
+        links = links.unionByName(new) if links else new
+        part = stored(connected_components(links), "document_components").withColumnRenamed(
+            "node", "set_id")
+        # A hub has now met every set of its block.
+        members = hubs.filter(F.col("set_id") != F.col("hub.set_id")).drop(
+            "hub", "component").join(part, "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id"))
+
+    blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.sort_array(F.collect_set(member)).alias("members")).filter(
-        "open and least != most").select("members").distinct()
-    blocks = open_blocks.select(F.xxhash64("members").alias("block"), F.explode("members").alias(
-        "m")).select("block", "m.*").join(
-            sets.drop("doc_id"), "set_id").groupBy("block").agg(F.collect_list(
-            F.struct("set_id", "component", "n", "groups")).alias("members"))
+        F.sort_array(F.collect_set(F.struct("component", "set_id"))).alias("members")).filter(
+        "least != most").select("members").distinct()
+    blocks = blocks.select(F.xxhash64("members").alias("block"), F.explode("members").alias(
+        "m")).select("block", "m.*").join(sets.drop("doc_id"), "set_id").groupBy("block").agg(
+        F.collect_list(F.struct("set_id", "component", "n", "groups")).alias("members"))
     more = _linked(docs, stored(_tree_pairs(blocks.select("members")), "tree_pairs"), sets)
     part = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
