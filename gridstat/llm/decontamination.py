@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters, squeeze
+from gridstat.llm.store import short_batches
 
 Q = 12                  # a multiple of 4 from 8 to 16
 EDIT_SHARE = 0.05
@@ -227,6 +228,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame,
     short to tell and are not searched.  Null and empty texts hold nothing.
     The benchmark is searched in blocks of bounded size, each over all texts.
     """
+    short_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = docs.sparkSession.createDataFrame([], _MATCH)
     for index in item_blocks(benchmark, edit_share=edit_share):

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.llm.components import connected_components
-from gridstat.llm.membership import member_filter
-from gridstat.llm.store import stored
+from gridstat.llm.membership import bit_table, has_bits, key_bit
+from gridstat.llm.store import short_batches, stored
 from gridstat.llm.words import mix, span_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -30,7 +30,6 @@ SKETCH_SLOTS = 1 << 20
 _CHUNK = 1 << 16
 _FULL = 255                 # group counters stop here
 LEAF = 16
-HUB_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, frequency: np.ndarray | None = None):
@@ -231,15 +230,18 @@ def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
 
 def _hashes(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(set_id, hashes) of the documents in ``ids`` (doc_id), and of few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(ids, key_bit(F.col("doc_id"))))
+
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            for _, hashes, edges, ids in shingle_sets(batch.column(0)):
+            own = pa.array(has_bits(wanted.value, batch.column(0).to_numpy()))
+            for _, hashes, edges, ids in shingle_sets(batch.column(1).filter(own)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.ListArray.from_arrays(
                         edges.astype(np.int32), hashes.view(np.int64))], names=["set_id", "hashes"])
 
-    return _texts(docs).filter(member_filter(ids, "doc_id", F.col("doc_id"))).select(
-        "text").mapInArrow(describe, "set_id long, hashes array<long>")
+    return _texts(docs).filter("doc_id is not null").select(
+        key_bit(F.col("doc_id")), "text").mapInArrow(describe, "set_id long, hashes array<long>")
 
 
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -306,10 +308,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     and empty texts have no shingles and link with nothing; equal sets are
     compared once; a null doc_id is never a component's name.
 
-    Each shingle first proposes links to one or two of its sets only.  Sets that
-    these already connect need no more; the rest meet in the R-tree.
+    Each shingle first proposes links to one of its sets only, the hub.  Sets that
+    hubs already connect need no more; the rest meet in the R-tree.
     """
-    spark = docs.sparkSession
+    spark = short_batches(docs)
     described = stored(_describe(docs), "shingle_sets")
     sets = stored(described.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"),
@@ -322,23 +324,18 @@ def link_documents(docs: DataFrame) -> DataFrame:
     members = stored(members, "shared_shingles")
     # The sets that share most make good hubs: an original shares more than its copies do.
     members = members.join(members.groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("degree")), "set_id").withColumn("component", F.col("set_id"))
-    links = None
-    for _ in range(HUB_ROUNDS):
-        hubs = stored(members.withColumn("hub", F.max(F.struct(
-            "degree", "set_id", "component")).over(block)), "hubs")
-        pairs = hubs.filter(F.col("component") != F.col("hub.component")).select(
-            F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-        new = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
-                     "document_links")
-        links = links.unionByName(new) if links else new
-        part = stored(connected_components(links), "document_components").withColumnRenamed(
-            "node", "set_id")
-        # A hub has now met every set of its block.
-        members = hubs.filter(F.col("set_id") != F.col("hub.set_id")).drop(
-            "hub", "component").join(part, "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
-
+        F.count(F.lit(1)).alias("degree")), "set_id")
+    hubs = stored(members.withColumn("hub", F.max(F.struct("degree", "set_id")).over(block)),
+                  "hubs").filter(F.col("set_id") != F.col("hub.set_id"))
+    pairs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
+                   "document_links")
+
+    # Each hub has met every set of its block; what it leaves apart meets in the tree.
+    part = stored(connected_components(links), "hub_components").withColumnRenamed(
+        "node", "set_id")
+    members = hubs.select("key", "set_id").join(part, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.sort_array(F.collect_set(F.struct("component", "set_id"))).alias("members")).filter(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters, squeeze
+from gridstat.llm.store import short_batches
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -158,6 +159,7 @@ def fit(docs: DataFrame) -> LanguageModel | None:
     one row per language and distinct 4-gram of letters, not per document: its
     number levels off as text is added.
     """
+    short_batches(docs)
     rows = count_grams(docs).toArrow()
     if not rows.num_rows:
         return None

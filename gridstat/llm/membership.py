@@ -32,6 +32,11 @@ def bit_table(keys: DataFrame, bit: Column) -> np.ndarray:
     return table
 
 
+def key_bit(key: Column) -> Column:
+    """The bit of an integer key; null for a null key."""
+    return F.when(key.isNotNull(), F.pmod(F.xxhash64(key.cast("long")), F.lit(BITS)))
+
+
 def has_bits(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each of ``bits`` is set."""
     return ((table[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).astype(bool)
@@ -39,14 +44,11 @@ def has_bits(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 def member_filter(keys: DataFrame, column: str, value: Column) -> Column:
     """True where ``value`` may be in ``keys[column]``; never false where it is."""
-    def bit(of: Column) -> Column:
-        return F.when(of.isNotNull(), F.pmod(F.xxhash64(of.cast("long")), F.lit(BITS)))
-
-    shared = keys.sparkSession.sparkContext.broadcast(bit_table(keys, bit(F.col(column))))
+    shared = keys.sparkSession.sparkContext.broadcast(bit_table(keys, key_bit(F.col(column))))
 
     @F.arrow_udf("boolean")
     def maybe(bits: pa.Array) -> pa.Array:
         known = bits.is_valid().to_numpy(zero_copy_only=False)
         return pa.array(known & has_bits(shared.value, bits.fill_null(0).to_numpy()))
 
-    return maybe(bit(value))
+    return maybe(key_bit(value))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm import tokens
+from gridstat.llm.store import short_batches
 from gridstat.sources.storage import new_output_dir
 
 WINDOW = 1024
@@ -135,6 +136,7 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, open_windows: int = OP
         _close_in_powers_of_two(state, filled, window - free)
         return pa.Table.from_batches([_batch([r[:7] for r in state.rows], _PIECES_ARROW)])
 
+    short_batches(docs)
     path = new_output_dir(docs.sparkSession, "packed_pieces")
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         place, _STAGED).write.parquet(path)

@@ -25,6 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridstat.llm.store import short_batches
+
 KINDS = ("assign", "access", "hex")
 _NAMES = r"password|passwd|secret|token|api_?key"
 _ASSIGN = re.compile(
@@ -201,5 +203,6 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     Null ids, repeated rows and other columns are allowed; null and empty
     texts have no spans; an empty table gives no rows.
     """
+    short_batches(docs)
     return docs.select("doc_id", found_secrets(F.col("text")).alias("found")).select(
         "doc_id", "found.*")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridstat.llm.characters import split_characters
 from gridstat.llm.membership import member_filter
 from gridstat.llm.words import split_words
+from gridstat.llm.store import short_batches
 from gridstat.sources.storage import new_output_dir
 
 TRAINING_ROWS = 20_000
@@ -123,7 +124,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, site: Column, section: Co
     row.  Null sites and sections form groups of their own; an empty table
     gives no rows, and without labels every text scores one half.
     """
-    spark = docs.sparkSession
+    spark = short_batches(docs)
     sample = labelled_sample(docs, labels, "quality", training_rows).toArrow()
     y = sample.column("y").to_numpy()
     model = fit_logistic(measures(sample.column("text")), y) if len(set(y)) > 1 else None

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.llm.membership import member_filter
-from gridstat.llm.store import stored
+from gridstat.llm.store import short_batches, stored
 from gridstat.llm.words import span_hashes, split_words
 
 PASSAGE_WORDS = 50
@@ -114,6 +114,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS,
     """
     if passage < 2 * block - 1:
         raise ValueError("a passage must hold at least one whole block")
+    short_batches(docs)
     summary = stored(_summaries(docs), "text_summaries")
     # Whole copies: everything in them goes, so only the first of each need be searched.
     originals = summary.filter(F.col("n_words") >= passage).groupBy("whole").agg(

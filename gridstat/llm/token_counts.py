@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstat.llm import tokens
+from gridstat.llm.store import short_batches
 from gridstat.sources.storage import new_output_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -128,6 +129,7 @@ def token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     Returns (doc_id, n_tokens, stream, document, start), one row per input
     row; null and empty texts have 0 tokens.
     """
+    short_batches(docs)
     path = new_output_dir(docs.sparkSession, "token_streams")
     write_token_streams(docs, path, tokenizer_dir=tokenizer_dir)
     stored = docs.sparkSession.read.schema(_BLOCKS).parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters
 from gridstat.llm.membership import BITS, bit_table, has_bits, member_filter
 from gridstat.llm.site_quality import apply_logistic, fit_logistic
-from gridstat.llm.store import stored
+from gridstat.llm.store import short_batches, stored
 from gridstat.llm.words import split_words
 
 TOXIC_SCORE = 0.7
@@ -211,7 +211,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column,
     row.  Null and empty texts match nothing; without both kinds of labels
     every score is 0; other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark = short_batches(docs)
     training = F.coalesce(training, F.lit(False))
     labelled = stored(_labelled(docs.filter(training), labels), "labelled_texts")
     lexicon = learn_lexicon(labelled)
