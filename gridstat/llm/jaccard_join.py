@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.llm.components import connected_components
@@ -28,7 +28,7 @@ GROUP_SHINGLES = 1          # a set has a group for so many shingles, or up to t
 FEWEST_GROUPS = 64
 SKETCH_SLOTS = 1 << 20
 _CHUNK = 1 << 16
-_FULL = 255                 # group counters stop here
+_FULL = 15                  # group counters stop here
 LEAF = 16
 
 
@@ -114,14 +114,15 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def group_counts(hashes: np.ndarray) -> bytes:
-    """A set's point: its number of shingles in each group, one byte each.
+    """A set's point: its number of shingles in each group, half a byte each.
 
     Larger sets have more groups, so that points tell sets of any size apart.
     Groups are ranges of mixed hashes; two neighbours make one of half as many.
     """
     bits = max(len(hashes) // GROUP_SHINGLES, FEWEST_GROUPS - 1).bit_length()
     group = (mix(hashes) >> np.uint64(64 - bits)).astype(np.int64)
-    return np.minimum(np.bincount(group, minlength=1 << bits), _FULL).astype(np.uint8).tobytes()
+    counts = np.minimum(np.bincount(group, minlength=1 << bits), _FULL).astype(np.uint8)
+    return (counts[::2] << 4 | counts[1::2]).tobytes()
 
 
 def points(counts: list[bytes], groups: int) -> np.ndarray:
@@ -130,7 +131,8 @@ def points(counts: list[bytes], groups: int) -> np.ndarray:
     size = np.array([len(c) for c in counts])
     for n in np.unique(size):
         own = np.flatnonzero(size == n)
-        raw = np.frombuffer(b"".join(counts[i] for i in own), np.uint8).astype(np.int32)
+        packed = np.frombuffer(b"".join(counts[i] for i in own), np.uint8)
+        raw = np.stack([packed >> 4, packed & 15], 1).astype(np.int32)
         raw[raw == _FULL] = 1 << 20
         out[own] = raw.reshape(len(own), groups, -1).sum(2)
     return out
@@ -139,7 +141,7 @@ def points(counts: list[bytes], groups: int) -> np.ndarray:
 def set_bounds(a: list[bytes], b: list[bytes]) -> np.ndarray:
     """Most shingles that each pair of sets can share: the sum of the smaller coordinates."""
     out = np.empty(len(a), np.int64)
-    size = np.array([min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
+    size = np.array([2 * min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
     for n in np.unique(size):
         own = np.flatnonzero(size == n)
         out[own] = np.minimum(points([a[i] for i in own], n), points([b[i] for i in own], n)).sum(1)
@@ -155,7 +157,7 @@ class RTree:
     """Sets as points of group counts, in leaves of neighbours with their upper corners."""
 
     def __init__(self, sizes: np.ndarray, counts: list[bytes]):
-        at = points(counts, min(map(len, counts)))
+        at = points(counts, 2 * min(map(len, counts)))
         # Similar sets have similar sizes and coordinates, so sorting packs them together.
         self.order = np.lexsort((at[:, 1], at[:, 0], sizes))
         self.sizes, at = sizes[self.order], at[self.order]
@@ -244,6 +246,11 @@ def _hashes(docs: DataFrame, ids: DataFrame) -> DataFrame:
         key_bit(F.col("doc_id")), "text").mapInArrow(describe, "set_id long, hashes array<long>")
 
 
+def _sizes_fit(n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles are close enough in size to link."""
+    return PERCENT * F.greatest(n, m) <= 100 * F.least(n, m)
+
+
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (a, b) with ``columns`` of both sets, named a_... and b_..."""
     for side in "ab":
@@ -324,17 +331,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
     members = stored(members, "shared_shingles")
     # The sets that share most make good hubs: an original shares more than its copies do.
     members = members.join(members.groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("degree")), "set_id")
-    hubs = stored(members.withColumn("hub", F.max(F.struct("degree", "set_id")).over(block)),
+        F.count(F.lit(1)).alias("degree")).join(sets.select("set_id", "n"), "set_id"), "set_id")
+    hubs = stored(members.withColumn("hub", F.max(F.struct("degree", "set_id", "n")).over(block)),
                   "hubs").filter(F.col("set_id") != F.col("hub.set_id"))
-    pairs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    pairs = hubs.filter(_sizes_fit(F.col("n"), F.col("hub.n"))).select(
+        F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
                    "document_links")
 
     # Each hub has met every set of its block; what it leaves apart meets in the tree.
     part = stored(connected_components(links), "hub_components").withColumnRenamed(
         "node", "set_id")
-    members = hubs.select("key", "set_id").join(part, "set_id", "left").withColumn(
+    by_size = block.orderBy("n", "set_id")
+    members = hubs.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(
+        by_size)}).filter(F.coalesce(_sizes_fit(F.col("below"), F.col("n")), F.lit(False))
+                          | F.coalesce(_sizes_fit(F.col("above"), F.col("n")), F.lit(False)))
+    members = members.select("key", "set_id").join(part, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
