@@ -65,8 +65,9 @@ def _folded(column: pa.Array):
     for rows, points, edges in split_characters(column):
         chars = _folding()[points]
         # A sign at the end of a word is punctuation, not a letter.
-        if len(chars) > 1:
+        if len(chars):
             last = np.append(folded_letters()[points[1:]] == SPACE, True)
+            last[edges[1:][np.diff(edges) > 0] - 1] = True
             sign = (points == ord("!")) | (points == ord("@")) | (points == ord("$"))
             chars[sign & last] = SPACE
         chars, edges = padded(chars, edges)
