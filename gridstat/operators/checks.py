@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstat.sources.storage import new_output_dir
+
 # Reasons a play row is set aside.
 NULL_KEY = "null_key"
 NULL_SEASON_TYPE = "null_season_type"
@@ -19,12 +21,14 @@ def play_reasons(raw_plays: DataFrame, schedule: DataFrame) -> DataFrame:
 
     ``raw_plays`` must still hold NaN where the loader delivered it, since a
     NaN measure is one of the checks; the row itself is returned with NaN as
-    NULL.  Known games come from the schedule's distinct game ids, a
-    dimension-sized set; the join is left to the planner, which broadcasts
-    it when its measured size allows and otherwise uses a sort-merge join
-    with AQE's skew splitting for a game holding many plays.
+    NULL.  Known games come from the schedule's distinct game ids, which are
+    stored first: the planner then knows their real size and broadcasts them
+    if it is small, and otherwise can split a game that holds many plays,
+    which it can't while the same join still has to remove repeated ids.
     """
-    known = schedule.select(F.col("game_id").alias("__known_game")).distinct()
+    path = new_output_dir(schedule.sparkSession, "known_games")
+    schedule.select(F.col("game_id").alias("__known_game")).distinct().write.parquet(path)
+    known = schedule.sparkSession.read.parquet(path)
     tagged = raw_plays.join(
         known, raw_plays["game_id"] == known["__known_game"], "left"
     )

@@ -7,14 +7,10 @@ the team played at that season once, and returns home?  It is compared
 with the miles of the week-order itinerary.
 
 Building the venue list and the week-order miles uses window functions and
-aggregates.  The tour itself is a dynamic program over subsets
-(Held-Karp), which built-in expressions cannot state, so it runs per
-season with ``applyInPandas``: one group is one season's distinct
-team-venue pairs (at most teams x venues rows, bounded by the league, not
-by the data volume), never a large share of the data.  Up to
-``EXACT_LIMIT`` venues the tour is exact; beyond that it falls back to a
-nearest-neighbour tour improved by 2-opt and says so in the ``exact``
-column.
+aggregates.  The tour itself is found by branch and bound, which built-in
+expressions cannot state, so it runs with ``applyInPandas`` on one small group
+per team-season: its distinct venues.  It is the shortest for any number of
+venues.
 """
 
 from __future__ import annotations
@@ -28,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -40,17 +35,12 @@ from pyspark.sql.types import (
 from gridstat.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from gridstat.plans.travel import stops, with_legs
 
-# Largest venue count solved exactly; 2^16 subsets x 16 x 16 is a few
-# hundred milliseconds of NumPy work per group.
-EXACT_LIMIT = 16
-
 TOUR_SCHEMA = StructType([
     StructField("season", IntegerType()),
     StructField("posteam", StringType()),
     StructField("venues", LongType()),
     StructField("tour_miles", DoubleType()),
     StructField("route", ArrayType(StringType())),
-    StructField("exact", BooleanType()),
 ])
 
 
@@ -62,40 +52,93 @@ def _distance_matrix(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
 
 
-def _held_karp(d: np.ndarray) -> tuple[float, list[int]]:
-    """Exact shortest closed tour from node 0 (vectorised over subsets)."""
+def _one_tree(cost: np.ndarray) -> tuple[float, list[tuple[int, int]]]:
+    """Cheapest spanning tree of nodes 1.. plus the two cheapest edges of node 0."""
+    n = len(cost)
+    near, link = cost[1].copy(), np.ones(n, int)
+    near[:2] = np.inf
+    left = np.ones(n, bool)
+    left[:2] = False
+    total, edges = 0.0, []
+    for _ in range(n - 2):
+        k = int(np.argmin(np.where(left, near, np.inf)))
+        if not np.isfinite(near[k]):
+            return np.inf, []
+        total += near[k]
+        edges.append((int(link[k]), k))
+        left[k] = False
+        closer = left & (cost[k] < near)
+        near[closer], link[closer] = cost[k][closer], k
+    first, second = np.argsort(cost[0, 1:], kind="stable")[:2] + 1
+    return total + cost[0, first] + cost[0, second], [*edges, (0, int(first)), (0, int(second))]
+
+
+def _bound(d: np.ndarray, price: np.ndarray, best: float, steps: int):
+    """Largest lower bound on a tour that node prices give, with its tree and prices.
+
+    Prices make crowded nodes dearer until the tree is nearly a tour.
+    """
+    low, tree, at = -np.inf, [], price
+    scale = 1.0
+    for _ in range(steps):
+        value, edges = _one_tree(d + price[:, None] + price[None, :])
+        value -= 2 * price.sum()
+        degree = np.bincount(np.ravel(edges), minlength=len(d)) if edges else None
+        if value > low:
+            low, tree, at = value, edges, price
+        else:
+            scale *= 0.9
+        if not edges or low >= best or (degree == 2).all():
+            break
+        over = degree - 2
+        price = price + scale * max(best - value, 1e-6 * best) / (over**2).sum() * over
+    return low, tree, at
+
+
+def shortest_tour(d: np.ndarray) -> tuple[float, list[int]]:
+    """Length and order of the shortest closed tour from node 0, for any number of nodes.
+
+    Branch and bound: a tree that is no tour has a node with three or more
+    edges, of which every tour leaves one out, so each is forbidden in turn.
+    """
     n = len(d)
-    if n == 1:
-        return 0.0, [0]
-    m = n - 1
-    full = 1 << m
-    cost = np.full((full, m), np.inf)
-    parent = np.full((full, m), -1, dtype=np.int64)
-    for j in range(m):
-        cost[1 << j, j] = d[0, j + 1]
-    masks = np.arange(full)
-    sizes = np.array([bin(x).count("1") for x in range(full)])
-    for size in range(2, m + 1):
-        chosen = masks[sizes == size]
-        for j in range(m):
-            with_j = chosen[(chosen >> j) & 1 == 1]
-            prev = with_j ^ (1 << j)
-            # cost of reaching k over prev, then k -> j
-            cand = cost[prev] + d[1:, j + 1][None, :]
-            cand[(prev[:, None] >> np.arange(m)[None, :]) & 1 == 0] = np.inf
-            best = np.argmin(cand, axis=1)
-            cost[with_j, j] = cand[np.arange(len(with_j)), best]
-            parent[with_j, j] = best
-    closing = cost[full - 1] + d[1:, 0]
-    last = int(np.argmin(closing))
-    total = float(closing[last])
-    order, mask = [], full - 1
-    while last >= 0:
-        order.append(last + 1)
-        nxt = int(parent[mask, last])
-        mask ^= 1 << last
-        last = nxt
-    return total, [0] + order[::-1]
+    if n <= 3:
+        return float(sum(d[k, (k + 1) % n] for k in range(n))), list(range(n))
+    best, route = _two_opt(d)
+    free = d.astype(float).copy()
+    np.fill_diagonal(free, np.inf)
+    work = [(-np.inf, free, np.zeros(n), 200)]
+    while work:
+        low, cost, price, steps = work.pop()
+        if low >= best - 1e-9:
+            continue
+        low, tree, price = _bound(cost, price, best, steps)
+        if not tree or low >= best - 1e-9:
+            continue
+        degree = np.bincount(np.ravel(tree), minlength=n)
+        if (degree == 2).all():
+            best, route = low, _walk(tree)
+            continue
+        node = int(np.argmax(degree))
+        for a, b in (e for e in tree if node in e):
+            without = cost.copy()
+            without[a, b] = without[b, a] = np.inf
+            work.append((low, without, price, 40))
+    return float(sum(d[route[k], route[(k + 1) % n]] for k in range(n))), route
+
+
+def _walk(edges: list[tuple[int, int]]) -> list[int]:
+    """The nodes of a tour in order, from node 0."""
+    near: dict[int, list[int]] = {}
+    for a, b in edges:
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    route, last = [0], None
+    while len(route) < len(near):
+        a, b = near[route[-1]]
+        last, following = route[-1], b if a == last else a
+        route.append(following)
+    return route
 
 
 def _two_opt(d: np.ndarray) -> tuple[float, list[int]]:
@@ -120,22 +163,15 @@ def _two_opt(d: np.ndarray) -> tuple[float, list[int]]:
     return total, route
 
 
-def _solve_team(group: pd.DataFrame) -> tuple:
+def _solve_team(group: pd.DataFrame) -> pd.DataFrame:
+    """Tour of one team's season."""
     group = group.sort_values(["is_home", "stadium_id"], ascending=[False, True])
     ids = group["stadium_id"].tolist()
-    d = _distance_matrix(group["lat"].to_numpy(float), group["lon"].to_numpy(float))
-    exact = len(ids) <= EXACT_LIMIT
-    total, order = _held_karp(d) if exact else _two_opt(d)
-    return len(ids), total, [ids[k] for k in order] + [ids[order[0]]], exact
-
-
-def _solve_season(venues: pd.DataFrame) -> pd.DataFrame:
-    """Tours of every team of one season."""
-    rows = []
-    for (season, team), group in venues.groupby(["season", "posteam"], sort=False):
-        n, total, route, exact = _solve_team(group)
-        rows.append((int(season), team, n, total, route, exact))
-    return pd.DataFrame(rows, columns=TOUR_SCHEMA.fieldNames())
+    total, order = shortest_tour(
+        _distance_matrix(group["lat"].to_numpy(float), group["lon"].to_numpy(float)))
+    return pd.DataFrame(
+        [(int(group["season"].iloc[0]), group["posteam"].iloc[0], len(ids), total,
+          [ids[k] for k in order] + [ids[order[0]]])], columns=TOUR_SCHEMA.fieldNames())
 
 
 def tour_venues(geo: DataFrame, homes: DataFrame | None = None,
@@ -174,15 +210,26 @@ def tour_venues(geo: DataFrame, homes: DataFrame | None = None,
         "home_games", "franchise_home")
 
 
-def week_order_miles(geo: DataFrame) -> DataFrame:
-    """Venue-to-venue miles of the week-order itinerary, stops with known coordinates."""
-    located = stops(geo).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    legs = with_legs(located)
-    return legs.groupBy("season", "posteam").agg(
-        F.coalesce(F.sum(haversine_miles(F.col("prev_lat"), F.col("prev_lon"),
-                                         F.col("lat"), F.col("lon"))),
-                   F.lit(0.0)).alias("week_order_miles")
-    )
+def week_order_miles(geo: DataFrame, tour_stops: DataFrame) -> DataFrame:
+    """Miles of each team-season's trip in week order, from home and back.
+
+    Stops without known coordinates can't be on either route;
+    ``unplaced_stops`` counts them.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    home = tour_stops.filter("is_home").select(
+        "season", "posteam", F.col("lat").alias("home_lat"), F.col("lon").alias("home_lon"))
+    legs = with_legs(stops(geo).filter(located)).join(home, ["season", "posteam"])
+    order = F.struct("week", "game_id")
+    between = F.coalesce(F.sum(haversine_miles(
+        F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))), F.lit(0.0))
+    home_leg = haversine_miles(F.col("home_lat"), F.col("home_lon"), F.col("lat"), F.col("lon"))
+    miles = legs.withColumn("home_leg", home_leg).groupBy("season", "posteam").agg(
+        (between + F.min_by("home_leg", order) + F.max_by("home_leg", order)).alias(
+            "week_order_miles"))
+    unplaced = stops(geo).groupBy("season", "posteam").agg(
+        F.count(F.when(~located | F.col("stadium_id").isNull(), 1)).alias("unplaced_stops"))
+    return miles.join(unplaced, ["season", "posteam"])
 
 
 def shortest_travel_tour(geo: DataFrame, homes: DataFrame | None = None,
@@ -191,15 +238,12 @@ def shortest_travel_tour(geo: DataFrame, homes: DataFrame | None = None,
 
     The route starts and ends at the home venue (see :func:`tour_venues`).
 
-    ``week_order_miles`` is the venue-to-venue distance of the week-order
-    itinerary (stops with known coordinates), for comparison.
+    ``week_order_miles`` is the round trip through the same stops in week
+    order; ``unplaced_stops`` counts stops without known coordinates.
     """
     # Ship this module's solver by value, so Python workers need not have the
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # One group per season: at most teams x venues rows, both fixed by the
-    # league rather than by the volume of plays, and far fewer Python calls
-    # than one group per team-season.
-    tours = tour_venues(geo, homes, venues).groupBy("season").applyInPandas(
-        _solve_season, schema=TOUR_SCHEMA)
-    return tours.join(week_order_miles(geo), ["season", "posteam"], "left")
+    places = tour_venues(geo, homes, venues)
+    tours = places.groupBy("season", "posteam").applyInPandas(_solve_team, schema=TOUR_SCHEMA)
+    return tours.join(week_order_miles(geo, places), ["season", "posteam"], "left")

@@ -58,6 +58,16 @@ def test_plays_dedup_stream_survives_restart(spark):
     assert _key(got) == _key(want)
 
 
+def test_correction_that_fills_in_the_season_replaces_the_play(spark):
+    landing, table, ckpt = _dirs()
+    _land(plays_df(spark, [play(G1, 1, season=None, yards_gained=1.0)]), landing)
+    incremental.start_plays_dedup(spark, landing, table, ckpt, 1).awaitTermination()
+    _land(plays_df(spark, [play(G1, 1, yards_gained=2.0, ingested_at=later(30))]), landing)
+    incremental.start_plays_dedup(spark, landing, table, ckpt, 1).awaitTermination()
+    rows = incremental.read_result(spark, table, schemas.PLAYS).collect()
+    assert [(r.season, r.yards_gained) for r in rows] == [(2019, 2.0)]
+
+
 def test_team_game_stream_equals_batch_table(spark):
     landing, table, ckpt = _dirs()
     plays, schedule = plays_df(spark, PLAYS), schedule_df(spark, SCHEDULE)

@@ -20,7 +20,7 @@ def test_exact_tour_matches_brute_force():
         lat = rng.uniform(25, 48, n)
         lon = rng.uniform(-122, -70, n)
         d = tour._distance_matrix(lat, lon)
-        total, order = tour._held_karp(d)
+        total, order = tour.shortest_tour(d)
         assert sorted(order) == list(range(n))
         assert abs(total - _brute_force(d)) < 1e-6
         walked = sum(d[order[k], order[(k + 1) % n]] for k in range(n))
@@ -31,12 +31,23 @@ def test_heuristic_never_beats_exact():
     rng = np.random.default_rng(11)
     lat, lon = rng.uniform(25, 48, 9), rng.uniform(-122, -70, 9)
     d = tour._distance_matrix(lat, lon)
-    exact, _ = tour._held_karp(d)
+    exact, _ = tour.shortest_tour(d)
     approx, order = tour._two_opt(d)
     assert sorted(order) == list(range(9))
     assert approx >= exact - 1e-6
 
 
+def test_large_tour_around_a_circle():
+    # On a circle the shortest tour follows it, however many stops there are.
+    rng = np.random.default_rng(13)
+    angle = rng.permutation(np.linspace(0, 2 * np.pi, 25)[:-1])
+    at = np.column_stack([np.cos(angle), np.sin(angle)])
+    d = np.linalg.norm(at[:, None] - at[None], axis=2)
+    total, order = tour.shortest_tour(d)
+    assert sorted(order) == list(range(24))
+    assert abs(total - 24 * 2 * np.sin(np.pi / 24)) < 1e-9
+
+
 def test_tour_job_over_travel_input(spark, sf001):
     from gridstat.plans import jobs
 
@@ -46,6 +57,9 @@ def test_tour_job_over_travel_input(spark, sf001):
         assert r["route"][0] == r["route"][-1]
         assert len(set(r["route"])) == r["venues"]
         assert r["tour_miles"] >= 0
+        assert r["unplaced_stops"] >= 0
+        # Both are round trips from home through the same venues.
+        assert r["week_order_miles"] is None or r["week_order_miles"] >= r["tour_miles"] - 1e-6
 
 
 def test_tour_starts_at_franchise_home(spark, sf001):
