@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridstat.functions.nulls import conform_columns
 
 from gridstat.operators import checks, metrics, versions
-from gridstat.plans import panels, summaries, team_games, tour, travel
+from gridstat.plans import panels, records, summaries, team_games, tour, travel
 from gridstat.sources import csv, eras, schemas, tables
 from gridstat.sources.storage import new_output_dir
 
@@ -422,3 +422,13 @@ def shortest_travel_tour(spark, data_dir):
     return tour.shortest_travel_tour(
         build_team_games_geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
         tables.read_venues(spark, data_dir))
+
+
+def condition_records(spark, data_dir):
+    """Wins, losses and points per team and season, overall and by condition."""
+    return records.condition_records(_schedule(spark, data_dir))
+
+
+def dashboard_selectors(spark, data_dir):
+    """Values that each dashboard selector offers, in order."""
+    return records.selector_values(_geo(spark, data_dir))
