@@ -213,3 +213,21 @@ def test_quality_scores_every_document(judged):
     assert sum(r.keep == (r.doc_id % 5 != 0) for r in known) >= 0.97 * len(known)
     assert site_quality.quality_scores(
         docs.limit(0), labels, F.col("source"), F.col("lang")).count() == 0
+
+
+@pytest.mark.parametrize("operator", [
+    secret_scan.scan_documents, packing.pack_documents, token_counts.token_counts,
+    substring_dedup.remove_repeated_passages, jaccard_join.link_documents])
+def test_empty_tables_give_no_rows(spark, operator):
+    assert operator(frame(spark, [(1, "a")]).limit(0)).count() == 0
+
+
+def test_missing_ids_keep_their_rows(spark):
+    text = " ".join(WORDS[:80])
+    docs = frame(spark, [(None, text), (None, None), (4, text), (4, text), (2, text)])
+    cut = substring_dedup.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in cut) == [
+        (0, 0), (0, 0), (2, 0), (4, 80), (4, 80)]
+    linked = jaccard_join.link_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in linked) == [
+        (0, 0), (0, 2), (2, 2), (4, 2), (4, 2)]
