@@ -31,6 +31,7 @@ from gridstat.operators.metrics import (
 from gridstat.operators.upsert import merge_into_partitions
 from gridstat.operators.versions import LATEST_SCHEDULE_SQL, latest_schedule
 from gridstat.sources.schemas import GAME_KEY, TEAM_GAMES, TEAM_GAMES_GEO
+from gridstat.sources.storage import new_output_dir
 
 # Schedule columns copied onto each team-game row.
 CONTEXT_COLUMNS = (
@@ -168,20 +169,34 @@ def merge_team_games(spark, path: str, batch_plays: DataFrame,
     Team-games the batch touches are recomputed from all of their plays
     (``all_plays`` holds the stored base plus the batch), new ones are
     inserted and every other row stays as stored.  Only the seasons the batch
-    touches are rewritten.  Merging an empty batch changes nothing.
+    touches are read and rewritten.  Merging an empty batch changes nothing.
 
-    When ``all_plays`` is stored partitioned by season, the semi-join with the
-    touched keys gets a dynamic partition-pruning filter, so only the
-    touched seasons of the play table are scanned.
+    Plays are rolled up before they meet the touched keys, so the join moves
+    one row per team and game and a game with very many plays stays spread
+    over the scan's tasks.  The seasons collected here are a few dozen at most.
     """
     touched = touched_game_keys(batch_plays)
-    recomputed = team_game_table(all_plays.join(touched, GAME_KEY, "left_semi"), schedule)
+    seasons = [r.season for r in touched.select("season").distinct().collect()]
+    if not seasons:
+        return
+    recomputed = touched_team_games(all_plays, touched, seasons, schedule)
+    # Stored once: the merge reads the rows twice.
+    staged = new_output_dir(spark, "touched_team_games")
+    recomputed.write.parquet(staged)
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        kept = stored.join(touched, GAME_KEY, "left_anti")
+        kept = stored.join(incoming.select(*GAME_KEY), GAME_KEY, "left_anti")
         return kept.unionByName(incoming)
 
-    merge_into_partitions(spark, path, recomputed, TEAM_GAMES, merge)
+    merge_into_partitions(spark, path, spark.read.parquet(staged), TEAM_GAMES, merge)
+
+
+def touched_team_games(all_plays: DataFrame, touched: DataFrame, seasons: list[int],
+                       schedule: DataFrame) -> DataFrame:
+    """Team-game rows of the ``touched`` keys, which lie in ``seasons``."""
+    rolled_up = game_metrics(all_plays.filter(F.col("season").isin(seasons)))
+    current = rolled_up.join(touched, GAME_KEY, "left_semi")
+    return attach_schedule(current, schedule_context(schedule)).select(*TEAM_GAMES.fieldNames())
 
 
 # --- the same results stated in DuckDB SQL, used as test oracles ---

@@ -1,10 +1,14 @@
 """Streams and merges on small made-up rows: restarts, late rows, replays."""
 
 import os
+import shutil
 import tempfile
 
+import pytest
+
 from gridstat.functions.nulls import conform
-from gridstat.operators.versions import latest_plays, latest_schedule
+from gridstat.operators import upsert
+from gridstat.operators.versions import latest_plays, latest_schedule, upsert_latest
 from gridstat.plans import team_games
 from gridstat.sources import schemas
 from gridstat.streaming import incremental
@@ -132,3 +136,42 @@ def test_continuous_team_game_stream(spark):
     got = incremental.read_result(spark, table, schemas.TEAM_GAMES).collect()
     want = team_games.team_game_table(conform(plays, schemas.PLAYS), schedule).collect()
     assert _key(got) == _key(want)
+
+
+def test_merge_that_dies_while_overwriting_loses_no_row(spark, monkeypatch):
+    _, table, _ = _dirs()
+
+    def merge(rows):
+        upsert.merge_into_partitions(
+            spark, table, schedule_df(spark, rows), schemas.SCHEDULE,
+            lambda stored, incoming: upsert_latest(stored, incoming, ["game_id"], "updated_at"))
+
+    merge([game(G1), game("2019_08_BSN_AUR_0003"), game(G2, season=2018)])
+
+    def dies(rows, path, partition_by):
+        # The old partition is gone and the new one not there yet.
+        shutil.rmtree(os.path.join(table, "season=2019"))
+        raise OSError("made-up crash")
+
+    newer = [game(G1, stadium="Wembley Stadium", updated_at=later(10))]
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(upsert, "replace_partitions", dies)
+        merge(newer)
+    assert incremental.read_result(spark, table, schemas.SCHEDULE).count() == 1
+    # The next merge touches another season and still brings every row back.
+    for _ in range(2):
+        merge([game(G2, season=2018, updated_at=later(20))])
+        rows = incremental.read_result(spark, table, schemas.SCHEDULE).collect()
+        assert {r.game_id: r.stadium for r in rows} == {
+            G1: "Wembley Stadium", "2019_08_BSN_AUR_0003": "Granite Bowl", G2: "Granite Bowl"}
+        assert len(rows) == 3
+
+
+def test_merge_shuffles_no_single_plays(spark):
+    plays = conform(plays_df(spark, PLAYS), schemas.PLAYS)
+    touched = team_games.touched_game_keys(plays)
+    rows = team_games.touched_team_games(plays, touched, [2019], schedule_df(spark, SCHEDULE))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The roll-up lies below the join with the touched keys.
+    assert plan.index("LeftSemi") < plan.index("Aggregate")
+    assert {r.season for r in rows.collect()} == {2019}
