@@ -12,9 +12,12 @@ shuffle, so each scan task already keeps only its newest copy per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridstat.operators.upsert import merge_into_partitions
+from gridstat.sources import schemas
+
 
 def latest_by(df: DataFrame, keys, order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``."""
@@ -42,6 +45,23 @@ def upsert_latest(stored: DataFrame, incoming: DataFrame, keys, order_col: str)
     return latest_by(stored.unionByName(incoming), keys, order_col)
 
 
+# The schedule table is sliced by the game's id alone, so a version that corrects
+# any other column, the season included, meets the stored row.
+SCHEDULE_BUCKETS = 8
+
+
+def merge_schedule_versions(spark: SparkSession, path: str, versions: DataFrame) -> None:
+    """Merge schedule versions into the current-row table at ``path``.
+
+    A version older than the stored one never replaces it.
+    """
+    merge_into_partitions(
+        spark, path, latest_schedule(versions), schemas.SCHEDULE,
+        lambda stored, incoming: upsert_latest(stored, incoming, ["game_id"], "updated_at"),
+        partition_by=("game_bucket",),
+        derived={"game_bucket": F.pmod(F.xxhash64("game_id"), F.lit(SCHEDULE_BUCKETS)).cast("int")})
+
+
 # --- the same results stated in DuckDB SQL, used as test oracles ---
 
 LATEST_PLAYS_SQL = """

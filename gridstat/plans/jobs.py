@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from gridstat.functions.nulls import conform_columns
 
 from gridstat.operators import checks, metrics, versions
-from gridstat.plans import panels, records, summaries, team_games, tour, travel
+from gridstat.plans import (
+    dashboard,
+    effects,
+    panels,
+    players,
+    records,
+    summaries,
+    team_games,
+    tour,
+    travel,
+)
 from gridstat.sources import csv, eras, schemas, tables
 from gridstat.sources.storage import new_output_dir
 
@@ -161,9 +171,15 @@ def plays_latest_version(spark, data_dir):
     return versions.latest_plays(_plays(spark, data_dir))
 
 
-def latest_schedule(spark, data_dir):
-    """The current schedule row of every game."""
-    return versions.latest_schedule(_schedule(spark, data_dir))
+def latest_schedule(spark, data_dir, table_dir: str | None = None):
+    """The current schedule row of every game.
+
+    With ``table_dir``, the versions are merged into the table stored there.
+    """
+    if table_dir is None:
+        return versions.latest_schedule(_schedule(spark, data_dir))
+    versions.merge_schedule_versions(spark, table_dir, _schedule(spark, data_dir))
+    return read_table(spark, table_dir, schemas.SCHEDULE)
 
 
 def plays_in_seasons(spark, data_dir, first: int = 2014, last: int = 2019):
@@ -432,3 +448,36 @@ def condition_records(spark, data_dir):
 def dashboard_selectors(spark, data_dir):
     """Values that each dashboard selector offers, in order."""
     return records.selector_values(_geo(spark, data_dir))
+
+
+def play_type_mix_panels(spark, data_dir):
+    """Pass share in games abroad, on Thursdays or away against other games."""
+    return panels.play_type_mix_panels(_plays(spark, data_dir), _schedule(spark, data_dir))
+
+
+def condition_effects(spark, data_dir):
+    """How each game condition shifts passing and rushing, the others held equal."""
+    return effects.condition_effects(_geo(spark, data_dir))
+
+
+def player_week_overlap(spark, data_dir):
+    """Weekly tracking yards of each player beside the yards in the plays."""
+    return players.player_week_overlap(_plays(spark, data_dir), tables.read_nextgen(spark, data_dir))
+
+
+def dashboard_selection(spark, data_dir, team: str = "LNX", season: int = 2019,
+                        metric: str = "passing_yards", first_week: int = 3, last_week: int = 15,
+                        team_games: str | None = None):
+    """All that the dashboard shows for one team, season, metric and week range.
+
+    ``team_games`` names a stored travel input to read; without it, the input
+    is built and stored first.
+    """
+    geo = (read_table(spark, team_games, schemas.TEAM_GAMES_GEO) if team_games
+           else build_team_games_geo(spark, data_dir))
+    return dashboard.dashboard_selection(geo, team, season, metric, (first_week, last_week))
+
+
+def dashboard_refresh(spark, data_dir, out_dir: str | None = None):
+    """Publish the datasets behind the dashboard's charts from one stored travel input."""
+    return dashboard.publish(_geo(spark, data_dir), out_dir or new_output_dir(spark, "dashboard"))

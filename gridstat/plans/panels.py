@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 
 from gridstat.functions import flags
 from gridstat.functions.labels import panel_title
-from gridstat.plans.team_games import TEAM_GAME_TABLE_SQL, TEAM_GAMES_GEO_SQL
+from gridstat.operators.metrics import (
+    PLAY_TYPE_MIX_PER_GAME_SQL,
+    play_type_mix_per_game,
+    regular_season_games,
+)
+from gridstat.operators.versions import LATEST_SCHEDULE_SQL, latest_schedule
+from gridstat.plans.team_games import (
+    INTERNATIONAL_LIST_SQL,
+    TEAM_GAME_TABLE_SQL,
+    TEAM_GAMES_GEO_SQL,
+    attach_schedule,
+    schedule_context,
+)
 
 def with_away_flag(team_games: DataFrame) -> DataFrame:
     """Add ``is_away``: 1 when the row's team is the visitor."""
@@ -217,6 +229,26 @@ def metric_quantiles_by_condition(team_games: DataFrame, metrics=flags.METRICS,
     )
 
 
+def play_type_mix_panels(plays: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The condition panels over each game's mix of pass, run and other plays.
+
+    Flags come from the game's current schedule row.  ``flagged_share`` and
+    ``other_share`` are the team-season's mean pass share in games with and
+    without the condition.
+    """
+    context = schedule_context(regular_season_games(latest_schedule(schedule)))
+    mix = ["pass_plays", "run_plays", "other_plays", "pass_share"]
+    rows = _condition_rows(attach_schedule(play_type_mix_per_game(plays), context)).select(
+        "season", "posteam", "game_id", "condition", "flag", *mix)
+    flagged = F.coalesce(F.col("flag") == 1, F.lit(False))
+    shares = rows.groupBy("season", "posteam", "condition").agg(
+        F.avg(F.when(flagged, F.col("pass_share"))).alias("flagged_share"),
+        F.avg(F.when(~flagged, F.col("pass_share"))).alias("other_share"),
+        F.bool_or(flagged).alias("shown")).filter("shown").drop("shown")
+    return rows.join(shares, ["season", "posteam", "condition"]).select(
+        "season", "posteam", "game_id", "condition", "flag", *mix, "flagged_share", "other_share")
+
+
 # --- the same results stated in DuckDB SQL, used as test oracles ---
 
 METRIC_NAME_SQL = ("CASE metric WHEN 'pass_attempts' THEN 'Pass Attempts' "
@@ -314,3 +346,20 @@ JOIN (VALUES ('pass_attempts'), ('passing_yards'), ('rushing_yards')) m(metric)
 JOIN (VALUES ('international', ' in International Games'), ('thursday', ' on Thursday Night'),
              ('away', ' in Away Games')) c(condition, suffix) ON TRUE
 """
+
+PLAY_TYPE_MIX_PANELS_SQL = f"""
+WITH games AS (
+  SELECT m.*, s.away_team,
+         CASE WHEN s.game_id IS NULL THEN NULL WHEN s.stadium IN ({INTERNATIONAL_LIST_SQL}) THEN 1
+              ELSE 0 END AS is_international,
+         CASE WHEN s.game_id IS NULL THEN NULL WHEN s.weekday = 'Thursday' THEN 1
+              ELSE 0 END AS is_thursday
+  FROM ({PLAY_TYPE_MIX_PER_GAME_SQL}) m
+  LEFT JOIN (SELECT * FROM ({LATEST_SCHEDULE_SQL}) l WHERE game_type = 'REG') s USING (game_id)),
+rows AS ({condition_rows_sql("SELECT * FROM games")})
+SELECT season, posteam, game_id, condition, flag, pass_plays, run_plays, other_plays, pass_share,
+       avg(CASE WHEN flag = 1 THEN pass_share END) OVER w AS flagged_share,
+       avg(CASE WHEN flag IS DISTINCT FROM 1 THEN pass_share END) OVER w AS other_share
+FROM rows WINDOW w AS (PARTITION BY season, posteam, condition)
+QUALIFY max(flag) OVER w = 1
+"""

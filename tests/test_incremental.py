@@ -8,7 +8,12 @@ import pytest
 
 from gridstat.functions.nulls import conform
 from gridstat.operators import upsert
-from gridstat.operators.versions import latest_plays, latest_schedule, upsert_latest
+from gridstat.operators.versions import (
+    latest_plays,
+    latest_schedule,
+    merge_schedule_versions,
+    upsert_latest,
+)
 from gridstat.plans import team_games
 from gridstat.sources import schemas
 from gridstat.streaming import incremental
@@ -138,6 +143,16 @@ def test_continuous_team_game_stream(spark):
     assert _key(got) == _key(want)
 
 
+def test_older_schedule_version_never_wins(spark):
+    _, table, _ = _dirs()
+    # The newest version also corrects the season, which the stored row lacked.
+    for version in (game(G1, season=None, updated_at=later(5)),
+                    game(G1, stadium="Wembley Stadium", updated_at=later(10)), game(G1)):
+        merge_schedule_versions(spark, table, schedule_df(spark, [version]))
+    rows = incremental.read_result(spark, table, schemas.SCHEDULE).collect()
+    assert [(r.season, r.stadium) for r in rows] == [(2019, "Wembley Stadium")]
+
+
 def test_merge_that_dies_while_overwriting_loses_no_row(spark, monkeypatch):
     _, table, _ = _dirs()
 
