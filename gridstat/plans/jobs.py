@@ -306,24 +306,41 @@ def distinct_seasons(spark, data_dir):
     return summaries.distinct_seasons(_team_games(spark, data_dir))
 
 
-def international_panel(spark, data_dir):
+def _stored_team_games(spark, data_dir, stored: str | None) -> DataFrame:
+    return (read_table(spark, stored, schemas.TEAM_GAMES) if stored
+            else build_team_game_table(spark, data_dir))
+
+
+def _stored_geo(spark, data_dir, stored: str | None) -> DataFrame:
+    return (read_table(spark, stored, schemas.TEAM_GAMES_GEO) if stored
+            else build_team_games_geo(spark, data_dir))
+
+
+# The views below take a selection, and ``stored``, the path of a team-game table
+# or travel input written earlier; with it they read no plays.
+
+def international_panel(spark, data_dir, team: str | None = None, season: int | None = None,
+                        stored: str | None = None):
     """Per-game metrics of team-seasons with an international game."""
-    return panels.international_panel(build_team_game_table(spark, data_dir))
+    return panels.international_panel(_stored_team_games(spark, data_dir, stored), team, season)
 
 
-def thursday_panel(spark, data_dir):
+def thursday_panel(spark, data_dir, team: str | None = None, season: int | None = None,
+                   stored: str | None = None):
     """Per-game metrics of team-seasons with a Thursday game."""
-    return panels.thursday_panel(build_team_game_table(spark, data_dir))
+    return panels.thursday_panel(_stored_team_games(spark, data_dir, stored), team, season)
 
 
-def away_panel(spark, data_dir):
+def away_panel(spark, data_dir, team: str | None = None, season: int | None = None,
+               stored: str | None = None):
     """Per-game metrics of team-seasons with an away game."""
-    return panels.away_panel(build_team_game_table(spark, data_dir))
+    return panels.away_panel(_stored_team_games(spark, data_dir, stored), team, season)
 
 
-def recent_condition_panels(spark, data_dir):
+def recent_condition_panels(spark, data_dir, team: str | None = None, season: int | None = None,
+                            stored: str | None = None):
     """All three condition panels over the travel input, 2020 and 2021 left out."""
-    return panels.recent_condition_panels(build_team_games_geo(spark, data_dir))
+    return panels.recent_condition_panels(_stored_geo(spark, data_dir, stored), team, season)
 
 
 def panel_titles(spark, data_dir):
@@ -358,14 +375,19 @@ def metric_quantiles_by_condition(spark, data_dir):
 
 # --- travel views over the travel input --------------------------------------
 
-def travel_itinerary(spark, data_dir):
+def travel_itinerary(spark, data_dir, team: str | None = None, season: int | None = None,
+                     first_week: int | None = None, last_week: int | None = None,
+                     stored: str | None = None):
     """Every team-season's stops with legs, rest, short-rest mark and colour index."""
-    return travel.travel_itinerary(build_team_games_geo(spark, data_dir))
+    return travel.travel_itinerary(_stored_geo(spark, data_dir, stored),
+                                   (first_week, last_week), team, season)
 
 
-def travel_legs(spark, data_dir, weeks=(3, 15)):
+def travel_legs(spark, data_dir, team: str | None = None, season: int | None = None,
+                first_week: int = 3, last_week: int = 15, stored: str | None = None):
     """Legs between consecutive stops within a week range."""
-    return travel.travel_legs(_geo(spark, data_dir), weeks)
+    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    return travel.travel_legs(geo, (first_week, last_week), team, season)
 
 
 def short_rest_games(spark, data_dir):
@@ -383,14 +405,17 @@ def week_color_index(spark, data_dir):
     return travel.week_color_index(_geo(spark, data_dir))
 
 
-def travel_leaderboard(spark, data_dir):
+def travel_leaderboard(spark, data_dir, season: int | None = None, stored: str | None = None):
     """Teams ranked by travel miles within each season."""
-    return travel.travel_leaderboard(_geo(spark, data_dir))
+    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    return travel.travel_leaderboard(geo, season=season)
 
 
-def travel_leaderboard_weeks(spark, data_dir, weeks=(3, 15)):
+def travel_leaderboard_weeks(spark, data_dir, season: int | None = None, first_week: int = 3,
+                             last_week: int = 15, stored: str | None = None):
     """Teams ranked by travel miles within each season over a week range."""
-    return travel.travel_leaderboard(_geo(spark, data_dir), weeks)
+    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    return travel.travel_leaderboard(geo, (first_week, last_week), season)
 
 
 def travel_total_labels(spark, data_dir):
@@ -467,15 +492,10 @@ def player_week_overlap(spark, data_dir):
 
 def dashboard_selection(spark, data_dir, team: str = "LNX", season: int = 2019,
                         metric: str = "passing_yards", first_week: int = 3, last_week: int = 15,
-                        team_games: str | None = None):
-    """All that the dashboard shows for one team, season, metric and week range.
-
-    ``team_games`` names a stored travel input to read; without it, the input
-    is built and stored first.
-    """
-    geo = (read_table(spark, team_games, schemas.TEAM_GAMES_GEO) if team_games
-           else build_team_games_geo(spark, data_dir))
-    return dashboard.dashboard_selection(geo, team, season, metric, (first_week, last_week))
+                        stored: str | None = None):
+    """All that the dashboard shows for one team, season, metric and week range."""
+    return dashboard.dashboard_selection(_stored_geo(spark, data_dir, stored), team, season,
+                                         metric, (first_week, last_week))
 
 
 def dashboard_refresh(spark, data_dir, out_dir: str | None = None):

@@ -38,7 +38,8 @@ def stops(geo: DataFrame, weeks=None, team=None, season=None,
           excluded=flags.EXCLUDED_SEASONS) -> DataFrame:
     """The itinerary stops, optionally narrowed to a week range, team or season.
 
-    ``weeks=(lo, hi)`` keeps ``lo <= week <= hi``; ``None`` keeps all weeks.
+    ``weeks=(lo, hi)`` keeps ``lo <= week <= hi``; an end that is ``None`` is
+    open, and ``weeks=None`` keeps all weeks.
     """
     df = recent_rows(geo, excluded).filter(
         F.col("season").isNotNull() & F.col("posteam").isNotNull()
@@ -46,7 +47,10 @@ def stops(geo: DataFrame, weeks=None, team=None, season=None,
     )
     if weeks is not None:
         lo, hi = weeks
-        df = df.filter(F.col("week").between(lo, hi))
+        if lo is not None:
+            df = df.filter(F.col("week") >= lo)
+        if hi is not None:
+            df = df.filter(F.col("week") <= hi)
     if team is not None:
         df = df.filter(F.col("posteam") == team)
     if season is not None:
