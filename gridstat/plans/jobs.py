@@ -43,11 +43,18 @@ def _schedule(spark, data_dir):
     return tables.read_schedule(spark, data_dir)
 
 
-def _team_games(spark, data_dir) -> DataFrame:
+# Views take ``stored``, the path of a team-game table or travel input written
+# earlier; with it they read no plays.
+
+def _team_games(spark, data_dir, stored: str | None = None) -> DataFrame:
+    if stored:
+        return read_table(spark, stored, schemas.TEAM_GAMES)
     return team_games.team_game_table(_plays(spark, data_dir), _schedule(spark, data_dir))
 
 
-def _geo(spark, data_dir) -> DataFrame:
+def _geo(spark, data_dir, stored: str | None = None) -> DataFrame:
+    if stored:
+        return read_table(spark, stored, schemas.TEAM_GAMES_GEO)
     return team_games.team_games_geo(
         _plays(spark, data_dir), _schedule(spark, data_dir),
         tables.read_franchise_homes(spark, data_dir), tables.read_venues(spark, data_dir),
@@ -296,28 +303,23 @@ def visitor_travel_miles(spark, data_dir):
 
 # --- panels over the team-game table ----------------------------------------
 
-def distinct_teams(spark, data_dir):
+def distinct_teams(spark, data_dir, stored: str | None = None):
     """Teams of the team-game table."""
-    return summaries.distinct_teams(_team_games(spark, data_dir))
+    return summaries.distinct_teams(_team_games(spark, data_dir, stored))
 
 
-def distinct_seasons(spark, data_dir):
+def distinct_seasons(spark, data_dir, stored: str | None = None):
     """Seasons of the team-game table."""
-    return summaries.distinct_seasons(_team_games(spark, data_dir))
+    return summaries.distinct_seasons(_team_games(spark, data_dir, stored))
 
 
 def _stored_team_games(spark, data_dir, stored: str | None) -> DataFrame:
-    return (read_table(spark, stored, schemas.TEAM_GAMES) if stored
-            else build_team_game_table(spark, data_dir))
+    return _team_games(spark, data_dir, stored) if stored else build_team_game_table(spark, data_dir)
 
 
 def _stored_geo(spark, data_dir, stored: str | None) -> DataFrame:
-    return (read_table(spark, stored, schemas.TEAM_GAMES_GEO) if stored
-            else build_team_games_geo(spark, data_dir))
-
+    return _geo(spark, data_dir, stored) if stored else build_team_games_geo(spark, data_dir)
 
-# The views below take a selection, and ``stored``, the path of a team-game table
-# or travel input written earlier; with it they read no plays.
 
 def international_panel(spark, data_dir, team: str | None = None, season: int | None = None,
                         stored: str | None = None):
@@ -343,34 +345,34 @@ def recent_condition_panels(spark, data_dir, team: str | None = None, season: in
     return panels.recent_condition_panels(_stored_geo(spark, data_dir, stored), team, season)
 
 
-def panel_titles(spark, data_dir):
+def panel_titles(spark, data_dir, stored: str | None = None):
     """The chart title of every team, metric and condition."""
-    return panels.panel_titles(_team_games(spark, data_dir))
+    return panels.panel_titles(_team_games(spark, data_dir, stored))
 
 
-def team_seasons_with_condition(spark, data_dir):
+def team_seasons_with_condition(spark, data_dir, stored: str | None = None):
     """Team-seasons with a flagged game, per condition, with game counts."""
-    return panels.team_seasons_with_condition(_team_games(spark, data_dir))
+    return panels.team_seasons_with_condition(_team_games(spark, data_dir, stored))
 
 
-def metric_series(spark, data_dir):
+def metric_series(spark, data_dir, stored: str | None = None):
     """The team-game table unpivoted to one row per game and metric."""
-    return panels.metric_series(_team_games(spark, data_dir))
+    return panels.metric_series(_team_games(spark, data_dir, stored))
 
 
-def condition_games(spark, data_dir):
+def condition_games(spark, data_dir, stored: str | None = None):
     """Every team-game played abroad, on a Thursday or away."""
-    return panels.condition_games(_team_games(spark, data_dir))
+    return panels.condition_games(_team_games(spark, data_dir, stored))
 
 
-def condition_metric_comparison(spark, data_dir):
+def condition_metric_comparison(spark, data_dir, stored: str | None = None):
     """Metric means in flagged games against other games, per team-season."""
-    return panels.condition_metric_comparison(_team_games(spark, data_dir))
+    return panels.condition_metric_comparison(_team_games(spark, data_dir, stored))
 
 
-def metric_quantiles_by_condition(spark, data_dir):
+def metric_quantiles_by_condition(spark, data_dir, stored: str | None = None):
     """Approximate median and 90th percentile per condition, flag and metric."""
-    return panels.metric_quantiles_by_condition(_team_games(spark, data_dir))
+    return panels.metric_quantiles_by_condition(_team_games(spark, data_dir, stored))
 
 
 # --- travel views over the travel input --------------------------------------
@@ -386,76 +388,76 @@ def travel_itinerary(spark, data_dir, team: str | None = None, season: int | Non
 def travel_legs(spark, data_dir, team: str | None = None, season: int | None = None,
                 first_week: int = 3, last_week: int = 15, stored: str | None = None):
     """Legs between consecutive stops within a week range."""
-    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    geo = _geo(spark, data_dir, stored)
     return travel.travel_legs(geo, (first_week, last_week), team, season)
 
 
-def short_rest_games(spark, data_dir):
+def short_rest_games(spark, data_dir, stored: str | None = None):
     """Stops played on short rest."""
-    return travel.short_rest_games(_geo(spark, data_dir))
+    return travel.short_rest_games(_geo(spark, data_dir, stored))
 
 
-def rest_days_per_team_game(spark, data_dir):
+def rest_days_per_team_game(spark, data_dir, stored: str | None = None):
     """Days of rest of every team-game, by the location rule and by side."""
-    return travel.rest_days_per_team_game(_geo(spark, data_dir))
+    return travel.rest_days_per_team_game(_geo(spark, data_dir, stored))
 
 
-def week_color_index(spark, data_dir):
+def week_color_index(spark, data_dir, stored: str | None = None):
     """Colour index of each team-season's distinct stop weeks."""
-    return travel.week_color_index(_geo(spark, data_dir))
+    return travel.week_color_index(_geo(spark, data_dir, stored))
 
 
 def travel_leaderboard(spark, data_dir, season: int | None = None, stored: str | None = None):
     """Teams ranked by travel miles within each season."""
-    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    geo = _geo(spark, data_dir, stored)
     return travel.travel_leaderboard(geo, season=season)
 
 
 def travel_leaderboard_weeks(spark, data_dir, season: int | None = None, first_week: int = 3,
                              last_week: int = 15, stored: str | None = None):
     """Teams ranked by travel miles within each season over a week range."""
-    geo = _stored_geo(spark, data_dir, stored) if stored else _geo(spark, data_dir)
+    geo = _geo(spark, data_dir, stored)
     return travel.travel_leaderboard(geo, (first_week, last_week), season)
 
 
-def travel_total_labels(spark, data_dir):
+def travel_total_labels(spark, data_dir, stored: str | None = None):
     """Whole-mile labels of season travel totals and the chart title."""
-    return travel.travel_total_labels(build_team_games_geo(spark, data_dir))
+    return travel.travel_total_labels(_stored_geo(spark, data_dir, stored))
 
 
-def itinerary_leg_miles(spark, data_dir):
+def itinerary_leg_miles(spark, data_dir, stored: str | None = None):
     """Venue-to-venue distance of each team-season's itinerary."""
-    return travel.itinerary_leg_miles(_geo(spark, data_dir))
+    return travel.itinerary_leg_miles(_geo(spark, data_dir, stored))
 
 
-def short_rest_counts(spark, data_dir):
+def short_rest_counts(spark, data_dir, stored: str | None = None):
     """Games, short-rest games, Thursday games and their overlap per team-season."""
-    return travel.short_rest_counts(_geo(spark, data_dir))
+    return travel.short_rest_counts(_geo(spark, data_dir, stored))
 
 
-def travel_stop_labels(spark, data_dir):
+def travel_stop_labels(spark, data_dir, stored: str | None = None):
     """Hover text of every stop's leg and short-rest mark."""
-    return travel.travel_stop_labels(_geo(spark, data_dir))
+    return travel.travel_stop_labels(_geo(spark, data_dir, stored))
 
 
-def teams_per_season(spark, data_dir):
+def teams_per_season(spark, data_dir, stored: str | None = None):
     """Teams present in each season of the travel input."""
-    return travel.teams_per_season(_geo(spark, data_dir))
+    return travel.teams_per_season(_geo(spark, data_dir, stored))
 
 
-def week_bounds(spark, data_dir):
+def week_bounds(spark, data_dir, stored: str | None = None):
     """First and last week of the travel input."""
-    return travel.week_bounds(_geo(spark, data_dir))
+    return travel.week_bounds(_geo(spark, data_dir, stored))
 
 
-def rest_metric_comparison(spark, data_dir):
+def rest_metric_comparison(spark, data_dir, stored: str | None = None):
     """Metric means in short-rest games against other games, per team-season."""
-    return travel.rest_metric_comparison(_geo(spark, data_dir))
+    return travel.rest_metric_comparison(_geo(spark, data_dir, stored))
 
 
-def home_away_split(spark, data_dir):
+def home_away_split(spark, data_dir, stored: str | None = None):
     """Team-season totals split by home and away side."""
-    return summaries.home_away_split(_geo(spark, data_dir))
+    return summaries.home_away_split(_geo(spark, data_dir, stored))
 
 
 def shortest_travel_tour(spark, data_dir):
@@ -470,9 +472,9 @@ def condition_records(spark, data_dir):
     return records.condition_records(_schedule(spark, data_dir))
 
 
-def dashboard_selectors(spark, data_dir):
+def dashboard_selectors(spark, data_dir, stored: str | None = None):
     """Values that each dashboard selector offers, in order."""
-    return records.selector_values(_geo(spark, data_dir))
+    return records.selector_values(_geo(spark, data_dir, stored))
 
 
 def play_type_mix_panels(spark, data_dir):
@@ -480,9 +482,9 @@ def play_type_mix_panels(spark, data_dir):
     return panels.play_type_mix_panels(_plays(spark, data_dir), _schedule(spark, data_dir))
 
 
-def condition_effects(spark, data_dir):
+def condition_effects(spark, data_dir, stored: str | None = None):
     """How each game condition shifts passing and rushing, the others held equal."""
-    return effects.condition_effects(_geo(spark, data_dir))
+    return effects.condition_effects(_geo(spark, data_dir, stored))
 
 
 def player_week_overlap(spark, data_dir):
