@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters, squeeze
 from gridstat.llm.store import short_batches
 
-Q = 12                  # a multiple of 4 from 8 to 16
-EDIT_SHARE = 0.05
+Q = 8                   # short enough to prove matches with all edits that EDIT_SHARE allows
+EDIT_SHARE = 0.08
 SHORTEST_ITEM = 32
 BLOCK_CHARACTERS = 4_000_000
 _SLOT_BITS = 22
@@ -47,10 +47,9 @@ def _byte(chars: np.ndarray) -> np.ndarray:
 
 
 def _grams(chars: np.ndarray) -> np.ndarray:
-    """Hash of the ``Q`` characters from each place on: the first eight and the last eight."""
+    """The ``Q`` characters from each place on, as one number."""
     data = np.append(_byte(chars), np.zeros(Q, np.uint8)).tobytes()
-    eight = np.ndarray(max(len(chars) - Q + 1, 0) + Q - 8, "<u8", data, strides=(1,))
-    return eight[: len(eight) - Q + 8] * np.uint64(0xD6E8FEB86659FD93) + eight[Q - 8:]
+    return np.ndarray(max(len(chars) - Q + 1, 0), "<u8", data, strides=(1,))
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:

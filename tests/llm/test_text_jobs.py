@@ -174,6 +174,18 @@ def test_benchmark_items_found_with_few_edits(spark):
     assert {r.doc_id for r in flagged.collect()} == {1, 2, 5}
 
 
+@pytest.mark.parametrize("size", [38, 100, 233])
+def test_benchmark_items_found_with_every_allowed_edit(size):
+    # Made-up items; the edits are spread evenly, which leaves the fewest q-grams whole.
+    letters = np.random.default_rng(size).choice(list("abcdefghijklmnop"), size)
+    edits = size * 8 // 100
+    edited = letters.copy()
+    edited[np.arange(1, edits + 1) * size // (edits + 1)] = "z"
+    index = decontamination.index_items([7], ["".join(letters)])
+    found = decontamination.find_items(index, pa.array([f"some {''.join(edited)} more"]))
+    assert [(row, item, n) for row, item, _, _, n in found] == [(0, 7, edits)]
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Texts made up so that two invented words mark toxic ones and signs mark bad ones."""
