@@ -123,13 +123,15 @@ def all_spans(text: str) -> list[tuple[int, int, int]]:
     if not (_ESCAPE.search(text) or _BASE64.search(text)):
         return sorted(found)
     at = np.arange(len(text), dtype=np.int64)
-    work, seen = [(text, at, at + 1)], {text}
+    work, seen = [(text, at, at + 1)], set()
     while work:
         layer = work.pop()
         for decode in (_unescaped, _unpacked):
             for new, lo, hi in decode(*layer):
-                if new not in seen:            # a layer seen before would go round in circles
-                    seen.add(new)
+                # The same text from another place has spans of its own.
+                name = new, lo.tobytes(), hi.tobytes()
+                if name not in seen:
+                    seen.add(name)
                     work.append((new, lo, hi))
                     found.update((int(lo[s]), kind, int(hi[e - 1]))
                                  for s, kind, e in plain_spans(new))

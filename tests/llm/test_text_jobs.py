@@ -143,6 +143,13 @@ def test_secrets_open_and_encoded(spark):
     assert clean[1] == "é [secret] and [secret]." and clean[7] == "plain words" and clean[6] is None
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # The credential is made up for this test.
+    packed = base64.b64encode(b"password=hunter2secret.").decode().rstrip("=")
+    n = len(packed)
+    assert secret_scan.all_spans(f"{packed} and {packed}") == [(0, 0, n), (n + 5, 0, 2 * n + 5)]
+
+
 def test_language_models_tell_languages_apart(spark):
     rng = np.random.default_rng(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"]}
