@@ -37,7 +37,7 @@ _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-F
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # Texts without any of these have no span of any kind and nothing to decode.
 _ANYTHING = (rf"(?i:{_NAMES})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|%[0-9A-Fa-f]{{2}}"
-             r"|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{24}")
+             r"|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
 # First bytes of gzip, zlib, bzip2 and xz data.
 _MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ")
 MAX_LAYER_BYTES = 64 << 20

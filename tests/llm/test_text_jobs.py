@@ -150,6 +150,16 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secret_scan.all_spans(f"{packed} and {packed}") == [(0, 0, n), (n + 5, 0, 2 * n + 5)]
 
 
+def test_short_encoded_secrets_reach_the_decoder(spark):
+    # Credentials made up for this test.
+    secrets = ["password=hunter2", "token=abcdef", "secret: 1234567"]
+    texts = [base64.b64encode(s.encode()).decode() for s in secrets]
+    texts += ["AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "\\x74oken=abcdef", "t%6Fken=abcdef"]
+    rows = secret_scan.scan_documents(frame(spark, list(enumerate(texts)))).collect()
+    assert all(secret_scan.all_spans(t) for t in texts)
+    assert {r.doc_id for r in rows if r.spans} == set(range(len(texts)))
+
+
 def test_language_models_tell_languages_apart(spark):
     rng = np.random.default_rng(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"]}
