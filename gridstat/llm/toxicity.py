@@ -26,7 +26,7 @@ from gridstat.llm.characters import SPACE, folded_letters, padded, split_charact
 from gridstat.llm.membership import BITS, bit_table, has_bits, member_filter
 from gridstat.llm.site_quality import apply_logistic, fit_logistic
 from gridstat.llm.store import short_batches, stored
-from gridstat.llm.words import split_words
+from gridstat.llm.words import mix, span_hashes, split_words
 
 TOXIC_SCORE = 0.7
 TRAINING_ROWS = 20_000
@@ -34,6 +34,9 @@ SHORTEST_WORD = 3
 STEMS = (4, 5, 6)               # letters of the stems that are tried
 FEWEST_DOCUMENTS = 5            # toxic documents that must hold a lexicon entry
 PRECISION = 0.8
+RUN_WORDS = 3                   # near copies are told by their runs of so many words
+SIGNATURES = 4
+LEAST_HASHES = 4                # in each signature
 SURPRISE = 25.0                 # likelihood-ratio statistic, one degree of freedom
 
 # Letters of other scripts that look like Latin ones, and what they look like.
@@ -76,28 +79,49 @@ def _folded(column: pa.Array):
             yield rows.start + i, text[edges[i]: edges[i + 1]] + " "
 
 
+def _signatures(texts: pa.Array) -> np.ndarray:
+    """SIGNATURES numbers for each text, each made of the least hashes of its runs of words.
+
+    Near copies have most runs in common and nearly always agree in one of the
+    numbers; texts that only share words or a phrase do not.
+    """
+    out = np.zeros((len(texts), SIGNATURES), np.uint64)
+    for words in split_words(texts, fold_case=True):
+        own = out[words.rows]
+        n = np.diff(words.first)
+        short = np.flatnonzero((n > 0) & (n < RUN_WORDS))
+        if len(short):
+            own[short] = span_hashes(words.hashes, words.first[short],
+                                     words.first[short + 1])[:, None]
+        at, hashes = words.sequences(RUN_WORDS)
+        full = np.flatnonzero(n >= RUN_WORDS)
+        if len(full):
+            first = np.searchsorted(at, words.first[full])
+            for i in range(SIGNATURES * LEAST_HASHES):
+                least = np.minimum.reduceat(mix(hashes + np.uint64(i)), first)
+                own[full, i // LEAST_HASHES] = mix(own[full, i // LEAST_HASHES] + least)
+    return out.view(np.int64)
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the labelled documents, near copies mostly left out.
+    """(doc_id, text, toxic) of the labelled documents, near copies left out.
 
-    Copies would make every word of a text look typical of its label.  Of all
-    documents whose smallest word hash is the same, one is kept.
+    Copies would make every word of a text look typical of its label.  Of the
+    documents that agree in a signature and the label, one is kept.
     """
-    @F.arrow_udf("long")
-    def smallest(texts: pa.Array) -> pa.Array:
-        out = np.zeros(len(texts), np.int64)
-        for words in split_words(texts, fold_case=True):
-            full = np.flatnonzero(np.diff(words.first))
-            if len(full):
-                out[full + words.rows.start] = np.minimum.reduceat(
-                    words.hashes.view(np.int64), words.first[full])
-        return pa.array(out)
+    @F.arrow_udf("array<long>")
+    def signatures(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_signatures(texts)), pa.list_(pa.int64()))
 
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     # Only ids and hashes are compared; texts move once, and only those that stay.
-    chosen = stored(docs.filter(member_filter(labels, "doc_id", F.col("doc_id"))).select(
-        "doc_id", smallest(F.col("text").cast("string")).alias("smallest")).join(
-        labels, "doc_id").groupBy("smallest", "toxic").agg(F.min("doc_id").alias("doc_id")).drop(
-        "smallest"), "labelled_ids")
+    chosen = docs.filter(member_filter(labels, "doc_id", F.col("doc_id"))).select(
+        "doc_id", signatures(F.col("text").cast("string")).alias("signatures")).join(
+        labels, "doc_id")
+    for i in range(SIGNATURES):
+        chosen = chosen.groupBy(F.col("signatures")[i].alias("same"), "toxic").agg(
+            F.min(F.struct("doc_id", "signatures")).alias("first")).select("first.*", "toxic")
+    chosen = stored(chosen.select("doc_id", "toxic"), "labelled_ids")
     return docs.filter(member_filter(chosen, "doc_id", F.col("doc_id"))).select(
         "doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
 
@@ -206,8 +230,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column,
     """Score every row of ``docs`` (doc_id, text) for toxicity.
 
     ``labels`` has doc_id and toxic (1 or 0); only rows of ``docs`` where
-    ``training`` holds are learned from: the lexicon from all of them, the
-    final score from at most ``training_rows``.  Returns doc_id, held_out,
+    ``training`` holds are learned from: the lexicon from all of them but near
+    copies, the final score from at most ``training_rows``.  Returns doc_id, held_out,
     score (0 to 1) and predicted (1 from a score of 0.7), one row per input
     row.  Null and empty texts match nothing; without both kinds of labels
     every score is 0; other columns are ignored.

@@ -228,6 +228,17 @@ def test_toxicity_on_held_out_texts(judged):
     assert {r.score for r in none} == {0.0}
 
 
+def test_lexicon_learns_from_every_distinct_text(spark):
+    # Different texts that share all their words.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.permutation(WORDS[:40])) for _ in range(50)]
+    texts += [texts[0], texts[0].upper().replace(" ", "  ")]
+    docs = frame(spark, list(enumerate(texts)))
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    kept = toxicity._labelled(docs, labels).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(50))
+
+
 def test_exception_phrases_excuse_a_word():
     matcher = toxicity.Matcher({"trash": 3.0, "idio*": 4.0}, ["trash can"])
     weight = matcher.measures(pa.array(["the trash can", "you trash!", "an ïd1ot", "", None]))[:, 0]
