@@ -30,6 +30,7 @@ SKETCH_SLOTS = 1 << 20
 _CHUNK = 1 << 16
 _FULL = 15                  # group counters stop here
 LEAF = 16
+TILE_SHINGLES = 1 << 17     # shingles in the sets of a large block that one tree takes from each side
 
 
 def shingle_sets(column: pa.Array, frequency: np.ndarray | None = None):
@@ -168,12 +169,14 @@ class RTree:
         self.smallest = np.minimum.reduceat(self.sizes, first)
         self.largest = np.maximum.reduceat(self.sizes, first)
 
-    def close_pairs(self, apart: np.ndarray):
+    def close_pairs(self, apart: np.ndarray, tile: np.ndarray):
         """Yield index arrays (i, j) of points whose bounds allow a link, each pair once.
 
-        Points with the same value in ``apart`` are not paired.
+        Points with the same value in ``apart`` are not paired.  With two values
+        in ``tile``, only points of different tiles are.
         """
-        apart = apart[self.order]
+        apart, tile = apart[self.order], tile[self.order]
+        one_tile = (tile == tile[0]).all()
         for leaf in range(len(self.corners)):
             near = np.arange(leaf, len(self.corners))
             near = near[PERCENT * self.smallest[near] <= 100 * self.largest[leaf]]
@@ -183,7 +186,7 @@ class RTree:
             for other in near:
                 i, j = (x.ravel() for x in np.meshgrid(
                     own, np.arange(self.edges[other], self.edges[other + 1]), indexing="ij"))
-                fits = (i < j) & (apart[i] != apart[j]) & (
+                fits = (i < j) & (apart[i] != apart[j]) & (one_tile | (tile[i] != tile[j])) & (
                     PERCENT * np.maximum(self.sizes[i], self.sizes[j])
                     <= 100 * np.minimum(self.sizes[i], self.sizes[j]))
                 i, j = i[fits], j[fits]
@@ -296,7 +299,7 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
                 own = row.values
                 ids, part = own.field("set_id").to_numpy(), own.field("component").to_numpy()
                 tree = RTree(own.field("n").to_numpy(), own.field("groups").to_pylist())
-                for i, j in tree.close_pairs(part):
+                for i, j in tree.close_pairs(part, own.field("tile").to_numpy()):
                     i, j = ids[i], ids[j]
                     pairs.append(np.stack([np.minimum(i, j), np.maximum(i, j)]))
             a, b = np.unique(np.concatenate(pairs, 1), axis=1)
@@ -305,6 +308,28 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
     return members.mapInArrow(search, "a long, b long").distinct()
 
 
+def _tiles(members: DataFrame, sets: DataFrame, shingles: int = TILE_SHINGLES) -> DataFrame:
+    """(members): arrays of sets in which every two ``members`` (key, set_id, component, n) of a key meet.
+
+    Large blocks are cut into tiles by hashed set id, and each pair of tiles is
+    one array, so no array grows with its block.  Keys with the same sets count once.
+    """
+    blocks = members.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / shingles).alias("tiles"),
+        F.bit_xor(F.xxhash64("set_id")).alias("one"),
+        F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two")).filter("least != most")
+    blocks = blocks.groupBy("size", "one", "two", "tiles").agg(F.min("key").alias("key"))
+    tiled = members.select("key", "set_id", "component").join(
+        blocks.select("key", "tiles"), "key").withColumn(
+        "tile", F.pmod(F.xxhash64("set_id"), F.col("tiles"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return tiled.join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
+        "key", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias(
+            "right")).agg(F.collect_list(F.struct(
+                "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Components of near-equal documents in ``docs`` (doc_id, text).
 
@@ -346,16 +371,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     members = hubs.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(
         by_size)}).filter(F.coalesce(_sizes_fit(F.col("below"), F.col("n")), F.lit(False))
                           | F.coalesce(_sizes_fit(F.col("above"), F.col("n")), F.lit(False)))
-    members = members.select("key", "set_id").join(part, "set_id", "left").withColumn(
+    members = members.select("key", "set_id", "n").join(part, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    blocks = members.groupBy("key").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.sort_array(F.collect_set(F.struct("component", "set_id"))).alias("members")).filter(
-        "least != most").select("members").distinct()
-    blocks = blocks.select(F.xxhash64("members").alias("block"), F.explode("members").alias(
-        "m")).select("block", "m.*").join(sets.drop("doc_id"), "set_id").groupBy("block").agg(
-        F.collect_list(F.struct("set_id", "component", "n", "groups")).alias("members"))
-    more = _linked(docs, stored(_tree_pairs(blocks.select("members")), "tree_pairs"), sets)
+    more = _linked(docs, stored(_tree_pairs(_tiles(members, sets)), "tree_pairs"), sets)
     part = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
     classes = sets.select("set_id", F.col("doc_id").alias("first")).join(

@@ -83,6 +83,18 @@ def test_document_links_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in rows} == components(sets, links)
 
 
+def test_large_blocks_are_cut_and_every_pair_meets(spark):
+    rows = [(key, i, i, 100) for key in (1, 2) for i in range(60)]
+    members = spark.createDataFrame(rows, "key long, set_id long, component long, n long")
+    points = jaccard_join.group_counts(np.arange(100, dtype=np.uint64))
+    sets = spark.createDataFrame([(i, 100, bytearray(points)) for i in range(60)],
+                                 "set_id long, n long, groups binary")
+    tiles = jaccard_join._tiles(members, sets, shingles=1000).cache()
+    assert max(len(r.members) for r in tiles.collect()) < 40
+    pairs = {(r.a, r.b) for r in jaccard_join._tree_pairs(tiles).collect()}
+    assert pairs == {(a, b) for a in range(60) for b in range(a + 1, 60)}
+
+
 def test_packed_ids_come_back_and_padding_is_nil(spark):
     texts = [*some_texts(), (900, "a <|endoftext|> b"), (901, "word " * 3000)]
     rows = packing.pack_documents(frame(spark, texts)).collect()
