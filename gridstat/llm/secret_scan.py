@@ -12,12 +12,12 @@ span of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A run may go on over lines; its first and last line may be short.
+_RUN, _BREAK = "[A-Za-z0-9+/_-]", r"[ \t]*+\r?\n[ \t]*+"
+_BASE64 = re.compile(rf"(?<!{_RUN})(?:{_RUN}++{_BREAK})?{_RUN}{{16,}}+(?:{_BREAK}{_RUN}++)*+={{0,2}}")
+_LINE = re.compile(rf"{_RUN}+={{0,2}}")
 # Texts without any of these have no span of any kind and nothing to decode.
 _ANYTHING = (rf"(?i:{_NAMES})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|%[0-9A-Fa-f]{{2}}"
              r"|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
+_WORTH = re.compile(_ANYTHING)
 # First bytes of gzip, zlib, bzip2 and xz data.
-_MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ")
-MAX_LAYER_BYTES = 64 << 20
+_MAGIC = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ")
+HALF_PIECE = 4 << 20        # uncompressed data is read in pieces that overlap by half
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -51,27 +55,50 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _expand(data: bytes) -> bytes:
-    """Uncompressed data, at most MAX_LAYER_BYTES of it; empty if it isn't compressed."""
+def _expand(data: memoryview):
+    """Yield uncompressed data in overlapping pieces, and how many bytes after it were not used."""
+    first = bytes(data[:3])
+    tool = (bz2.BZ2Decompressor() if first == b"BZh" else lzma.LZMADecompressor()
+            if first == b"\xfd7z" else zlib.decompressobj(47))
+    before = b""
     try:
-        if data.startswith(b"BZh"):
-            return bz2.BZ2Decompressor().decompress(data, MAX_LAYER_BYTES)
-        if data.startswith(b"\xfd7zXZ"):
-            return lzma.LZMADecompressor().decompress(data, MAX_LAYER_BYTES)
-        if data.startswith(_MAGIC):
-            return zlib.decompressobj(47).decompress(data, MAX_LAYER_BYTES)
+        while not tool.eof:
+            new = tool.decompress(data, HALF_PIECE)
+            data = getattr(tool, "unconsumed_tail", b"")
+            if not new:
+                return
+            yield before + new, len(tool.unused_data)
+            before = new
     except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
-        pass
-    return b""
+        return
 
 
-def _readable(data: bytes) -> str:
-    """``data`` as text, or nothing if it is not text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return ""
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else ""
+def _opened(data: bytes, lo: np.ndarray, hi: np.ndarray, end: int):
+    """A layer for every piece of compressed data in ``data``, and of what that holds in turn.
+
+    ``end`` is where the source of ``data`` ends, padding included.
+    """
+    work, seen = [iter([(data, lo, hi, end)])], set()
+    while work:
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        data, lo, hi, end = layer
+        name = hashlib.sha256(data).digest(), int(lo[0]), end
+        if name in seen:               # data that expands to itself
+            continue
+        seen.add(name)
+        if len(work) > 1:
+            yield data.decode("latin-1"), lo, hi
+        work.append(_streams(*layer))
+
+
+def _streams(data: bytes, lo: np.ndarray, hi: np.ndarray, end: int):
+    for m in _MAGIC.finditer(data):
+        for new, unused in _expand(memoryview(data)[m.start():]):
+            stop = int(hi[len(data) - unused - 1]) if unused else end
+            yield (new, np.broadcast_to(lo[m.start()], len(new)),
+                   np.broadcast_to(np.int64(stop), len(new)), stop)
 
 
 def _unescaped(text: str, lo: np.ndarray, hi: np.ndarray):
@@ -100,21 +127,30 @@ def _unescaped(text: str, lo: np.ndarray, hi: np.ndarray):
 
 
 def _unpacked(text: str, lo: np.ndarray, hi: np.ndarray):
-    """A layer for every base64 run that holds text or compressed text."""
+    """Layers for what every base64 run holds, one character a byte, and for compressed data in it.
+
+    Lines are decoded alone and joined; joined ones from four starts, as a word
+    before the run may have been taken for its first line.
+    """
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
+        lines = [(x.start(), x.end(), x[0].rstrip("=")) for x in _LINE.finditer(m[0])]
+        runs = [(run, np.arange(start, start + len(run)), stop, 0)
+                for start, stop, run in lines if len(run) >= 16]
+        if len(lines) > 1:
+            at = np.concatenate([np.arange(start, start + len(run)) for start, _, run in lines])
+            runs += [("".join(run for *_, run in lines), at, len(m[0]), k) for k in range(4)]
+        for run, at, stop, skipped in runs:
+            run, at = run[skipped:], at[skipped:] + m.start()
+            run = run[: len(run) - (len(run) % 4 == 1)]
             data = base64.b64decode(run.translate({45: "+", 95: "/"}) + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        if new := _readable(data):
-            sizes = np.array([len(c.encode("utf-8")) for c in new])
-            ends = np.cumsum(sizes)
-            yield (new, lo[m.start() + (ends - sizes) * 4 // 3],
-                   hi[np.minimum(m.start() + (ends * 4 + 2) // 3, m.start() + len(run)) - 1])
-        elif new := _readable(_expand(data)):
-            yield new, np.full(len(new), lo[m.start()]), np.full(len(new), hi[m.end() - 1])
+            new = data.decode("latin-1")
+            if not (_WORTH.search(new) or _MAGIC.search(data)):
+                continue
+            ends = np.arange(1, len(data) + 1)
+            first = lo[at[(ends - 1) * 4 // 3]]
+            last = hi[at[np.minimum((ends * 4 + 2) // 3, len(run)) - 1]]
+            yield new, first, last
+            yield from _opened(data, first, last, int(hi[m.start() + stop - 1]))
 
 
 def all_spans(text: str) -> list[tuple[int, int, int]]:
@@ -123,18 +159,21 @@ def all_spans(text: str) -> list[tuple[int, int, int]]:
     if not (_ESCAPE.search(text) or _BASE64.search(text)):
         return sorted(found)
     at = np.arange(len(text), dtype=np.int64)
-    work, seen = [(text, at, at + 1)], set()
+    first = text, at, at + 1
+    work, seen = [chain(_unescaped(*first), _unpacked(*first))], set()
     while work:
-        layer = work.pop()
-        for decode in (_unescaped, _unpacked):
-            for new, lo, hi in decode(*layer):
-                # The same text from another place has spans of its own.
-                name = new, lo.tobytes(), hi.tobytes()
-                if name not in seen:
-                    seen.add(name)
-                    work.append((new, lo, hi))
-                    found.update((int(lo[s]), kind, int(hi[e - 1]))
-                                 for s, kind, e in plain_spans(new))
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        new, lo, hi = layer
+        # The same text from another place has spans of its own.
+        name = hashlib.sha256(new.encode("utf-8", "surrogatepass"))
+        name.update(lo.tobytes())
+        name.update(hi.tobytes())
+        if name.digest() not in seen:
+            seen.add(name.digest())
+            found.update((int(lo[s]), kind, int(hi[e - 1])) for s, kind, e in plain_spans(new))
+            work.append(chain(_unescaped(*layer), _unpacked(*layer)))
     return sorted(found)
 
 

@@ -172,6 +172,19 @@ def test_short_encoded_secrets_reach_the_decoder(spark):
     assert {r.doc_id for r in rows if r.spans} == set(range(len(texts)))
 
 
+def test_secrets_are_decoded_to_the_last_layer():
+    # The credential is made up for this test.
+    secret = b"password=hunter2secret"
+    noise = np.random.default_rng(1).bytes(300).hex().upper().encode()
+    far = b" " * (9 << 20) + secret
+    for data in (gzip.compress(gzip.compress(secret)), b"\xef\xbb\xbf\xc2\xa0" + secret,
+                 gzip.compress(far), gzip.compress(noise + b" " + secret), b"." * 50 + secret):
+        text = "see\n" + base64.encodebytes(data).decode()
+        assert any(kind == 0 for _, kind, _ in secret_scan.all_spans(text))
+    wrapped = base64.encodebytes(b"." * 50 + secret).decode().strip()
+    assert (66, 0, len(wrapped)) in secret_scan.all_spans(wrapped)
+
+
 def test_language_models_tell_languages_apart(spark):
     rng = np.random.default_rng(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"]}
