@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the tables.
 
-They read ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id,
-embedding, label), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text), apply one operator to the whole table and return its result.
-Which documents count as held out depends on their id alone.
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings``
+(vec_id, embedding, label), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``conversations`` (conv_id, turn, role, text), apply one
+operator to the whole table and return its result.  Which documents count as held out depends on their id alone.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import (decontamination, embedding_dedup, jaccard_join, language_id, packing,
-                          secret_scan, site_quality, substring_dedup, token_counts, toxicity)
+from gridstat.llm import (conversation_tree, decontamination, embedding_dedup, exact_copies,
+                          jaccard_join, language_id, merkle, packing, secret_scan, site_quality,
+                          substring_dedup, token_counts, toxicity)
 from gridstat.sources.tables import table_path
 
 
@@ -82,3 +83,21 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(
         _table(spark, data_dir, "documents").select("doc_id", "text"),
         _table(spark, data_dir, "labels"), _fold(3) != 1)
+
+
+def summarise_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of first turns that conversations share."""
+    return conversation_tree.conversation_tree(_table(spark, data_dir, "conversations"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to this version of the corpus."""
+    return merkle.proven_rows(_table(spark, data_dir, "documents"),
+                              ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id")
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for white space, and the one of each group that stays."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
+        "text_sha256", F.sha2(exact_copies.without_spaces(F.col("text")), 256))
+    return exact_copies.exact_copies(docs, ["text_sha256"])
