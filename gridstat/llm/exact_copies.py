@@ -8,27 +8,50 @@ repeats, and whole texts are hashed where length and beginning repeat.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from hashlib import blake2b, sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstat.llm.membership import member_filter
+from gridstat.llm.membership import BITS, bit_table, has_bits
 from gridstat.llm.store import short_batches, stored
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-BEGINNING = 256                # characters
+WHITE_SPACE = b" \t\n\x0b\f\r"
+BEGINNING = 1024               # bytes
 LARGE_SHARE = 1000             # a group over one in so many rows is large
 
 
-def without_spaces(text: Column) -> Column:
-    """The text without ASCII white space; null counts as empty."""
-    return F.translate(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE, "")
+def _of_plain_texts(measure: Callable[[bytes], object], kind: str, text: Column) -> Column:
+    """``measure`` of each text's UTF-8 bytes without white space; null counts as empty."""
+    @F.arrow_udf(kind)
+    def measured(texts: pa.Array) -> pa.Array:
+        found = [measure(t.as_buffer().to_pybytes().translate(None, WHITE_SPACE)
+                         if t.is_valid else b"") for t in texts]
+        return pa.array(found, {"long": pa.int64(), "binary": pa.binary(),
+                                "string": pa.string()}[kind])
 
+    return measured(text.cast("string"))
 
-def _repeated(keys: DataFrame) -> DataFrame:
-    """Values of the single column ``key`` that more than one row has."""
-    return keys.groupBy("key").count().filter("count > 1").select("key")
+
+def text_digest(text: Column) -> Column:
+    """SHA-256, as lower-case hex, of a text without ASCII white space."""
+    return _of_plain_texts(lambda t: sha256(t).hexdigest(), "string", text)
+
+
+def _beginning(plain: bytes) -> int:
+    """Hash of a text's length and its first bytes."""
+    start = len(plain).to_bytes(8, "little") + plain[:BEGINNING]
+    return int.from_bytes(blake2b(start, digest_size=8).digest(), "little", signed=True)
+
+
+def _repeated(keys: Column, docs: DataFrame):
+    """A fixed-size table that tells, for every key that several rows have, that they do."""
+    found = docs.select(keys.alias("key")).dropna().groupBy("key").count().filter("count > 1")
+    return docs.sparkSession.sparkContext.broadcast(
+        bit_table(found, F.pmod(F.col("key"), F.lit(BITS))))
 
 
 def exact_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -42,17 +65,25 @@ def exact_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     empty table gives no rows.
     """
     short_batches(docs)
-    plain = without_spaces(F.col("text"))
-    size = F.octet_length(plain)
-    beginning = F.xxhash64(size, F.left(plain, F.lit(BEGINNING)))
-    same_size = member_filter(_repeated(docs.select(size.alias("key"))), "key", size)
-    same_beginning = member_filter(
-        _repeated(docs.filter(same_size).select(beginning.alias("key"))), "key", beginning)
+    text = F.col("text")
+    sizes = _repeated(_of_plain_texts(len, "long", text), docs)
+
+    def beginning(plain: bytes) -> int | None:
+        return _beginning(plain) if has_bits(sizes.value, np.int64(len(plain) % BITS)) else None
+
+    beginnings = _repeated(_of_plain_texts(beginning, "long", text), docs)
+
+    def content(plain: bytes) -> bytes | None:
+        start = beginning(plain)
+        if start is None or not has_bits(beginnings.value, np.int64(start % BITS)):
+            return None
+        return sha256(plain).digest()
+
     # From here on texts are gone; the row number tells repeated rows apart.
     rows = stored(docs.select(
-        "doc_id", F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("chars"),
+        "doc_id", F.length(F.coalesce(text.cast("string"), F.lit(""))).alias("chars"),
         F.struct(F.lit(0), *carried).alias("carried"),
-        F.when(same_beginning, F.unhex(F.sha2(plain, 256))).alias("content"),
+        _of_plain_texts(content, "binary", text).alias("content"),
         F.monotonically_increasing_id().alias("row")), "text_contents")
 
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row")

@@ -3,7 +3,8 @@
 They read ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings``
 (vec_id, embedding, label), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text) and ``conversations`` (conv_id, turn, role, text), apply one
-operator to the whole table and return its result.  Which documents count as held out depends on their id alone.
+operator to the whole table and return its result.  Which documents count as
+held out depends on their id alone.
 """
 
 from __future__ import annotations
@@ -99,5 +100,5 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that are equal but for white space, and the one of each group that stays."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
-        "text_sha256", F.sha2(exact_copies.without_spaces(F.col("text")), 256))
+        "text_sha256", exact_copies.text_digest(F.col("text")))
     return exact_copies.exact_copies(docs, ["text_sha256"])

@@ -41,7 +41,7 @@ def test_exact_copies_match_brute_force(spark):
         rows.sort(key=lambda r: (r[0], r[1], r[2] or 0))
         expected += [(r[2], rows[0][2], len(rows), n == 0, digest(plain)) for n, r in enumerate(rows)]
     docs = docs_frame(spark, COPIES).withColumn(
-        "sha", F.sha2(exact_copies.without_spaces(F.col("text")), 256))
+        "sha", exact_copies.text_digest(F.col("text")))
     found = exact_copies.exact_copies(docs, ["sha"])
     assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "sha"]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)

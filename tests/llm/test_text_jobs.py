@@ -95,6 +95,17 @@ def test_large_blocks_are_cut_and_every_pair_meets(spark):
     assert pairs == {(a, b) for a in range(60) for b in range(a + 1, 60)}
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 3_000_000 + "b", "a" + " " * 3_000_000, "\n \t" * 500_000 + "\nx", " " * 20_000 + "!",
+    "a" + "\u3000" * 20_000 + " 1" + " " * 9_999 + "b", "x" + " " * 20_000 + "<|endoftext|> y"])
+def test_long_white_space_gives_the_same_ids(text):
+    plain = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    for special in (True, False):
+        plain.encode_special_tokens = not special
+        assert tokens.encode(text, special=special).tolist() == plain.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_packed_ids_come_back_and_padding_is_nil(spark):
     texts = [*some_texts(), (900, "a <|endoftext|> b"), (901, "word " * 3000)]
     rows = packing.pack_documents(frame(spark, texts)).collect()
