@@ -4,7 +4,8 @@ The search follows the q-gram lemma: a text region within ``k`` edits of an
 item of ``m`` characters shares at least ``m - q + 1 - k * q`` of its q-grams,
 all near one diagonal.  Shared q-grams are counted in overlapping diagonal
 bands; only bands that reach the bound are aligned, within the band, and kept
-if the edits stay in the budget.
+if the edits stay in the budget.  Items too short for that are searched for as
+they are, as whole words.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from gridstat.llm.store import short_batches
 
 Q = 8                   # short enough to prove matches with all edits that EDIT_SHARE allows
 EDIT_SHARE = 0.08
-SHORTEST_ITEM = 32
+SHORTEST_EDITED = 32    # characters; shorter items are found without edits only
 BLOCK_CHARACTERS = 4_000_000
 _SLOT_BITS = 22
 
@@ -70,21 +72,37 @@ class ItemIndex:
     position: np.ndarray
     windows: list[tuple[int, int]]  # every match has, in one of these numbers of
                                     # characters in a row, so many known q-grams
+    short: ahocorasick.Automaton | None   # items found as they are, with a space on each side
+
+
+def _string(chars: np.ndarray) -> str:
+    """Normalised characters as a string of the same length."""
+    return chars.astype("<u2").tobytes().decode("utf-16-le")
 
 
 def index_items(ids: list, texts: list[str], edit_share: float = EDIT_SHARE) -> ItemIndex | None:
-    """Index the items with at least SHORTEST_ITEM characters; None if there are none."""
-    kept, items = [], []
+    """Index all items with a letter or digit; None if there are none."""
+    kept, items, short = [], [], {}
     for rows, chars, edges, _ in _normal(pa.array(texts, pa.string())):
         for i in range(len(edges) - 1):
             item = chars[edges[i]: edges[i + 1]]
             item = item[item[:1].tolist().count(SPACE):]
             item = item[:-1] if len(item) and item[-1] == SPACE else item
-            if len(item) >= SHORTEST_ITEM:
+            if len(item) >= SHORTEST_EDITED:
                 kept.append(ids[rows.start + i])
                 items.append(item)
+            elif len(item):
+                short.setdefault(f" {_string(item)} ", []).append(ids[rows.start + i])
+    automaton = None
+    if short:
+        automaton = ahocorasick.Automaton()
+        for key, own in short.items():
+            automaton.add_word(key, (len(key), own))
+        automaton.make_automaton()
     if not items:
-        return None
+        nothing = np.zeros(0, np.int64)
+        return automaton and ItemIndex([], [], nothing, nothing, nothing, nothing, nothing,
+                                       nothing, [], automaton)
     size = np.array([len(x) for x in items])
     edits = np.minimum((size * edit_share).astype(int), (size - Q) // Q)
     bound = size - Q + 1 - edits * Q
@@ -99,7 +117,7 @@ def index_items(ids: list, texts: list[str], edit_share: float = EDIT_SHARE) ->
     windows = [(int((size + edits)[own].max()), int(bound[own].min()))
                for own in (length_class == c for c in np.unique(length_class))]
     return ItemIndex(kept, items, edits, bound, known, grams[order], item_of[order],
-                     position[order], windows)
+                     position[order], windows, automaton)
 
 
 def _edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -164,36 +182,56 @@ def find_items(index: ItemIndex, column: pa.Array):
     places of a text is reported once, where it needs fewest edits.
     """
     for rows, chars, edges, at in _normal(column):
-        known = index.known[_slot(_grams(chars))]
-        hits = np.zeros(len(chars) + 1 + max(w for w, _ in index.windows), np.int32)
-        np.cumsum(known, out=hits[1: len(known) + 1])
-        hits[len(known) + 1:] = hits[len(known)]
-        # The window that starts where a match does has enough.
-        found = [(np.flatnonzero(hits[w: w + len(chars)] - hits[: len(chars)] >= enough), w)
-                 for w, enough in index.windows]
-        first = np.concatenate([places for places, _ in found])
-        last = np.concatenate([places + w for places, w in found])
-        text_of = np.searchsorted(edges, first, "right") - 1
-        for i in np.unique(text_of):
-            own = text_of == i
-            lo, hi = int(first[own].min()), min(int(last[own].max()), int(edges[i + 1]))
-            text, skipped = chars[lo:hi], lo - edges[i]
-            best = {}
-            for item, diagonal, width in _bands(index, text):
-                if item in best and not best[item][2]:
-                    continue
-                wanted, most = index.items[item], int(index.edits[item])
-                lo = max(diagonal - most, 0)
-                part = text[lo: diagonal + width + len(wanted) + most]
-                edits, start, end = _edit_distance(wanted, part, most)
-                if edits <= most and (item not in best or edits < best[item][2]):
-                    best[item] = skipped + lo + start, skipped + lo + end, edits
+        found = [(i, *match) for search in (_edited_items, _short_items)
+                 for i, match in search(index, chars, edges)]
+        for i, item_id, start, end, edits in found:
             # Back to the original text, whose texts here each got one leading space.
             before = at[edges[i]] + 1
-            for item, (start, end, edits) in sorted(best.items()):
-                yield (rows.start + int(i), index.ids[item],
-                       int(max(at[edges[i] + start] - before, 0)),
-                       int(at[edges[i] + end - 1] - before + 1), edits)
+            yield (rows.start + i, item_id, int(max(at[edges[i] + start] - before, 0)),
+                   int(at[edges[i] + end - 1] - before + 1), edits)
+
+
+def _short_items(index: ItemIndex, chars: np.ndarray, edges: np.ndarray):
+    """(text, (item id, start, end, 0)) of the items that are found as they are."""
+    for i in range(len(edges) - 1) if index.short else ():
+        seen = set()
+        for end, (length, ids) in index.short.iter(_string(chars[edges[i]: edges[i + 1]]) + " "):
+            for item_id in ids:
+                if item_id not in seen:
+                    seen.add(item_id)
+                    yield i, (item_id, end - length + 2, end, 0)
+
+
+def _edited_items(index: ItemIndex, chars: np.ndarray, edges: np.ndarray):
+    """(text, (item id, start, end, edits)) of the items that are found by their q-grams."""
+    if not index.items:
+        return
+    known = index.known[_slot(_grams(chars))]
+    hits = np.zeros(len(chars) + 1 + max(w for w, _ in index.windows), np.int32)
+    np.cumsum(known, out=hits[1: len(known) + 1])
+    hits[len(known) + 1:] = hits[len(known)]
+    # The window that starts where a match does has enough.
+    found = [(np.flatnonzero(hits[w: w + len(chars)] - hits[: len(chars)] >= enough), w)
+             for w, enough in index.windows]
+    first = np.concatenate([places for places, _ in found])
+    last = np.concatenate([places + w for places, w in found])
+    text_of = np.searchsorted(edges, first, "right") - 1
+    for i in np.unique(text_of):
+        own = text_of == i
+        lo, hi = int(first[own].min()), min(int(last[own].max()), int(edges[i + 1]))
+        text, skipped = chars[lo:hi], int(lo - edges[i])
+        best = {}
+        for item, diagonal, width in _bands(index, text):
+            if item in best and not best[item][2]:
+                continue
+            wanted, most = index.items[item], int(index.edits[item])
+            lo = max(diagonal - most, 0)
+            part = text[lo: diagonal + width + len(wanted) + most]
+            edits, start, end = _edit_distance(wanted, part, most)
+            if edits <= most and (item not in best or edits < best[item][2]):
+                best[item] = skipped + lo + start, skipped + lo + end, edits
+        for item, match in sorted(best.items()):
+            yield int(i), (index.ids[item], *match)
 
 
 def item_blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS,
@@ -223,9 +261,11 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame,
 
     Returns doc_id, item_id, start, end (code points, end exclusive) and
     edits, one row per row of ``docs`` and item.  Case, punctuation and the
-    amount of white space don't matter; items under 32 characters are too
-    short to tell and are not searched.  Null and empty texts hold nothing.
-    The benchmark is searched in blocks of bounded size, each over all texts.
+    amount of white space don't matter.  Items under 32 characters must stand in
+    the text as whole words without edits; those of a single common word are
+    found in many texts, and those without a letter or digit in none.  Null and
+    empty texts hold nothing; null items are ignored.  Repeated rows of ``docs``
+    give rows each; other columns are ignored; an empty table gives no rows.  The benchmark is searched in blocks of bounded size, each over all texts.
     """
     short_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

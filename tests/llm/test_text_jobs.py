@@ -213,6 +213,48 @@ def test_language_models_tell_languages_apart(spark):
     assert empty.count() == 0
 
 
+def test_short_benchmark_items_found_as_whole_words(spark):
+    # Made-up items next to one that is long enough for edits.
+    items = [(1, "Who was it?"), (2, "capital of France"), (3, "?!"), (4, "é"), (5, "CAPITAL, of france!"),
+             (6, "a long item that is well over the least length")]
+    texts = [(1, "What is the capital  of France"), (2, "capital of Frances"), (3, "so who was it"),
+             (4, "who was item"), (5, "été ?!"), (6, "(é)"), (7, None), (8, "")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    for used in (benchmark, benchmark.filter("item_id < 6")):
+        rows = decontamination.contaminated_passages(frame(spark, texts), used).collect()
+        assert {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in rows} == {
+            (1, 2, 12, 30, 0), (1, 5, 12, 30, 0), (3, 1, 3, 13, 0), (6, 4, 1, 2, 0)}
+
+
+def test_benchmark_search_matches_brute_force(spark):
+    # Made-up texts with planted items, some edited within the budget and some beyond it.
+    rng = np.random.default_rng(11)
+    items = [" ".join(rng.choice(WORDS, 12)) for _ in range(8)]
+    texts = []
+    for i in range(60):
+        item = list(items[i % 8])
+        for at in rng.choice(len(item), i % 10, replace=False):
+            item[at] = "z"
+        texts.append((i, " ".join([*rng.choice(WORDS, 20), "".join(item), *rng.choice(WORDS, 20)])))
+
+    def least_edits(item, text):
+        cost = [0] * (len(text) + 1)
+        for n, a in enumerate(item, 1):
+            new = [n]
+            for j, b in enumerate(text):
+                new.append(min(cost[j] + (a != b), cost[j + 1] + 1, new[j] + 1))
+            cost = new
+        return min(cost)
+
+    expected = {(i, k, n) for i, text in texts for k, item in enumerate(items)
+                if (n := least_edits(item, text)) <= len(item) * 8 // 100}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    rows = decontamination.contaminated_passages(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in rows} == expected and len(expected) > 20
+    empty = frame(spark, texts).limit(0)
+    assert decontamination.contaminated_passages(empty, benchmark).count() == 0
+
+
 def test_benchmark_items_found_with_few_edits(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards quietly brew strong tea"
     edited = item.replace("quietly", "quiatly")
