@@ -44,7 +44,12 @@ _ANYTHING = (rf"(?i:{_NAMES})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|%[0-9A-Fa-f]{{2}
 _WORTH = re.compile(_ANYTHING)
 # First bytes of gzip, zlib, bzip2 and xz data.
 _MAGIC = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh|\xfd7zXZ")
-HALF_PIECE = 4 << 20        # uncompressed data is read in pieces that overlap by half
+_LONGEST_MAGIC = 5
+PIECE = 1 << 20             # bytes of uncompressed data that are read at once
+# An encoded run that a piece ends in is searched again with the next one, up to this length.
+UNFINISHED = 4 << 20
+_ENCODED = np.isin(np.arange(256), list(
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\ \t\r\n"))
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -55,50 +60,92 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _expand(data: memoryview):
-    """Yield uncompressed data in overlapping pieces, and how many bytes after it were not used."""
-    first = bytes(data[:3])
-    tool = (bz2.BZ2Decompressor() if first == b"BZh" else lzma.LZMADecompressor()
-            if first == b"\xfd7z" else zlib.decompressobj(47))
-    before = b""
-    try:
-        while not tool.eof:
-            new = tool.decompress(data, HALF_PIECE)
-            data = getattr(tool, "unconsumed_tail", b"")
-            if not new:
-                return
-            yield before + new, len(tool.unused_data)
-            before = new
-    except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
-        return
+class _Stream:
+    """Compressed data that may arrive in parts."""
 
+    def __init__(self, first: bytes):
+        self.tool = (bz2.BZ2Decompressor() if first == b"BZh" else lzma.LZMADecompressor()
+                     if first[:2] == b"\xfd7" else zlib.decompressobj(47))
+        self.alive = True
 
-def _opened(data: bytes, lo: np.ndarray, hi: np.ndarray, end: int):
-    """A layer for every piece of compressed data in ``data``, and of what that holds in turn.
+    def pieces(self, data: memoryview):
+        """Yield what ``data``, the next part, adds to the uncompressed data."""
+        try:
+            while not self.tool.eof and (new := self.tool.decompress(data, PIECE)):
+                data = getattr(self.tool, "unconsumed_tail", b"")
+                yield new
+            self.alive = not self.tool.eof
+        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            self.alive = False
 
-    ``end`` is where the source of ``data`` ends, padding included.
+
+def _unfinished(piece: bytes) -> int:
+    """Where a piece's last part starts that may go on in the next one."""
+    last = np.frombuffer(piece[-UNFINISHED:], np.uint8)
+    other = np.flatnonzero(~_ENCODED[last])
+    run = len(last) - 1 - int(other[-1]) if len(other) else len(last)
+    return max(len(piece) - max(run, 4096), 0)
+
+
+class _Reader:
+    """Uncompressed data that arrives in pieces, with the compressed data under way in it.
+
+    ``above`` names the data it was found in, so that data which expands to
+    itself is read once; ``known`` names all that was read whole in one piece.
     """
-    work, seen = [iter([(data, lo, hi, end)])], set()
-    while work:
-        if (layer := next(work[-1], None)) is None:
-            work.pop()
-            continue
-        data, lo, hi, end = layer
-        name = hashlib.sha256(data).digest(), int(lo[0]), end
-        if name in seen:               # data that expands to itself
-            continue
-        seen.add(name)
-        if len(work) > 1:
-            yield data.decode("latin-1"), lo, hi
-        work.append(_streams(*layer))
 
+    def __init__(self, above: frozenset, known: set):
+        self.above, self.known = above, known
+        self.tail, self.seam, self.open = b"", b"", []
+
+    def read(self, piece: bytes):
+        """Yield bytes to search, and readings of the compressed data in ``piece``."""
+        own = self.tail + piece
+        yield own
+        self.tail = own[_unfinished(own):]
+        data, seam = self.seam + piece, len(self.seam)
+        streams = [(*going_on, seam) for going_on in self.open]
+        streams += [(_Stream(data[m.start(): m.start() + 3]), None, m.start())
+                    for m in _MAGIC.finditer(data) if m.end() > seam]
+        self.open, self.seam = [], data[-_LONGEST_MAGIC:]
+        for stream, reader, start in streams:
+            yield self._expanded(stream, reader, memoryview(data)[start:])
+
+    def _expanded(self, stream: _Stream, reader: _Reader | None, data: memoryview):
+        for new in stream.pieces(data):
+            if reader is None:
+                name = hashlib.sha256(new).digest()
+                if name in self.above or name in self.known:
+                    return
+                if stream.tool.eof:
+                    self.known.add(name)
+                reader = _Reader(self.above | {name}, self.known)
+            yield reader.read(new)
+        if stream.alive:
+            self.open.append((stream, reader))
+
+
+def _opened(data: bytes, lo: np.ndarray, hi: np.ndarray, end: int):
+    """Layers for all compressed data in ``data``, and in what that holds in turn.
 
-def _streams(data: bytes, lo: np.ndarray, hi: np.ndarray, end: int):
+    ``end`` is where the source of ``data`` ends, padding included.
+    """
+    name = frozenset([hashlib.sha256(data).digest()])
     for m in _MAGIC.finditer(data):
-        for new, unused in _expand(memoryview(data)[m.start():]):
-            stop = int(hi[len(data) - unused - 1]) if unused else end
-            yield (new, np.broadcast_to(lo[m.start()], len(new)),
-                   np.broadcast_to(np.int64(stop), len(new)), stop)
+        stream = _Stream(data[m.start(): m.start() + 3])
+        reader = _Reader(name, set())
+        for new in stream.pieces(memoryview(data)[m.start():]):
+            unused = len(stream.tool.unused_data)
+            stop = hi[len(data) - unused - 1] if unused else end
+            work = [reader.read(new)]
+            while work:
+                if (found := next(work[-1], None)) is None:
+                    work.pop()
+                elif isinstance(found, bytes):
+                    yield (found.decode("latin-1"), np.broadcast_to(lo[m.start()], len(found)),
+                           np.broadcast_to(np.int64(stop), len(found)))
+                else:
+                    work.append(found)
 
 
 def _unescaped(text: str, lo: np.ndarray, hi: np.ndarray):
@@ -158,7 +205,7 @@ def all_spans(text: str) -> list[tuple[int, int, int]]:
     found = set(plain_spans(text))
     if not (_ESCAPE.search(text) or _BASE64.search(text)):
         return sorted(found)
-    at = np.arange(len(text), dtype=np.int64)
+    at = np.arange(len(text), dtype=np.int32)
     first = text, at, at + 1
     work, seen = [chain(_unescaped(*first), _unpacked(*first))], set()
     while work:
@@ -166,10 +213,12 @@ def all_spans(text: str) -> list[tuple[int, int, int]]:
             work.pop()
             continue
         new, lo, hi = layer
+        if not _WORTH.search(new):
+            continue
         # The same text from another place has spans of its own.
         name = hashlib.sha256(new.encode("utf-8", "surrogatepass"))
-        name.update(lo.tobytes())
-        name.update(hi.tobytes())
+        for places in (lo, hi):
+            name.update(places[:1] if places.strides == (0,) else places)
         if name.digest() not in seen:
             seen.add(name.digest())
             found.update((int(lo[s]), kind, int(hi[e - 1])) for s, kind, e in plain_spans(new))

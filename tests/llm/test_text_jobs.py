@@ -166,6 +166,52 @@ def test_secrets_open_and_encoded(spark):
     assert clean[1] == "é [secret] and [secret]." and clean[7] == "plain words" and clean[6] is None
 
 
+def test_open_secrets_match_a_search_from_every_place():
+    # Texts made up of parts of credentials in any order.
+    rng = np.random.default_rng(4)
+    parts = ["password", "TOKEN", "api_key", "apikey", "secret", "=", ":", " ", "\"", "'", "é", "abc", "12345",
+             "AKIA", "QWERTYUI01234567", "deadbeef01", "0123456789abcdef", "\n", "-", "ſecret"]
+    kinds = [(r"""(?a:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+              re.IGNORECASE | re.ASCII, lambda m: len(m[2]) >= 6),
+             (r"AKIA[A-Z0-9]+", 0, lambda m: len(m[0]) >= 20), (r"[0-9a-f]+", 0, lambda m: len(m[0]) >= 24)]
+    found = 0
+    for _ in range(1500):
+        text, expected = "".join(rng.choice(parts, 14)), []
+        for kind, (pattern, flags, long_enough) in enumerate(kinds):
+            at, pattern = 0, re.compile(pattern, flags)
+            while at < len(text):
+                m = pattern.match(text, at)
+                if m and long_enough(m):
+                    expected.append((at, kind, m.end()))
+                at = m.end() if m else at + 1
+        assert secret_scan.plain_spans(text) == sorted(expected)
+        found += len(expected)
+    assert found > 500
+
+
+def test_secrets_are_found_under_any_chain_of_encodings():
+    # The credential is made up for this test.
+    rng = np.random.default_rng(6)
+    steps = [lambda b: base64.b64encode(b), lambda b: b"".join(b"%%%02X" % c for c in b),
+             lambda b: b"".join(b"\\x%02x" % c for c in b), lambda b: base64.encodebytes(b).strip(),
+             lambda b: base64.b64encode(gzip.compress(b)), lambda b: base64.b64encode(zlib.compress(gzip.compress(b)))]
+    for _ in range(60):
+        data = b"say password=hunter2secret now"
+        for step in rng.choice(len(steps), rng.integers(1, 4)):
+            data = steps[step](data)
+        spans = secret_scan.all_spans(f"é {data.decode()} é")
+        assert any(kind == 0 and 2 <= a < b <= len(data) + 2 for a, kind, b in spans)
+
+
+def test_compressed_data_goes_on_over_the_pieces_it_is_read_in():
+    # The credential is made up; it lies behind data that doesn't get smaller.
+    secret = b" password=hunter2secret "
+    noise = np.random.default_rng(1).bytes(6 << 20)
+    data = gzip.compress(gzip.compress(noise + secret * 9, 6))
+    text = "see " + base64.b64encode(data).decode()
+    assert (4, 0, len(text)) in secret_scan.all_spans(text)
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     # The credential is made up for this test.
     packed = base64.b64encode(b"password=hunter2secret.").decode().rstrip("=")
