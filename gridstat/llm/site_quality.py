@@ -125,9 +125,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, site: Column, section: Co
     gives no rows, and without labels every text scores one half.
     """
     spark = short_batches(docs)
-    sample = labelled_sample(docs, labels, "quality", training_rows).toArrow()
+
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array(list(measures(texts)), pa.list_(pa.float64()))
+
+    # Measured by Spark, so only a few numbers a document come to the driver.
+    sample = labelled_sample(docs, labels, "quality", training_rows).select(
+        measured("text").alias("x"), "y").toArrow()
     y = sample.column("y").to_numpy()
-    model = fit_logistic(measures(sample.column("text")), y) if len(set(y)) > 1 else None
+    model = fit_logistic(np.array(sample.column("x").to_pylist()), y) if len(set(y)) > 1 else None
 
     @F.arrow_udf("double")
     def judge(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm.characters import SPACE, folded_letters, padded, split_characters
-from gridstat.llm.membership import BITS, bit_table, has_bits, member_filter
+from gridstat.llm.membership import BITS, bit_table, has_bits
 from gridstat.llm.site_quality import apply_logistic, fit_logistic
 from gridstat.llm.store import short_batches, stored
 from gridstat.llm.words import mix, span_hashes, split_words
@@ -33,7 +33,7 @@ TRAINING_ROWS = 20_000
 SHORTEST_WORD = 3
 STEMS = (4, 5, 6)               # letters of the stems that are tried
 FEWEST_DOCUMENTS = 5            # toxic documents that must hold a lexicon entry
-PRECISION = 0.8
+PRECISION = 0.35                # low, because a half typical word that comes often still tells
 RUN_WORDS = 3                   # near copies are told by their runs of so many words
 SIGNATURES = 4
 LEAST_HASHES = 4                # in each signature
@@ -103,27 +103,38 @@ def _signatures(texts: pa.Array) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the labelled documents, near copies left out.
+def _labelled(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(doc_id, text, toxic, weight) of at most ``rows`` labelled documents, near copies left out.
 
-    Copies would make every word of a text look typical of its label.  Of the
-    documents that agree in a signature and the label, one is kept.
+    Both labels get up to half of the rows, chosen by a hash of the id; ``weight``
+    is how many documents with its label each one stands for.  Copies would make
+    every word of a text look typical of its label, so of the documents that
+    agree in a signature and the label, one is kept.
     """
     @F.arrow_udf("array<long>")
     def signatures(texts: pa.Array) -> pa.Array:
         return pa.array(list(_signatures(texts)), pa.list_(pa.int64()))
 
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
-    # Only ids and hashes are compared; texts move once, and only those that stay.
-    chosen = docs.filter(member_filter(labels, "doc_id", F.col("doc_id"))).select(
-        "doc_id", signatures(F.col("text").cast("string")).alias("signatures")).join(
-        labels, "doc_id")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().groupBy(
+        "doc_id").agg(F.max("toxic").alias("toxic"))
+    known = stored(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled_ids")
+    half = max(rows // 2, 1)
+    chosen = None
+    for toxic in (0, 1):
+        own = known.filter(F.col("toxic") == toxic)
+        weight = max(own.count() / half, 1.0)
+        own = own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(half).withColumn(
+            "weight", F.lit(weight))
+        chosen = own if chosen is None else chosen.unionByName(own)
+    # Only now do texts move, and no more than ``rows`` of them.
+    texts = stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic", "weight").agg(
+        F.min("text").alias("text")), "labelled_texts")
+    kept = texts.select("doc_id", "toxic", signatures("text").alias("signatures"))
     for i in range(SIGNATURES):
-        chosen = chosen.groupBy(F.col("signatures")[i].alias("same"), "toxic").agg(
+        kept = kept.groupBy(F.col("signatures")[i].alias("same"), "toxic").agg(
             F.min(F.struct("doc_id", "signatures")).alias("first")).select("first.*", "toxic")
-    chosen = stored(chosen.select("doc_id", "toxic"), "labelled_ids")
-    return docs.filter(member_filter(chosen, "doc_id", F.col("doc_id"))).select(
-        "doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
+    return texts.join(F.broadcast(kept.select("doc_id")), "doc_id")
 
 
 def _patterns(text: str) -> set[str]:
@@ -238,7 +249,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column,
     """
     spark = short_batches(docs)
     training = F.coalesce(training, F.lit(False))
-    labelled = stored(_labelled(docs.filter(training), labels), "labelled_texts")
+    labelled = stored(_labelled(docs.filter(training), labels, training_rows), "distinct_texts")
     lexicon = learn_lexicon(labelled)
     model = None
     if lexicon:
@@ -249,10 +260,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column,
         def measured(texts: pa.Array) -> pa.Array:
             return pa.array(list(Matcher(*shared.value).measures(texts)), pa.list_(pa.float64()))
 
-        sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select(
-            measured("text").alias("x"), "toxic").toArrow()
-        model = fit_logistic(np.array(sample.column("x").to_pylist()),
-                             sample.column("toxic").to_numpy())
+        sample = labelled.select(measured("text").alias("x"), "toxic", "weight").toArrow()
+        toxic = sample.column("toxic").to_numpy()
+        mean, scale, weights = fit_logistic(np.array(sample.column("x").to_pylist()), toxic)
+        # Where a label was sampled, its share is as in all documents again.
+        each = sample.column("weight").to_numpy()
+        weights[-1] += math.log(each[toxic == 1][0] / each[toxic == 0][0])
+        model = mean, scale, weights
     fitted = spark.sparkContext.broadcast((lexicon, exceptions, model))
 
     @F.arrow_udf("double")

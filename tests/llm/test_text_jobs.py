@@ -352,6 +352,34 @@ def test_toxicity_on_held_out_texts(judged):
     assert {r.score for r in none} == {0.0}
 
 
+def test_words_that_are_only_half_typical_mark_texts_full_of_them(spark):
+    # Made-up texts: one word stands once in many clean ones, again and again in toxic ones.
+    rng = np.random.default_rng(9)
+    rows, labels = [], []
+    for i in range(600):
+        toxic = i % 6 == 0
+        own = [*rng.choice(WORDS[:300], 40), *["grolbix"] * (6 if toxic else i % 5 == 0)]
+        rows.append((i, " ".join(rng.permutation(own)), "x", 1))
+        labels += [(i, int(toxic), "x")] * (1 + i % 2)
+    docs = spark.createDataFrame([*rows, *rows[:50]], "doc_id long, text string, toxic string, score int")
+    scored = toxicity.toxicity_scores(
+        docs, spark.createDataFrame(labels, "doc_id long, toxic int, score string"),
+        F.col("doc_id") % 3 != 1).filter("held_out").collect()
+    found = [r.doc_id % 6 == 0 for r in scored if r.predicted]
+    assert all(found) and len(found) >= 0.9 * sum(r.doc_id % 6 == 0 for r in scored)
+
+
+def test_few_labelled_rows_of_both_kinds_are_enough(judged):
+    docs, labels = judged
+    kept = toxicity._labelled(docs, labels, 60).collect()
+    assert sorted({(r.toxic, r.weight) for r in kept}) == [(0, 10.0), (1, 100 / 30)]
+    assert len(kept) <= 60
+    rows = toxicity.toxicity_scores(docs, labels, F.col("doc_id") % 3 != 1, training_rows=80).collect()
+    held = [r for r in rows if r.held_out and r.doc_id < 400]
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in held) >= 0.97 * len(held)
+    assert toxicity.toxicity_scores(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
 def test_lexicon_learns_from_every_distinct_text(spark):
     # Different texts that share all their words.
     rng = np.random.default_rng(3)
@@ -369,6 +397,15 @@ def test_exception_phrases_excuse_a_word():
     assert list(weight > 0) == [False, True, True, False, False]
 
 
+def test_quality_of_held_out_texts_with_clashing_columns(judged):
+    docs, labels = judged
+    docs = docs.withColumn("quality", F.lit("x")).withColumn("score", F.lit(1)).withColumn("n", F.lit("y"))
+    rows = site_quality.quality_scores(
+        docs, labels.filter("doc_id % 3 != 1"), F.col("source"), F.col("lang")).collect()
+    held = [r for r in rows if r.doc_id < 400 and r.doc_id % 3 == 1]
+    assert sum(r.keep == (r.doc_id % 5 != 0) for r in held) >= 0.97 * len(held)
+
+
 def test_quality_scores_every_document(judged):
     docs, labels = judged
     rows = site_quality.quality_scores(docs, labels, F.col("source"), F.col("lang")).collect()
