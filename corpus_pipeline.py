@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the stored tables.  All but the last return documents with all
-their columns.
+their columns; an empty table gives no rows anywhere.  A stage may read its
+documents more than once, so they come from stored files.
 """
 
 from __future__ import annotations
@@ -16,27 +17,39 @@ from gridstat.sources.tables import table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in one of the corpus's languages."""
+    """Keep documents whose text is in one of the corpus's languages.
+
+    Null texts and those without a letter go.  Rows are judged one by one,
+    whatever their ids; rows with a null language don't train the models.
+    """
     model = language_id.fit(docs)
     predicted = language_id.predicted_language(docs, F.col("text"), model)
     return docs.filter(~predicted["rejected"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    linked = jaccard_join.link_documents(docs)
-    extra = linked.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of every group of near duplicates.
+
+    Rows count by their place in the table, so repeated and null ids don't
+    matter.  Null texts and those without a word are in no group and stay.
+    """
+    row = F.monotonically_increasing_id()
+    linked = jaccard_join.link_documents(docs.select(row.alias("doc_id"), "text"))
+    extra = linked.filter("component_id != doc_id").select(F.col("doc_id").alias("__row"))
+    return docs.withColumn("__row", row).join(extra, "__row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null texts stay."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     return docs.filter(~decontamination.is_contaminated(F.col("text"), benchmark))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials in the texts; ``n_chars`` follows the new text."""
+    """Replace credentials in the texts; ``n_chars`` follows the new text.
+
+    Null texts stay null, and so does their ``n_chars``.
+    """
     clean = docs.withColumn("text", secret_scan.redacted(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -44,7 +57,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of token sequences for training."""
+    """Pieces of token sequences for training, from every row; null texts count as empty."""
     return packing.pack_documents(docs)
 
 
