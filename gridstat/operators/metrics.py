@@ -104,9 +104,11 @@ def merge_metrics(*tables: DataFrame, keys=GAME_KEY) -> DataFrame:
     return reduce(lambda a, b: a.join(b, list(keys), "full"), tables)
 
 
-def game_metrics(plays: DataFrame) -> DataFrame:
+def game_metrics(plays: DataFrame, keys=GAME_KEY) -> DataFrame:
     """Pass attempts, passing yards and rushing yards per team and game.
 
+    ``keys`` may add columns to the game key, to split each game's plays further.
+
     Same rows as merging the three per-metric tables: a key appears when any
     of the three has a qualifying play, and a metric without one is NULL.
     """
@@ -115,7 +117,7 @@ def game_metrics(plays: DataFrame) -> DataFrame:
         keyed_plays(plays)
         .filter(attempt | F.col("passing_yards").isNotNull()
                 | F.col("rushing_yards").isNotNull())
-        .groupBy(*GAME_KEY)
+        .groupBy(*keys)
         .agg(
             F.sum(F.when(attempt, F.lit(1).cast("long"))).alias("pass_attempts"),
             F.sum("passing_yards").alias("passing_yards"),

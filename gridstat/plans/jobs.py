@@ -21,11 +21,16 @@ from gridstat.functions.nulls import conform_columns
 
 from gridstat.operators import checks, metrics, versions
 from gridstat.plans import (
+    changes,
     dashboard,
     effects,
+    history,
     panels,
     players,
+    profiles,
     records,
+    shifts,
+    strength,
     summaries,
     team_games,
     tour,
@@ -460,10 +465,10 @@ def home_away_split(spark, data_dir, stored: str | None = None):
     return summaries.home_away_split(_geo(spark, data_dir, stored))
 
 
-def shortest_travel_tour(spark, data_dir):
+def shortest_travel_tour(spark, data_dir, stored: str | None = None):
     """Each team-season's shortest closed tour through its venues from home."""
     return tour.shortest_travel_tour(
-        build_team_games_geo(spark, data_dir), tables.read_franchise_homes(spark, data_dir),
+        _stored_geo(spark, data_dir, stored), tables.read_franchise_homes(spark, data_dir),
         tables.read_venues(spark, data_dir))
 
 
@@ -479,7 +484,9 @@ def dashboard_selectors(spark, data_dir, stored: str | None = None):
 
 def play_type_mix_panels(spark, data_dir):
     """Pass share in games abroad, on Thursdays or away against other games."""
-    return panels.play_type_mix_panels(_plays(spark, data_dir), _schedule(spark, data_dir))
+    path = new_output_dir(spark, "play_type_mix")
+    write_table(play_type_mix_per_game(spark, data_dir), path)
+    return panels.play_type_mix_panels(spark.read.parquet(path), _schedule(spark, data_dir))
 
 
 def condition_effects(spark, data_dir, stored: str | None = None):
@@ -503,3 +510,67 @@ def dashboard_selection(spark, data_dir, team: str = "LNX", season: int = 2019,
 def dashboard_refresh(spark, data_dir, out_dir: str | None = None):
     """Publish the datasets behind the dashboard's charts from one stored travel input."""
     return dashboard.publish(_geo(spark, data_dir), out_dir or new_output_dir(spark, "dashboard"))
+
+
+def tracking_by_condition(spark, data_dir):
+    """Players' tracking stats abroad, on Thursdays and away against their other games."""
+    nextgen = tables.read_parquet(spark, tables.table_path(data_dir, "nextgen_stats"),
+                                  schemas.NEXTGEN, nan_as_null=False)
+    return players.tracking_by_condition(nextgen, _schedule(spark, data_dir))
+
+
+def published_game_history(spark, data_dir):
+    """Team metrics of each game as they stood at every version of its schedule row."""
+    return history.published_game_history(_plays(spark, data_dir), _schedule(spark, data_dir))
+
+
+def team_strength(spark, data_dir):
+    """Ratings of all teams per season, opponents and home advantage allowed for."""
+    return strength.team_strength(_schedule(spark, data_dir))
+
+
+def team_level_shifts(spark, data_dir):
+    """Stretches of seasons between which a team's passing or rushing level shifted."""
+    return shifts.team_level_shifts(metrics.game_metrics(_plays(spark, data_dir)))
+
+
+PROFILE_SEASONS = (*range(2014, 2020), 2022, 2023, 2024)
+
+
+def gain_summaries(spark, data_dir, out_dir: str | None = None):
+    """Store the summaries of gains and players per season, week and team."""
+    path = out_dir or new_output_dir(spark, "gain_summaries")
+    write_table(profiles.gain_summaries(_plays(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def team_gain_profile(spark, data_dir, seasons: list[int] = PROFILE_SEASONS, first_week: int = 3,
+                      last_week: int = 15, stored: str | None = None):
+    """Typical and big gains of each team over any seasons and weeks.
+
+    ``stored`` is the path of summaries written earlier by :func:`gain_summaries`.
+    """
+    summaries_ = spark.read.parquet(stored) if stored else gain_summaries(spark, data_dir)
+    return profiles.team_gain_profile(summaries_, seasons, first_week, last_week)
+
+
+def late_delivery_changes(spark, data_dir, since: str = "2024-01-01 00:00:00",
+                          stored: str | None = None):
+    """Values of the travel input that records delivered from ``since`` on have changed.
+
+    ``stored`` is a store as it was before that delivery; it is brought up to
+    date.  Without it, one is built from the earlier records first.
+    """
+    plays, schedule = _plays(spark, data_dir), _schedule(spark, data_dir)
+    homes, venues = tables.read_franchise_homes(spark, data_dir), tables.read_venues(spark, data_dir)
+
+    def is_new(df, column):
+        return F.col(column) >= F.lit(since).cast(df.schema[column].dataType)
+
+    new_play, new_version = is_new(plays, "ingested_at"), is_new(schedule, "updated_at")
+    if stored is None:
+        stored = new_output_dir(spark, "travel_store")
+        changes.create_store(spark, stored, plays.filter(~new_play), schedule.filter(~new_version),
+                             homes, venues)
+    return changes.apply_delivery(spark, stored, plays.filter(new_play),
+                                  schedule.filter(new_version), plays, schedule, homes, venues)

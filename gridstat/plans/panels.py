@@ -229,16 +229,17 @@ def metric_quantiles_by_condition(team_games: DataFrame, metrics=flags.METRICS,
     )
 
 
-def play_type_mix_panels(plays: DataFrame, schedule: DataFrame) -> DataFrame:
+def play_type_mix_panels(game_mix: DataFrame, schedule: DataFrame) -> DataFrame:
     """The condition panels over each game's mix of pass, run and other plays.
 
+    ``game_mix`` is read twice, so it comes from a stored table.
     Flags come from the game's current schedule row.  ``flagged_share`` and
     ``other_share`` are the team-season's mean pass share in games with and
     without the condition.
     """
     context = schedule_context(regular_season_games(latest_schedule(schedule)))
     mix = ["pass_plays", "run_plays", "other_plays", "pass_share"]
-    rows = _condition_rows(attach_schedule(play_type_mix_per_game(plays), context)).select(
+    rows = _condition_rows(attach_schedule(game_mix, context)).select(
         "season", "posteam", "game_id", "condition", "flag", *mix)
     flagged = F.coalesce(F.col("flag") == 1, F.lit(False))
     shares = rows.groupBy("season", "posteam", "condition").agg(

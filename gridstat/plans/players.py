@@ -1,12 +1,21 @@
-"""Each player's weekly tracking yards beside the yards in the plays."""
+"""Players' tracking stats beside the plays and by the condition of their games."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstat.operators.metrics import regular_season_plays
-from gridstat.operators.versions import LATEST_PLAYS_SQL, latest_plays
+from gridstat.functions import flags
+from gridstat.functions.nulls import nan_to_null
+from gridstat.operators.metrics import regular_season_games, regular_season_plays
+from gridstat.operators.versions import (
+    LATEST_PLAYS_SQL,
+    LATEST_SCHEDULE_SQL,
+    latest_plays,
+    latest_schedule,
+)
+from gridstat.plans.team_games import INTERNATIONAL_LIST_SQL
+from gridstat.sources.schemas import NEXTGEN
 from gridstat.sources.tables import in_seasons
 
 # stat type: yards in the tracking rows; player and yards in the plays.
@@ -44,7 +53,67 @@ def player_week_overlap(plays: DataFrame, tracking: DataFrame, first: int = 2016
     return sums.withColumn("difference", F.col("tracked_yards") - F.col("play_yards"))
 
 
-# --- the same result stated in DuckDB SQL, used as a test oracle ---
+MEASURES = tuple(f.name for f in NEXTGEN if f.dataType.typeName() == "double")
+
+
+def tracking_by_condition(tracking: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each player's tracking stats in games with a condition and in the others.
+
+    A weekly row (repeats count once) belongs to its team's regular-season games of
+    that week.  A player and stat type appear for a condition when any of
+    their games has it, with one row per measure that has a value.
+    """
+    games = regular_season_games(latest_schedule(schedule)).select(
+        "season", "week", "home_team", "away_team",
+        flags.is_international().alias("international"), flags.is_thursday().alias("thursday"))
+    away = F.col("team") == F.col("away_team")
+    sides = games.select("*", F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias(
+        "team")).select("season", "week", F.col("team").alias("team_abbr"), "international",
+                        "thursday", flags.one_if(away).alias("away"))
+    weekly = tracking.distinct().filter(
+        (F.col("season_type") == "REG") & (F.col("week") > 0) & F.col("team_abbr").isNotNull())
+    values = weekly.join(sides, ["season", "week", "team_abbr"]).select(
+        "player_gsis_id", "stat_type", "international", "thursday", "away", F.explode(F.array(*[
+            F.struct(F.lit(m).alias("measure"), nan_to_null(F.col(m)).alias("value"))
+            for m in MEASURES])).alias("m")).select("*", "m.*")
+    # Sums per measure and condition; rows without a value still tell that a game has the flag.
+    names = [name for name, _, _ in flags.CONDITIONS]
+    sums = values.groupBy("player_gsis_id", "stat_type", "measure").agg(*[
+        F.struct(F.lit(c).alias("condition"), F.max(c).alias("shown"),
+                 F.count(F.when(F.col(c) == 1, F.col("value"))).alias("flagged_games"),
+                 F.count(F.when(F.col(c) == 0, F.col("value"))).alias("other_games"),
+                 F.avg(F.when(F.col(c) == 1, F.col("value"))).alias("flagged_mean"),
+                 F.avg(F.when(F.col(c) == 0, F.col("value"))).alias("other_mean")).alias(c)
+        for c in names])
+    return sums.select("player_gsis_id", "stat_type", "measure", F.inline(F.array(*names))).filter(
+        (F.col("shown") == 1) & (F.col("flagged_games") + F.col("other_games") > 0)).select(
+        "player_gsis_id", "stat_type", "condition", "measure", "flagged_games", "other_games",
+        "flagged_mean", "other_mean")
+
+
+# --- the same results stated in DuckDB SQL, used as test oracles ---
+
+TRACKING_BY_CONDITION_SQL = f"""
+WITH tracked AS (
+  SELECT * FROM (SELECT DISTINCT * FROM nextgen_stats) d
+  WHERE season_type = 'REG' AND week > 0 AND team_abbr IS NOT NULL),
+pairs AS (
+  SELECT t.*, CASE WHEN g.stadium IN ({INTERNATIONAL_LIST_SQL}) THEN 1 ELSE 0 END AS international,
+         CASE WHEN g.weekday = 'Thursday' THEN 1 ELSE 0 END AS thursday,
+         CASE WHEN g.away_team = t.team_abbr THEN 1 ELSE 0 END AS away
+  FROM tracked t JOIN (SELECT * FROM ({LATEST_SCHEDULE_SQL}) l WHERE game_type = 'REG') g
+    ON g.season = t.season AND g.week = t.week AND t.team_abbr IN (g.home_team, g.away_team)),
+flagged AS (UNPIVOT pairs ON international, thursday, away INTO NAME condition VALUE flag),
+measured AS (UNPIVOT flagged ON {', '.join(MEASURES)} INTO NAME measure VALUE value),
+shown AS (SELECT player_gsis_id, stat_type, condition FROM flagged WHERE flag = 1 GROUP BY ALL)
+SELECT player_gsis_id, stat_type, condition, measure,
+       count(*) FILTER (WHERE flag = 1) AS flagged_games,
+       count(*) FILTER (WHERE flag = 0) AS other_games,
+       avg(value) FILTER (WHERE flag = 1) AS flagged_mean,
+       avg(value) FILTER (WHERE flag = 0) AS other_mean
+FROM measured SEMI JOIN shown USING (player_gsis_id, stat_type, condition)
+WHERE NOT isnan(value) GROUP BY player_gsis_id, stat_type, condition, measure
+"""
 
 PLAYER_WEEK_OVERLAP_SQL = f"""
 WITH t AS (

@@ -125,7 +125,13 @@ def visitor_travel_miles(schedule: DataFrame, homes: DataFrame,
 
 def team_games_geo(plays: DataFrame, schedule: DataFrame, homes: DataFrame,
                    venues: DataFrame) -> DataFrame:
-    """The travel input, one row per (game_id, posteam, season).
+    """The travel input, one row per (game_id, posteam, season)."""
+    return travel_rows(game_metrics(plays), schedule, homes, venues)
+
+
+def travel_rows(metrics: DataFrame, schedule: DataFrame, homes: DataFrame,
+                venues: DataFrame) -> DataFrame:
+    """Rows of the travel input for per-game ``metrics``.
 
     ``away_travel_miles`` sits on the visitor's row only: NULL without a
     schedule match, 0 for the other team, otherwise the great-circle miles
@@ -143,7 +149,7 @@ def team_games_geo(plays: DataFrame, schedule: DataFrame, homes: DataFrame,
         .drop("stadium_id")
     )
     rows = (
-        attach_schedule(game_metrics(plays), context)
+        attach_schedule(metrics, context)
         .join(venue, "stadium_id", "left")
         .join(origin, (F.col("away_team") == F.col("origin_team"))
               & (F.col("season") == F.col("origin_season")), "left")

@@ -154,5 +154,21 @@ TEAM_GAMES_GEO = StructType(
     ]
 )
 
+# Teams ranked by their travel miles within each season.
+TRAVEL_LEADERBOARD = _schema(
+    ("season", I),
+    ("posteam", S),
+    ("away_travel_miles", D),
+    ("miles_rank", I),
+)
+
+# First and last arrival of a game's plays on each day that had any.
+ARRIVALS = _schema(
+    ("game_id", S),
+    ("day", DateType()),
+    ("first", TimestampNTZType()),
+    ("last", TimestampNTZType()),
+)
+
 # Key of the per-game metric tables.
 GAME_KEY = ["game_id", "posteam", "season"]
