@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm.membership import member_filter
@@ -150,10 +150,12 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS,
         docs_ = _texts(docs)
         return docs_.filter(member_filter(rows, "doc_id", F.col("doc_id"))).join(rows, "doc_id")
 
-    same = Window.partitionBy("key")
-    repeated = texts_of(hits).select("doc_id", "text", "hits").mapInArrow(
-        passages, "key long, doc_id long, at int").withColumn(
-        "earliest", F.min("doc_id").over(same)).filter("earliest < doc_id")
+    near = stored(texts_of(hits).select("doc_id", "text", "hits").mapInArrow(
+        passages, "key long, doc_id long, at int"), "passages_near_hits")
+    earliest = near.groupBy("key").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).filter(
+        "earliest < latest").drop("latest")
+    repeated = near.join(earliest, "key").filter("earliest < doc_id")
     starts = stored(repeated.groupBy("doc_id").agg(F.collect_set("at").alias("starts")),
                     "repeated_passages")
 
@@ -179,12 +181,17 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS,
 
 
 def _hits(anchors: DataFrame) -> DataFrame:
-    """(doc_id, at) of probes that meet an earlier document's block, and of such blocks."""
-    same = Window.partitionBy("key")
+    """(doc_id, at) of probes that meet an earlier document's block, and of such blocks.
+
+    Documents are compared by their smallest and largest ids per key, counted in
+    parts, so that a block which very many documents have is no single task's work.
+    """
     indexed = F.col("at") >= 0
-    return anchors.select(
-        "doc_id", "at", F.min(F.when(indexed, F.col("doc_id"))).over(same).alias("first_block"),
-        F.max(F.when(~indexed, F.col("doc_id"))).over(same).alias("last_probe")).filter(
+    keys = stored(anchors.groupBy("key").agg(
+        F.min(F.when(indexed, F.col("doc_id"))).alias("first_block"),
+        F.max(F.when(~indexed, F.col("doc_id"))).alias("last_probe")).filter(
+        "first_block < last_probe"), "shared_blocks")
+    return anchors.filter(member_filter(keys, "key", F.col("key"))).join(keys, "key").filter(
         F.when(indexed, F.col("last_probe") > F.col("doc_id"))
         .otherwise(F.col("first_block") < F.col("doc_id"))).select(
         "doc_id", F.when(indexed, F.col("at")).otherwise(-1 - F.col("at")).alias("at")).distinct()
