@@ -152,10 +152,12 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS,
 
     near = stored(texts_of(hits).select("doc_id", "text", "hits").mapInArrow(
         passages, "key long, doc_id long, at int"), "passages_near_hits")
-    earliest = near.groupBy("key").agg(
+    earliest = stored(near.groupBy("key").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).filter(
-        "earliest < latest").drop("latest")
-    repeated = near.join(earliest, "key").filter("earliest < doc_id")
+        "earliest < latest").drop("latest"), "shared_passages")
+    # Both sides are read from files, so that Spark may split a passage that very many have.
+    repeated = near.filter(member_filter(earliest, "key", F.col("key"))).join(
+        earliest, "key").filter("earliest < doc_id")
     starts = stored(repeated.groupBy("doc_id").agg(F.collect_set("at").alias("starts")),
                     "repeated_passages")
 
