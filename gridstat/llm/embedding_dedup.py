@@ -1,11 +1,13 @@
 """Link near-duplicate embeddings through randomised binary codes.
 
-Vectors are rotated at random and each keeps only the signs of its rotated
-coordinates, with a correction factor that makes inner products estimated from
-the signs unbiased.  Pairs whose estimate is within its confidence bound of the
-threshold are recomputed exactly; the others are never touched.  Which pairs
-are estimated at all is decided by a few sign bits per table, with as many
-tables as a stated chance of missing a pair asks for.
+Vectors are rotated at random.  A vector's code has the signs of its rotated
+coordinates, the coordinates themselves in four bits each, and a correction
+factor that makes inner products estimated from another vector's four bits
+unbiased.  Only codes are compared, by counting bits; full vectors are fetched
+for those with a partner whose estimate is within its confidence bound of the
+threshold, and these products are recomputed exactly.  Which codes meet at all
+is decided by a few sign bits per table, with as many tables as a stated chance
+of missing a pair asks for.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from gridstat.llm.store import stored
 
 COSINE = 0.98
 MISS = 1e-5             # chance that a pair right at the threshold meets in no table
-BUCKET = 1024           # vectors that a bucket should hold
-TILE = 2048             # vectors of a larger bucket that one task compares at a time
+BUCKET = 2048           # vectors that a bucket should hold
+TILE = 4096             # vectors of a larger bucket that one task compares at a time
+LEVEL_BITS = 4          # bits of each rotated coordinate in a code
 CONFIDENCE = 6.0        # standard errors of the estimate
 
 
@@ -66,13 +69,56 @@ def _tables(largest: int, cosine: float) -> tuple[int, int]:
     return bits, 1 if meet == 1 else math.ceil(math.log(MISS) / math.log(1 - meet))
 
 
-def _keyed(distinct: DataFrame, bits: int, tables: int) -> DataFrame:
-    """One row per vector and table, with its code and the code's correction factor."""
+def _words(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as 64-bit words, padded with zeros."""
+    packed = np.packbits(bits, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view("<u8")
+
+
+def encode(x: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of unit vectors as bytes, and their sides of ``planes`` as bits.
+
+    A code holds the words of the signs, those of each bit of the levels, then
+    the correction factor, the lowest level and the step between levels.
+    """
+    n = x.shape[1]
+    turned = x @ _rotation(n, 0).T
+    low = turned.min(1)
+    step = np.maximum((turned.max(1) - low) / (2**LEVEL_BITS - 1), 1e-12)
+    levels = np.rint((turned - low[:, None]) / step[:, None]).astype(np.uint8)
+    factor = np.abs(turned).sum(1) / math.sqrt(n)
+    code = np.concatenate(
+        [_words(turned > 0), *[_words(levels >> k & 1) for k in range(LEVEL_BITS)],
+         np.stack([factor, low, step], 1).astype("<f8").view("<u8")], axis=1)
+    return code.view(np.uint8), x @ planes.T > 0
+
+
+def estimates(codes: np.ndarray, a: np.ndarray, b: np.ndarray, n: int):
+    """Unbiased estimates of the products of vectors ``a`` and ``b``, with the factor and step used.
+
+    ``codes`` are rows of 64-bit words; of a pair, the first gives its signs
+    and the second its levels.
+    """
+    width = -(-n // 64)
+    signs = codes[a, :width]
+    scales = np.ascontiguousarray(codes[:, -3:]).view("<f8")
+    low, step = scales[b, 1], scales[b, 2]
+    level_sum, above = np.zeros(len(a)), np.zeros(len(a))
+    for k in range(LEVEL_BITS):
+        plane = codes[b, width * (k + 1): width * (k + 2)]
+        level_sum += 2.0**k * np.bitwise_count(plane).sum(1)
+        above += 2.0**k * np.bitwise_count(plane & signs).sum(1)
+    positive = np.bitwise_count(signs).sum(1)
+    product = 2 * (low * positive + step * above) - (low * n + step * level_sum)
+    factor = scales[a, 0]
+    return product / math.sqrt(n) / factor, factor, step
+
+
+def _coded(distinct: DataFrame, bits: int, tables: int) -> DataFrame:
+    """(id, label, size, code, sides, buckets): each vector's code and its bucket in every table."""
     def code(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, labels, vectors, copies = batch.columns
+            ids, labels, vectors = batch.columns
             by_size: dict[int, list[int]] = {}
             for i, v in enumerate(vectors):
                 by_size.setdefault(len(v.as_buffer()) // 4, []).append(i)
@@ -80,55 +126,85 @@ def _keyed(distinct: DataFrame, bits: int, tables: int) -> DataFrame:
                 own = pa.array(own)
                 x = _vectors(vectors.take(own))
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                turned = x @ _rotation(n, 0).T
-                signs = turned > 0
-                factor = np.abs(turned).sum(1) / math.sqrt(n)
-                planes = np.concatenate([_rotation(n, 1 + i) for i in range(-(-bits * tables // n))]
-                                        or [np.zeros((0, n))])[: bits * tables]
-                sides = (x @ planes.T > 0).reshape(len(x), tables, bits)
-                keys = sides @ (1 << np.arange(bits, dtype=np.int64))
-                all_keys = pa.array([k.tobytes() for k in keys.astype("<i8")], pa.binary())
-                codes = pa.array([c.tobytes() for c in np.packbits(signs, axis=1)], pa.binary())
-                for t in range(tables):
-                    yield pa.RecordBatch.from_arrays(
-                        [labels.take(own), pa.array(np.full(len(x), n)), pa.array(np.full(len(x), t)),
-                         pa.array(keys[:, t]), ids.take(own), vectors.take(own), copies.take(own),
-                         codes, pa.array(factor), all_keys],
-                        names=["label", "size", "part", "bucket", "id", "vector", "copies", "code",
-                               "factor", "keys"])
-
-    return distinct.select("id", "label", "vector", "copies").mapInArrow(
-        code, "label string, size long, part long, bucket long, id long, vector binary, "
-              "copies long, code binary, factor double, keys binary")
-
-
-def _links(tiles: pa.Table, cosine: float) -> pa.Table:
-    """Links within one tile of a bucket, or between two, that no earlier table shows."""
-    tiles = tiles.combine_chunks()
+                planes = np.concatenate([np.zeros((0, n)), *[
+                    _rotation(n, 1 + i) for i in range(-(-bits * tables // n))]])[: bits * tables]
+                codes, sides = encode(x, planes)
+                buckets = sides.reshape(len(x), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(own), labels.take(own), pa.array(np.full(len(x), n)),
+                     pa.array([c.tobytes() for c in codes], pa.binary()),
+                     pa.array([c.tobytes() for c in np.packbits(sides, axis=1)], pa.binary()),
+                     pa.array(list(buckets.astype(np.int64)), pa.list_(pa.int64()))],
+                    names=["id", "label", "size", "code", "sides", "buckets"])
+
+    return distinct.select("id", "label", "vector").mapInArrow(
+        code, "id long, label string, size long, code binary, sides binary, buckets array<long>")
+
+
+def _buckets(sides: pa.Array, bits: int, tables: int) -> np.ndarray:
+    packed = np.stack([np.frombuffer(s.as_buffer() or b"", np.uint8) for s in sides])
+    flat = np.unpackbits(packed, axis=1, count=bits * tables).reshape(len(packed), tables, bits)
+    return flat @ (1 << np.arange(bits, dtype=np.int64))
+
+
+def _tile_sides(tiles: pa.Table) -> tuple[int, np.ndarray, np.ndarray, bool]:
+    """Table number, rows of the left and of the right tile, and whether they are the same."""
     part, left, right = (tiles.column(c)[0].as_py() for c in ("part", "left", "right"))
     tile = tiles.column("tile").to_numpy()
-    a, b = np.flatnonzero(tile == left), np.flatnonzero(tile == right)
+    return part, np.flatnonzero(tile == left), np.flatnonzero(tile == right), left == right
+
+
+def _undecided(tiles: pa.Table, cosine: float, bits: int, tables: int) -> pa.Table:
+    """Rows of a tile pair that have a partner which their codes can't tell to be far."""
+    tiles = tiles.combine_chunks()
+    part, a, b, same = _tile_sides(tiles)
+    n = tiles.column("size")[0].as_py()
+    codes = np.stack([np.frombuffer(c.as_buffer(), "<u8") for c in tiles.column("code")])
+    buckets = _buckets(tiles.column("sides"), bits, tables)[:, :part]
+    signs = codes[:, : -(-n // 64)]
+    # Signs differ as often as the angle says; a first bound on that count is cheap.
+    share = math.acos(cosine) / math.pi
+    most = n * share + CONFIDENCE * math.sqrt(n * share * (1 - share)) + 1
+    wanted = np.zeros(len(codes), bool)
+    for at in range(0, len(a), 256):
+        own = a[at: at + 256]
+        differ = np.zeros((len(own), len(b)), np.uint16)
+        for w in range(signs.shape[1]):
+            differ += np.bitwise_count(signs[own, None, w] ^ signs[None, b, w])
+        i, j = np.nonzero(differ <= most)
+        i, j = own[i], b[j]
+        if same:
+            i, j = i[i < j], j[i < j]
+        estimate, factor, step = estimates(codes, i, j, n)
+        error = np.sqrt((1 - cosine**2) * np.maximum(1 - factor**2, 0) / max(n - 1, 1)
+                        + step**2 / 4) / factor
+        near = estimate >= cosine - CONFIDENCE * error - 1e-9
+        i, j = i[near], j[near]
+        apart = (buckets[i] != buckets[j]).all(1)          # pairs that no earlier table shows
+        wanted[i[apart]] = wanted[j[apart]] = True
+    return tiles.select(["label", "size", "part", "bucket", "left", "right", "tile", "id", "sides"]
+                        ).filter(pa.array(wanted))
+
+
+def _links(tiles: pa.Table, cosine: float, bits: int, tables: int) -> pa.Table:
+    """Exact links of a tile pair that no earlier table shows, from full vectors."""
+    tiles = tiles.combine_chunks()
+    part, a, b, same = _tile_sides(tiles)
     ids, copies = tiles.column("id").to_numpy(), tiles.column("copies").to_numpy()
     x = _vectors(tiles.column("vector").combine_chunks())
     norm = np.linalg.norm(x, axis=1)
-    n = x.shape[1]
-    packed = np.stack([np.frombuffer(c.as_buffer(), np.uint8) for c in tiles.column("code")])
-    signs = (np.unpackbits(packed, axis=1, count=n) * 2.0 - 1) / math.sqrt(n)
-    factor = tiles.column("factor").to_numpy()
-    keys = np.stack([np.frombuffer(k.as_buffer(), "<i8") for k in tiles.column("keys")])
-    # <code, y> / <code, x> estimates <x, y> without bias; at the threshold its
-    # error shrinks with the sine of the angle.
-    estimate = ((signs[a] @ _rotation(n, 0)) @ (x[b] / norm[b, None]).T) / factor[a, None]
-    error = math.sqrt(1 - cosine**2) * np.sqrt(1 - factor**2 + 1e-12) / (
-        factor * math.sqrt(max(n - 1, 1)))
-    i, j = np.nonzero(estimate >= cosine - CONFIDENCE * error[a, None] - 1e-9)
-    i, j = a[i], b[j]
-    i, j = (i[i < j], j[i < j]) if left == right else (i, j)
+    buckets = _buckets(tiles.column("sides"), bits, tables)[:, :part]
     total = np.zeros(len(ids), np.int64)
     pairs = [np.zeros((2, 0), np.int64)]
-    for at in range(0, len(i), 1 << 18):
-        p, q = i[at: at + (1 << 18)], j[at: at + (1 << 18)]
-        p, q = (z[(keys[p, :part] != keys[q, :part]).all(1)] for z in (p, q))
+    for at in range(0, len(a), 256):
+        own = a[at: at + 256]
+        # A fast product with a margin, then the stated one for what may reach the threshold.
+        i, j = np.nonzero(x[own] @ x[b].T >= (cosine - 1e-9) * norm[own, None] * norm[b])
+        p, q = own[i], b[j]
+        if same:
+            p, q = p[p < q], q[p < q]
+        near = (buckets[p] != buckets[q]).all(1)
+        p, q = p[near], q[near]
         near = np.einsum("ij,ij->i", x[p], x[q]) / (norm[p] * norm[q]) >= cosine
         p, q = p[near], q[near]
         np.add.at(total, p, copies[q])
@@ -153,7 +229,8 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     included) and kept (vec_id = component_id), one row per input row.  Null,
     zero and non-finite vectors, and those with such components, link with
     nothing; vectors of different lengths never link; a null vec_id is its
-    own, null component and is kept.  Equal vectors are compared once.
+    own, null component and is kept.  Equal vectors are compared once.  Ids are
+    taken to be unique; other columns are ignored; an empty table gives no rows.
     """
     rows = stored(_digests(vectors), "vector_digests")
     usable = rows.filter("digest is not null and vec_id is not null")
@@ -161,7 +238,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"),
         F.any_value("vector").alias("vector")), "distinct_vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    keyed = stored(_keyed(distinct, *_tables(largest or 0, cosine)), "coded_vectors")
+    bits, tables = _tables(largest or 0, cosine)
+    keyed = stored(_coded(distinct, bits, tables), "vector_codes").select(
+        "id", "label", "size", "code", "sides", F.posexplode("buckets").alias("part", "bucket"))
     # Large buckets are cut into tiles; each pair of tiles is one group.
     bucket = ["label", "size", "part", "bucket"]
     sizes = keyed.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
@@ -170,8 +249,14 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).withColumns(
         {"left": F.least("tile", "other"), "right": F.greatest("tile", "other")}).drop(
         "other", "tiles")
-    found = stored(tiled.groupBy(*bucket, "left", "right").applyInArrow(
-        lambda t: _links(t, cosine), "id long, links long, root long"), "vector_links")
+    pair = [*bucket, "left", "right"]
+    undecided = stored(tiled.groupBy(*pair).applyInArrow(
+        lambda t: _undecided(t, cosine, bits, tables),
+        "label string, size long, part int, bucket long, left long, right long, tile long, "
+        "id long, sides binary"), "undecided_vectors")
+    found = stored(undecided.join(distinct.select("id", "vector", "copies"), "id").groupBy(
+        *pair).applyInArrow(lambda t: _links(t, cosine, bits, tables),
+                            "id long, links long, root long"), "vector_links")
     components = connected_components(found.select("id", "root")).select(
         F.col("node").alias("id"), "component")
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id", "left")
