@@ -1,7 +1,9 @@
 """Link documents whose sets of word shingles are nearly equal.
 
 Candidates share a shingle among the first few of both sets, in one global
-order that puts common shingles last; any pair similar enough does.  Shingles
+order that puts common shingles last; any pair similar enough does, and the
+smaller set has it among even fewer (its index).  So shingles of a page template
+bring sets together only where these are nearly equal anyway.  Shingles
 are also hashed into groups, and a set's group counts are a point: the sum of
 two points' smaller coordinates bounds the overlap from above.  Candidates of a
 shingle are joined through an R-tree over these points, and only pairs whose
@@ -36,7 +38,8 @@ TILE_SHINGLES = 1 << 17     # shingles in the sets of a large block that one tre
 def shingle_sets(column: pa.Array, frequency: np.ndarray | None = None):
     """Yield (rows, hashes, edges, ids): every text's distinct shingles in rising order.
 
-    ``ids`` names each set by a 64-bit hash that doesn't depend on the order.  With fewer words than a shingle, the whole text is its only shingle.
+    ``ids`` names each set by a 64-bit hash that doesn't depend on the order.
+    With fewer words than a shingle, the whole text is its only shingle.
     ``frequency`` gives each hash slot a level; higher levels sort last.
     """
     for words in split_words(column, fold_case=True):
@@ -213,7 +216,10 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
-    """(key, set_id): the shingles of each set of which a similar set must share one."""
+    """(key, set_id, indexed): the shingles of each set of which a similar set must share one.
+
+    A set of at least its size shares one of those that are ``indexed``.
+    """
     def first(batches: Iterator[pa.RecordBatch]):
         seen = set()
         for batch in batches:
@@ -224,13 +230,15 @@ def _first_shingles(docs: DataFrame, frequency) -> DataFrame:
                     new[i] = s not in seen
                     seen.add(s)
                 length = np.where(new & (n > 0), n - -(-PERCENT * n // 100) + 1, 0)
-                at = np.repeat(edges[:-1] - np.cumsum(length) + length, length) + np.arange(
-                    length.sum())
+                place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                at = np.repeat(edges[:-1], length) + place
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), pa.array(np.repeat(ids, length))],
-                    names=["key", "set_id"])
+                    [pa.array(hashes[at].view(np.int64)), pa.array(np.repeat(ids, length)),
+                     pa.array(place <= np.repeat(n - _needed(n, n), length))],
+                    names=["key", "set_id", "indexed"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(first, "key long, set_id long")
+    return docs.select(F.col("text").cast("string")).mapInArrow(
+        first, "key long, set_id long, indexed boolean")
 
 
 def _hashes(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -309,25 +317,39 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, sets: DataFrame, shingles: int = TILE_SHINGLES) -> DataFrame:
-    """(members): arrays of sets in which every two ``members`` (key, set_id, component, n) of a key meet.
+    """(members): arrays of sets in which the ``members`` of a key meet.
 
-    Large blocks are cut into tiles by hashed set id, and each pair of tiles is
-    one array, so no array grows with its block.  Keys with the same sets count once.
+    ``members`` has key, set_id, component, n and indexed; every indexed one meets all
+    others.  Large blocks are cut into tiles by hashed set id, the indexed ones
+    also by themselves, and each pair of such tiles is one array: no array grows with
+    its block, and few indexed sets need few arrays.  Keys with the same sets count once.
     """
+    indexed = F.col("indexed")
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / shingles).alias("tiles"),
-        F.bit_xor(F.xxhash64("set_id")).alias("one"),
-        F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two")).filter("least != most")
-    blocks = blocks.groupBy("size", "one", "two", "tiles").agg(F.min("key").alias("key"))
-    tiled = members.select("key", "set_id", "component").join(
-        blocks.select("key", "tiles"), "key").withColumn(
-        "tile", F.pmod(F.xxhash64("set_id"), F.col("tiles"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    return tiled.join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
-        "key", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias(
-            "right")).agg(F.collect_list(F.struct(
-                "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
+        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles"),
+        F.bit_xor(F.xxhash64("set_id", "indexed")).alias("one"),
+        F.bit_xor(F.xxhash64("set_id", "indexed", F.lit(1))).alias("two")).filter(
+        "least != most and indexed_tiles > 0")
+    blocks = blocks.groupBy("size", "one", "two", "tiles", "indexed_tiles").agg(
+        F.min("key").alias("key"))
+    rows = members.select("key", "set_id", "component", "indexed").join(
+        blocks.select("key", "tiles", "indexed_tiles"), "key")
+
+    def numbers(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
+
+    # A block of one tile is one array; otherwise side 0 has indexed sets, side 1 all.
+    name, whole = F.xxhash64("set_id"), F.col("tiles") == 1
+    right = rows.withColumn("right", F.pmod(name, F.col("tiles"))).withColumn(
+        "left", numbers("indexed_tiles")).withColumn("tile", F.lit(1))
+    left = rows.filter(indexed & ~whole).withColumn(
+        "left", F.pmod(name, F.col("indexed_tiles"))).withColumn(
+        "right", numbers("tiles")).withColumn("tile", F.lit(0))
+    return right.unionByName(left).join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
+        "key", "left", "right").agg(F.collect_list(F.struct(
+            "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -351,8 +373,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))
     block = Window.partitionBy("key")
     members = _first_shingles(docs, frequency).withColumns(
-        {"least": F.min("set_id").over(block), "most": F.max("set_id").over(block)}).filter(
-        "least != most").select("key", "set_id").distinct()
+        {"least": F.min("set_id").over(block), "most": F.max("set_id").over(block),
+         "useful": F.bool_or("indexed").over(block)}).filter(
+        "least != most and useful").select("key", "set_id", "indexed").distinct()
     members = stored(members, "shared_shingles")
     # The sets that share most make good hubs: an original shares more than its copies do.
     members = members.join(members.groupBy("set_id").agg(
@@ -371,7 +394,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     members = hubs.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(
         by_size)}).filter(F.coalesce(_sizes_fit(F.col("below"), F.col("n")), F.lit(False))
                           | F.coalesce(_sizes_fit(F.col("above"), F.col("n")), F.lit(False)))
-    members = members.select("key", "set_id", "n").join(part, "set_id", "left").withColumn(
+    members = members.select("key", "set_id", "n", "indexed").join(part, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     more = _linked(docs, stored(_tree_pairs(_tiles(members, sets)), "tree_pairs"), sets)
     part = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
