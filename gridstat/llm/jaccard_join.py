@@ -322,20 +322,26 @@ def _tiles(members: DataFrame, sets: DataFrame, shingles: int = TILE_SHINGLES) -
     ``members`` has key, set_id, component, n and indexed; every indexed one meets all
     others.  Large blocks are cut into tiles by hashed set id, the indexed ones
     also by themselves, and each pair of such tiles is one array: no array grows with
-    its block, and few indexed sets need few arrays.  Keys with the same sets count once.
+    its block, and few indexed sets need few arrays.  Keys with the same sets count
+    as one, in which a set is indexed if it is for any of them.
     """
     indexed = F.col("indexed")
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / shingles).alias("tiles"),
-        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles"),
-        F.bit_xor(F.xxhash64("set_id", "indexed")).alias("one"),
-        F.bit_xor(F.xxhash64("set_id", "indexed", F.lit(1))).alias("two")).filter(
-        "least != most and indexed_tiles > 0")
-    blocks = blocks.groupBy("size", "one", "two", "tiles", "indexed_tiles").agg(
-        F.min("key").alias("key"))
-    rows = members.select("key", "set_id", "component", "indexed").join(
-        blocks.select("key", "tiles", "indexed_tiles"), "key")
+        F.count(F.lit(1)).alias("size"), F.bool_or(indexed).alias("useful"),
+        F.struct(F.bit_xor(F.xxhash64("set_id")),
+                 F.bit_xor(F.xxhash64("set_id", F.lit(1)))).alias("name")).filter(
+        "least != most and useful")
+    # The same sets under a name of two hashes and their number.
+    block = F.xxhash64("name", "size").alias("block")
+    members = stored(members.join(blocks.select("key", block), "key").groupBy(
+        F.col("block").alias("key"), "set_id").agg(
+        F.min("component").alias("component"), F.min("n").alias("n"),
+        F.bool_or(indexed).alias("indexed")), "block_members")
+    blocks = members.groupBy("key").agg(
+        F.ceil(F.sum("n") / shingles).alias("tiles"),
+        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles"))
+    rows = members.select("key", "set_id", "component", "indexed").join(blocks, "key")
 
     def numbers(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
