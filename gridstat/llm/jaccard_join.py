@@ -379,9 +379,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))
     block = Window.partitionBy("key")
     members = _first_shingles(docs, frequency).withColumns(
-        {"least": F.min("set_id").over(block), "most": F.max("set_id").over(block),
-         "useful": F.bool_or("indexed").over(block)}).filter(
-        "least != most and useful").select("key", "set_id", "indexed").distinct()
+        {"least": F.min("set_id").over(block), "most": F.max("set_id").over(block)}).filter(
+        "least != most").select("key", "set_id", "indexed").distinct()
     members = stored(members, "shared_shingles")
     # The sets that share most make good hubs: an original shares more than its copies do.
     members = members.join(members.groupBy("set_id").agg(
