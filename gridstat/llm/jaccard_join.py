@@ -328,32 +328,39 @@ def _tiles(members: DataFrame, sets: DataFrame, shingles: int = TILE_SHINGLES) -
     indexed = F.col("indexed")
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.count(F.lit(1)).alias("size"), F.bool_or(indexed).alias("useful"),
-        F.struct(F.bit_xor(F.xxhash64("set_id")),
-                 F.bit_xor(F.xxhash64("set_id", F.lit(1)))).alias("name")).filter(
-        "least != most and useful")
-    # The same sets under a name of two hashes and their number.
-    block = F.xxhash64("name", "size").alias("block")
-    members = stored(members.join(blocks.select("key", block), "key").groupBy(
+        F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / shingles).alias("tiles"),
+        F.bool_or(indexed).alias("useful"), F.struct(
+            F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64("set_id", F.lit(1)))).alias(
+            "name")).filter("least != most and useful")
+    small = blocks.filter("tiles = 1").groupBy("name", "size").agg(F.min("key").alias("key"))
+    small = members.join(small.select("key"), "key").select(
+        "key", "set_id", F.lit(0).cast("long").alias("left"), F.lit(0).cast("long").alias("right"),
+        F.lit(1).alias("tile"), "component")
+
+    # Of the few large blocks, those with the same sets are put together under one name.
+    large = members.join(blocks.filter("tiles > 1").select(
+        "key", F.xxhash64("name", "size").alias("block")), "key").groupBy(
         F.col("block").alias("key"), "set_id").agg(
         F.min("component").alias("component"), F.min("n").alias("n"),
-        F.bool_or(indexed).alias("indexed")), "block_members")
-    blocks = members.groupBy("key").agg(
+        F.bool_or(indexed).alias("indexed"))
+    large = large.join(large.groupBy("key").agg(
         F.ceil(F.sum("n") / shingles).alias("tiles"),
-        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles"))
-    rows = members.select("key", "set_id", "component", "indexed").join(blocks, "key")
+        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles")), "key")
+
+    def own(tiles: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(tiles))
 
-    def numbers(tiles: str) -> Column:
+    def every(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
 
-    # A block of one tile is one array; otherwise side 0 has indexed sets, side 1 all.
-    name, whole = F.xxhash64("set_id"), F.col("tiles") == 1
-    right = rows.withColumn("right", F.pmod(name, F.col("tiles"))).withColumn(
-        "left", numbers("indexed_tiles")).withColumn("tile", F.lit(1))
-    left = rows.filter(indexed & ~whole).withColumn(
-        "left", F.pmod(name, F.col("indexed_tiles"))).withColumn(
-        "right", numbers("tiles")).withColumn("tile", F.lit(0))
-    return right.unionByName(left).join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
+    # Side 0 of an array has indexed sets, side 1 has all.
+    sides = [large.filter(side).select(
+        "key", "set_id", left.alias("left"), right, F.lit(number).alias("tile"), "component")
+        for number, side, left, right in (
+            (0, indexed, own("indexed_tiles"), every("tiles").alias("right")),
+            (1, F.lit(True), every("indexed_tiles"), own("tiles").alias("right")))]
+    rows = small.unionByName(sides[0]).unionByName(sides[1])
+    return rows.join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
         "key", "left", "right").agg(F.collect_list(F.struct(
             "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
 
