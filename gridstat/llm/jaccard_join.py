@@ -317,52 +317,27 @@ def _tree_pairs(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, sets: DataFrame, shingles: int = TILE_SHINGLES) -> DataFrame:
-    """(members): arrays of sets in which the ``members`` of a key meet.
+    """(members): arrays of sets in which every two ``members`` of a key meet.
 
-    ``members`` has key, set_id, component, n and indexed; every indexed one meets all
-    others.  Large blocks are cut into tiles by hashed set id, the indexed ones
-    also by themselves, and each pair of such tiles is one array: no array grows with
-    its block, and few indexed sets need few arrays.  Keys with the same sets count
-    as one, in which a set is indexed if it is for any of them.
+    ``members`` has key, set_id, component, n and indexed; keys without an indexed
+    set are left out, as another one brings their similar sets together.  Large blocks are cut into tiles by hashed set id, and each pair of tiles is
+    one array, so no array grows with its block.  Keys with the same sets count once.
     """
-    indexed = F.col("indexed")
     blocks = members.groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.count(F.lit(1)).alias("size"), F.ceil(F.sum("n") / shingles).alias("tiles"),
-        F.bool_or(indexed).alias("useful"), F.struct(
-            F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64("set_id", F.lit(1)))).alias(
-            "name")).filter("least != most and useful")
-    small = blocks.filter("tiles = 1").groupBy("name", "size").agg(F.min("key").alias("key"))
-    small = members.join(small.select("key"), "key").select(
-        "key", "set_id", F.lit(0).cast("long").alias("left"), F.lit(0).cast("long").alias("right"),
-        F.lit(1).alias("tile"), "component")
-
-    # Of the few large blocks, those with the same sets are put together under one name.
-    large = members.join(blocks.filter("tiles > 1").select(
-        "key", F.xxhash64("name", "size").alias("block")), "key").groupBy(
-        F.col("block").alias("key"), "set_id").agg(
-        F.min("component").alias("component"), F.min("n").alias("n"),
-        F.bool_or(indexed).alias("indexed"))
-    large = large.join(large.groupBy("key").agg(
-        F.ceil(F.sum("n") / shingles).alias("tiles"),
-        F.ceil(F.sum(F.when(indexed, F.col("n"))) / shingles).alias("indexed_tiles")), "key")
-
-    def own(tiles: str) -> Column:
-        return F.pmod(F.xxhash64("set_id"), F.col(tiles))
-
-    def every(tiles: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
-
-    # Side 0 of an array has indexed sets, side 1 has all.
-    sides = [large.filter(side).select(
-        "key", "set_id", left.alias("left"), right, F.lit(number).alias("tile"), "component")
-        for number, side, left, right in (
-            (0, indexed, own("indexed_tiles"), every("tiles").alias("right")),
-            (1, F.lit(True), every("indexed_tiles"), own("tiles").alias("right")))]
-    rows = small.unionByName(sides[0]).unionByName(sides[1])
-    return rows.join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
-        "key", "left", "right").agg(F.collect_list(F.struct(
-            "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
+        F.bit_xor(F.xxhash64("set_id")).alias("one"),
+        F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two"),
+        F.bool_or("indexed").alias("useful")).filter("least != most and useful")
+    blocks = blocks.groupBy("size", "one", "two", "tiles").agg(F.min("key").alias("key"))
+    tiled = members.select("key", "set_id", "component").join(
+        blocks.select("key", "tiles"), "key").withColumn(
+        "tile", F.pmod(F.xxhash64("set_id"), F.col("tiles"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return tiled.join(sets.select("set_id", "n", "groups"), "set_id").groupBy(
+        "key", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias(
+            "right")).agg(F.collect_list(F.struct(
+                "set_id", "component", "n", "groups", "tile")).alias("members")).select("members")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:

@@ -94,12 +94,9 @@ def test_large_blocks_are_cut_and_every_pair_meets(spark):
     assert max(len(r.members) for r in tiles.collect()) < 40
     pairs = {(r.a, r.b) for r in jaccard_join._tree_pairs(tiles).collect()}
     assert pairs == {(a, b) for a in range(60) for b in range(a + 1, 60)}
-    # Few indexed sets need an array per tile, not per pair of tiles.
-    members = spark.createDataFrame([(1, i, i, 100, i < 2) for i in range(60)], kinds)
-    tiles = jaccard_join._tiles(members, sets, shingles=1000).cache()
-    assert tiles.count() == 6
-    pairs = {(r.a, r.b) for r in jaccard_join._tree_pairs(tiles).collect()}
-    assert pairs == {(a, b) for a in range(2) for b in range(a + 1, 60)}
+    # A block without an indexed set is not needed.
+    members = spark.createDataFrame([(1, i, i, 100, False) for i in range(60)], kinds)
+    assert jaccard_join._tiles(members, sets, shingles=1000).count() == 0
 
 
 def test_page_templates_make_no_blocks(spark):
