@@ -84,9 +84,8 @@ def test_document_links_match_brute_force(spark):
 
 
 def test_large_blocks_are_cut_and_every_pair_meets(spark):
-    rows = [(key, i, i, 100, True) for key in (1, 2) for i in range(60)]
-    kinds = "key long, set_id long, component long, n long, indexed boolean"
-    members = spark.createDataFrame(rows, kinds)
+    rows = [(key, i, i, 100) for key in (1, 2) for i in range(60)]
+    members = spark.createDataFrame(rows, "key long, set_id long, component long, n long")
     points = jaccard_join.group_counts(np.arange(100, dtype=np.uint64))
     sets = spark.createDataFrame([(i, 100, bytearray(points)) for i in range(60)],
                                  "set_id long, n long, groups binary")
@@ -94,12 +93,9 @@ def test_large_blocks_are_cut_and_every_pair_meets(spark):
     assert max(len(r.members) for r in tiles.collect()) < 40
     pairs = {(r.a, r.b) for r in jaccard_join._tree_pairs(tiles).collect()}
     assert pairs == {(a, b) for a in range(60) for b in range(a + 1, 60)}
-    # A block without an indexed set is not needed.
-    members = spark.createDataFrame([(1, i, i, 100, False) for i in range(60)], kinds)
-    assert jaccard_join._tiles(members, sets, shingles=1000).count() == 0
 
 
-def test_page_templates_make_no_blocks(spark):
+def test_page_templates_link_only_near_copies(spark):
     # Made-up pages: 75 of 96 runs of words are the same on all, one page has a near copy.
     rng = np.random.default_rng(5)
     template = " ".join(rng.choice(WORDS, 79))
@@ -108,9 +104,6 @@ def test_page_templates_make_no_blocks(spark):
     docs = frame(spark, list(enumerate(pages)))
     rows = {r.doc_id: r.component_id for r in jaccard_join.link_documents(docs).collect()}
     assert rows == {i: 7 if i == 300 else i for i in range(301)}
-    frequency = spark.sparkContext.broadcast(jaccard_join.shingle_frequencies(docs))
-    indexed = jaccard_join._first_shingles(docs, frequency).filter("indexed").groupBy("key").count()
-    assert indexed.agg(F.max("count")).first()[0] <= 2
 
 
 @pytest.mark.parametrize("text", [
