@@ -156,19 +156,39 @@ def _needed(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 
 
 class RTree:
-    """Sets as points of group counts, in leaves of neighbours with their upper corners."""
+    """Sets as points of group counts, packed into nodes of ``LEAF`` neighbours up to one root."""
 
     def __init__(self, sizes: np.ndarray, counts: list[bytes]):
         at = points(counts, 2 * min(map(len, counts)))
         # Similar sets have similar sizes and coordinates, so sorting packs them together.
         self.order = np.lexsort((at[:, 1], at[:, 0], sizes))
-        self.sizes, at = sizes[self.order], at[self.order]
+        self.sizes = sizes[self.order]
         self.counts = [counts[i] for i in self.order]
-        first = np.arange(0, len(sizes), LEAF)
-        self.edges = np.append(first, len(sizes))
-        self.corners = np.maximum.reduceat(at, first)
-        self.smallest = np.minimum.reduceat(self.sizes, first)
-        self.largest = np.maximum.reduceat(self.sizes, first)
+        # Each level, leaves first: the nodes' upper corners, smallest and largest set.
+        self.levels = []
+        corners, smallest, largest = at[self.order], self.sizes, self.sizes
+        while not self.levels or len(corners) > 1:
+            first = np.arange(0, len(corners), LEAF)
+            corners, smallest, largest = (
+                np.maximum.reduceat(corners, first), np.minimum.reduceat(smallest, first),
+                np.maximum.reduceat(largest, first))
+            self.levels.append((corners, smallest, largest))
+
+    def _near_leaves(self):
+        """Yield leaves (i, j), i <= j, that may hold similar sets, from the root downwards."""
+        nodes = [(len(self.levels) - 1, 0, 0)]
+        while nodes:
+            level, left, right = nodes.pop()
+            if level == 0:
+                yield left, right
+                continue
+            corners, smallest, largest = self.levels[level - 1]
+            i, j = _product(left, right, len(corners))
+            near = (i <= j) & (PERCENT * smallest[j] <= 100 * largest[i])
+            i, j = i[near], j[near]
+            bound = np.minimum(corners[i], corners[j]).sum(1, dtype=np.int64)
+            near = bound >= _needed(smallest[i], smallest[j])
+            nodes += [(level - 1, a, b) for a, b in zip(i[near].tolist(), j[near].tolist())]
 
     def close_pairs(self, apart: np.ndarray, tile: np.ndarray):
         """Yield index arrays (i, j) of points whose bounds allow a link, each pair once.
@@ -178,23 +198,21 @@ class RTree:
         """
         apart, tile = apart[self.order], tile[self.order]
         one_tile = (tile == tile[0]).all()
-        for leaf in range(len(self.corners)):
-            near = np.arange(leaf, len(self.corners))
-            near = near[PERCENT * self.smallest[near] <= 100 * self.largest[leaf]]
-            bound = np.minimum(self.corners[near], self.corners[leaf]).sum(1, dtype=np.int64)
-            near = near[bound >= _needed(self.smallest[near], self.smallest[leaf])]
-            own = np.arange(self.edges[leaf], self.edges[leaf + 1])
-            for other in near:
-                i, j = (x.ravel() for x in np.meshgrid(
-                    own, np.arange(self.edges[other], self.edges[other + 1]), indexing="ij"))
-                fits = (i < j) & (apart[i] != apart[j]) & (one_tile | (tile[i] != tile[j])) & (
-                    PERCENT * np.maximum(self.sizes[i], self.sizes[j])
-                    <= 100 * np.minimum(self.sizes[i], self.sizes[j]))
-                i, j = i[fits], j[fits]
-                bound = set_bounds([self.counts[x] for x in i], [self.counts[x] for x in j])
-                keep = bound >= _needed(self.sizes[i], self.sizes[j])
-                if keep.any():
-                    yield self.order[i[keep]], self.order[j[keep]]
+        for left, right in self._near_leaves():
+            i, j = _product(left, right, len(self.sizes))
+            fits = (i < j) & (apart[i] != apart[j]) & (one_tile | (tile[i] != tile[j])) & (
+                PERCENT * self.sizes[j] <= 100 * self.sizes[i])
+            i, j = i[fits], j[fits]
+            bound = set_bounds([self.counts[x] for x in i], [self.counts[x] for x in j])
+            keep = bound >= _needed(self.sizes[i], self.sizes[j])
+            if keep.any():
+                yield self.order[i[keep]], self.order[j[keep]]
+
+
+def _product(left: int, right: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every child of node ``left`` with every child of ``right``, on a level of ``n`` nodes."""
+    a, b = (np.arange(x * LEAF, min((x + 1) * LEAF, n)) for x in (left, right))
+    return np.repeat(a, len(b)), np.tile(b, len(a))
 
 
 def _describe(docs: DataFrame) -> DataFrame:
