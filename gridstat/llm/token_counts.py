@@ -10,9 +10,11 @@ documents that may span many blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,11 +70,31 @@ def write_token_streams(docs: DataFrame, path: str, block_tokens: int = BLOCK_TO
      .mapInArrow(encode, _BLOCKS).write.option("compression", "zstd").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw little-endian 16-bit token files, each file one stream of one block."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("stream"), F.lit(0).cast("long").alias("block"),
-        F.col("content").alias("ids"))
+def read_token_files(spark: SparkSession, path: str,
+                     block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Blocks (stream, block, ids) of raw little-endian 16-bit token files.
+
+    Each file is one stream, named by its path.  Tasks read ranges of it, so a
+    file may have any size; every executor must reach ``path`` through pyarrow.
+    Empty files give no blocks, and half a token at a file's end is left out.
+    """
+    size = 2 * block_tokens
+
+    def read(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for stream, block in zip(*(c.to_pylist() for c in batch.columns)):
+                files, name = FileSystem.from_uri(quote(stream, safe="/:@"))
+                with files.open_input_file(name) as f:
+                    ids = f.read_at(size, block * size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([stream]), pa.array([block]), pa.array([ids[: len(ids) // 2 * 2]])],
+                    names=["stream", "block", "ids"])
+
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    ranges = files.filter("length > 1").select(F.col("path").alias("stream"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
+    return ranges.repartition("stream", "block").mapInArrow(
+        read, "stream string, block long, ids binary")
 
 
 def count_document_tokens(blocks: DataFrame, separator: int = tokens.END_OF_TEXT_ID) -> DataFrame:

@@ -95,6 +95,23 @@ def test_large_blocks_are_cut_and_every_pair_meets(spark):
     assert pairs == {(a, b) for a in range(60) for b in range(a + 1, 60)}
 
 
+def test_tree_keeps_exactly_the_pairs_that_bounds_allow():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, rng.integers(1, 90), dtype=np.uint64) for _ in range(500)]
+    sets += [np.append(s[1:], s[:1] + np.uint64(1)) for s in sets[:300]]
+    sizes = np.array([len(s) for s in sets])
+    counts = [jaccard_join.group_counts(s) for s in sets]
+    tree = jaccard_join.RTree(sizes, counts)
+    assert len(tree.levels) > 2
+    found = [(min(a, b), max(a, b)) for i, j in tree.close_pairs(
+        np.arange(800), np.zeros(800)) for a, b in zip(i.tolist(), j.tolist())]
+    i, j = np.triu_indices(800, 1)
+    bound = jaccard_join.set_bounds([counts[x] for x in i], [counts[x] for x in j])
+    fits = (75 * np.maximum(sizes[i], sizes[j]) <= 100 * np.minimum(sizes[i], sizes[j])) & (
+        175 * bound >= 75 * (sizes[i] + sizes[j]))
+    assert sorted(found) == list(zip(i[fits].tolist(), j[fits].tolist()))
+
+
 def test_page_templates_link_only_near_copies(spark):
     # Made-up pages: 75 of 96 runs of words are the same on all, one page has a near copy.
     rng = np.random.default_rng(5)
@@ -154,6 +171,23 @@ def test_token_counts_span_blocks_and_open_ends(spark):
         (0, 0, 2), (1, 3, 0), (2, 4, 5), (3, 10, 2)]
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    end, rng = tokens.END_OF_TEXT_ID, np.random.default_rng(4)
+    expected = {}
+    for name, sizes in (("a b.bin", rng.integers(0, 400, 50)), ("c%20.bin", [7]), ("empty", [])):
+        (tmp_path / name).write_bytes(b"".join(
+            np.append(np.ones(n, "<u2"), np.array(end, "<u2")).tobytes() for n in sizes))
+        expected[name] = list(sizes)
+    with open(tmp_path / "c%20.bin", "ab") as f:
+        f.write(b"x")
+    blocks = token_counts.read_token_files(spark, str(tmp_path), block_tokens=100)
+    assert blocks.count() > 50
+    found = {name: [] for name in expected}
+    for r in token_counts.count_document_tokens(blocks).orderBy("stream", "document").collect():
+        found[r.stream.rsplit("/", 1)[1]].append(r.n_tokens)
+    assert found == expected
+
+
 def test_secrets_open_and_encoded(spark):
     # All credentials here are made up for this test.
     secret = "password = hunter2secret"
