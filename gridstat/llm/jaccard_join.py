@@ -374,10 +374,17 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "least != most").select("key", "set_id").distinct()
     members = stored(members, "shared_shingles")
     # The sets that share most make good hubs: an original shares more than its copies do.
-    members = members.join(members.groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("degree")).join(sets.select("set_id", "n"), "set_id"), "set_id")
-    hubs = stored(members.withColumn("hub", F.max(F.struct("degree", "set_id", "n")).over(block)),
-                  "hubs").filter(F.col("set_id") != F.col("hub.set_id"))
+    members = members.withColumn("degree", F.count(F.lit(1)).over(
+        Window.partitionBy("set_id"))).join(sets.select("set_id", "n"), "set_id")
+    hubs = members.withColumn("hub", F.max(F.struct("degree", "set_id", "n")).over(block))
+    is_hub = F.col("set_id") == F.col("hub.set_id")
+    by_size = block.orderBy(is_hub, "n", "set_id")
+    hubs = hubs.withColumns({name: side(F.when(~is_hub, F.col("n"))).over(by_size)
+                             for name, side in (("below", F.lag), ("above", F.lead))})
+    # Whether the block has another set, hub aside, that is close enough in size to link.
+    beside = [F.col(m).isNotNull() & _sizes_fit(F.col(m), F.col("n")) for m in ("below", "above")]
+    hubs = stored(hubs.filter(~is_hub).select(
+        "key", "set_id", "n", "hub", (beside[0] | beside[1]).alias("has_like")), "hubs")
     pairs = hubs.filter(_sizes_fit(F.col("n"), F.col("hub.n"))).select(
         F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(_linked(docs, stored(_possible(pairs, sets), "hub_pairs"), sets),
@@ -386,11 +393,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     # Each hub has met every set of its block; what it leaves apart meets in the tree.
     part = stored(connected_components(links), "hub_components").withColumnRenamed(
         "node", "set_id")
-    by_size = block.orderBy("n", "set_id")
-    members = hubs.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(
-        by_size)}).filter(F.coalesce(_sizes_fit(F.col("below"), F.col("n")), F.lit(False))
-                          | F.coalesce(_sizes_fit(F.col("above"), F.col("n")), F.lit(False)))
-    members = members.select("key", "set_id", "n").join(part, "set_id", "left").withColumn(
+    members = hubs.filter("has_like").select("key", "set_id", "n").join(part, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     more = _linked(docs, stored(_tree_pairs(_tiles(members, sets)), "tree_pairs"), sets)
     part = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
