@@ -15,7 +15,9 @@ venues.
 
 from __future__ import annotations
 
+import heapq
 import sys
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,8 @@ TOUR_SCHEMA = StructType([
     StructField("route", ArrayType(StringType())),
 ])
 
+FIRST = 1e7     # taken off an edge that a tree must hold; more miles than any edge and its prices
+
 
 def _distance_matrix(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     p = np.radians(lat)[:, None], np.radians(lat)[None, :]
@@ -52,54 +56,65 @@ def _distance_matrix(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
 
 
-def _one_tree(cost: np.ndarray) -> tuple[float, list[tuple[int, int]]]:
-    """Cheapest spanning tree of nodes 1.. plus the two cheapest edges of node 0."""
+def _one_tree(cost: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """Cheapest spanning tree of nodes 1.. plus the two cheapest edges of node 0.
+
+    Edges marked in ``kept`` come before all others.  None: the nodes aren't connected.
+    """
     n = len(cost)
+    cost = np.where(kept, cost - FIRST, cost)
+    start = np.argsort(cost[0], kind="stable")[:2]
+    cost[:, :2] = np.inf
     near, link = cost[1].copy(), np.ones(n, int)
-    near[:2] = np.inf
-    left = np.ones(n, bool)
-    left[:2] = False
-    total, edges = 0.0, []
-    for _ in range(n - 2):
-        k = int(np.argmin(np.where(left, near, np.inf)))
-        if not np.isfinite(near[k]):
-            return np.inf, []
-        total += near[k]
-        edges.append((int(link[k]), k))
-        left[k] = False
-        closer = left & (cost[k] < near)
-        near[closer], link[closer] = cost[k][closer], k
-    first, second = np.argsort(cost[0, 1:], kind="stable")[:2] + 1
-    return total + cost[0, first] + cost[0, second], [*edges, (0, int(first)), (0, int(second))]
-
-
-def _bound(d: np.ndarray, price: np.ndarray, best: float, steps: int):
+    a, b = np.zeros(n, int), np.empty(n, int)
+    for i in range(n - 2):
+        k = int(near.argmin())
+        if near[k] == np.inf:
+            return None
+        a[i], b[i] = link[k], k
+        cost[:, k] = near[k] = np.inf
+        link[cost[k] < near] = k
+        np.minimum(near, cost[k], out=near)
+    b[n - 2:] = start
+    return a, b
+
+
+def _bound(d: np.ndarray, kept: np.ndarray, price: np.ndarray, best: float, steps: int):
     """Largest lower bound on a tour that node prices give, with its tree and prices.
 
-    Prices make crowded nodes dearer until the tree is nearly a tour.
+    Prices make crowded nodes dearer until the tree is nearly a tour.  Each step also
+    follows the ones before it: a far group of venues needs large prices, which
+    single steps reach slowly.
     """
-    low, tree, at = -np.inf, [], price
-    scale = 1.0
+    n, fixed = len(d), kept.sum() // 2
+    low, tree, at = -np.inf, None, price
+    scale, misses, way = 1.0, 0, np.zeros(n)
     for _ in range(steps):
-        value, edges = _one_tree(d + price[:, None] + price[None, :])
-        value -= 2 * price.sum()
-        degree = np.bincount(np.ravel(edges), minlength=len(d)) if edges else None
+        found = _one_tree(d + price[:, None] + price[None, :], kept)
+        if found is None or kept[found].sum() < fixed:
+            return np.inf, None, price
+        value = (d[found] + price[found[0]] + price[found[1]]).sum() - 2 * price.sum()
+        over = np.bincount(np.concatenate(found), minlength=n) - 2
         if value > low:
-            low, tree, at = value, edges, price
+            low, tree, at, misses = value, found, price, 0
         else:
-            scale *= 0.9
-        if not edges or low >= best or (degree == 2).all():
+            misses += 1
+            if misses % 3 == 0:
+                scale *= 0.9
+        if low >= best or not over.any():
             break
-        over = degree - 2
-        price = price + scale * max(best - value, 1e-6 * best) / (over**2).sum() * over
+        way = over + 0.7 * way
+        price = price + scale * max(best - value, 1e-6 * best) / max((way**2).sum(), 1e-9) * way
     return low, tree, at
 
 
 def shortest_tour(d: np.ndarray) -> tuple[float, list[int]]:
     """Length and order of the shortest closed tour from node 0, for any number of nodes.
 
-    Branch and bound: a tree that is no tour has a node with three or more
-    edges, of which every tour leaves one out, so each is forbidden in turn.
+    Branch and bound, lowest bound first.  A tree that is no tour has a node with
+    three or more edges.  Of two of them, a tour leaves out the first, or keeps it and
+    leaves out the second, or keeps both and no other edge there: no tour is looked
+    for twice.
     """
     n = len(d)
     if n <= 3:
@@ -107,26 +122,44 @@ def shortest_tour(d: np.ndarray) -> tuple[float, list[int]]:
     best, route = _two_opt(d)
     free = d.astype(float).copy()
     np.fill_diagonal(free, np.inf)
-    work = [(-np.inf, free, np.zeros(n), 200)]
+    newest = count(0, -1)
+    work = [(-np.inf, next(newest), free, np.zeros((n, n), bool), np.zeros(n), 300)]
     while work:
-        low, cost, price, steps = work.pop()
+        low, _, cost, kept, price, steps = heapq.heappop(work)
         if low >= best - 1e-9:
+            break
+        low, tree, price = _bound(cost, kept, price, best, steps)
+        if tree is None or low >= best - 1e-9:
             continue
-        low, tree, price = _bound(cost, price, best, steps)
-        if not tree or low >= best - 1e-9:
-            continue
-        degree = np.bincount(np.ravel(tree), minlength=n)
+        edges = list(zip(*(ends.tolist() for ends in tree)))
+        degree = np.bincount(np.ravel(edges), minlength=n)
         if (degree == 2).all():
-            best, route = low, _walk(tree)
+            best, route = low, _walk(edges)
             continue
-        node = int(np.argmax(degree))
-        for a, b in (e for e in tree if node in e):
+        # A node with a kept edge leaves fewer cases.
+        node = int(np.argmax(degree + 0.5 * (kept.any(axis=0) & (degree > 2))))
+        ends = [a + b - node for a, b in edges if node in (a, b) and not kept[a, b]]
+        ends.sort(key=lambda end: -cost[node, end] - price[end])
+        for end in ends[:2 - int(kept[node].sum())]:
             without = cost.copy()
-            without[a, b] = without[b, a] = np.inf
-            work.append((low, without, price, 40))
+            without[node, end] = without[end, node] = np.inf
+            heapq.heappush(work, (low, next(newest), without, kept, price, 40))
+            kept = kept.copy()
+            kept[node, end] = kept[end, node] = True
+            cost = _closed(cost, kept, end)
+        heapq.heappush(work, (low, next(newest), _closed(cost, kept, node), kept, price, 40))
     return float(sum(d[route[k], route[(k + 1) % n]] for k in range(n))), route
 
 
+def _closed(cost: np.ndarray, kept: np.ndarray, node: int) -> np.ndarray:
+    """``cost`` without the other edges of a node that has both of its tour's edges."""
+    if kept[node].sum() < 2:
+        return cost
+    cost = cost.copy()
+    cost[node, ~kept[node]] = cost[~kept[node], node] = np.inf
+    return cost
+
+
 def _walk(edges: list[tuple[int, int]]) -> list[int]:
     """The nodes of a tour in order, from node 0."""
     near: dict[int, list[int]] = {}
@@ -245,5 +278,9 @@ def shortest_travel_tour(geo: DataFrame, homes: DataFrame | None = None,
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     places = tour_venues(geo, homes, venues)
-    tours = places.groupBy("season", "posteam").applyInPandas(_solve_team, schema=TOUR_SCHEMA)
+    # The venues are few bytes but much work.  Without a number of partitions, Spark would
+    # merge them by size and one task would solve all tours.
+    tasks = 4 * geo.sparkSession.sparkContext.defaultParallelism
+    tours = (places.repartition(tasks, "season", "posteam").groupBy("season", "posteam")
+             .applyInPandas(_solve_team, schema=TOUR_SCHEMA))
     return tours.join(week_order_miles(geo, places), ["season", "posteam"], "left")

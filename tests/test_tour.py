@@ -48,6 +48,32 @@ def test_large_tour_around_a_circle():
     assert abs(total - 24 * 2 * np.sin(np.pi / 24)) < 1e-9
 
 
+def test_tour_with_venues_overseas_needs_few_trees(monkeypatch):
+    # Made-up places: 29 at home and two far groups, each reached by long legs only.
+    rng = np.random.default_rng(17)
+    lat = np.concatenate([rng.uniform(25, 48, 29), [51.5, 51.6, 51.4, 48.2, 50.1, 19.3, -23.5]])
+    lon = np.concatenate([rng.uniform(-122, -70, 29), [-0.3, -0.1, -0.3, 11.6, 8.6, -99.1, -46.5]])
+    bound, calls = tour._bound, []
+
+    def counted(*args):
+        calls.append(1)
+        assert len(calls) < 500
+        return bound(*args)
+
+    monkeypatch.setattr(tour, "_bound", counted)
+    _, order = tour.shortest_tour(tour._distance_matrix(lat, lon))
+    assert sorted(order) == list(range(36))
+
+
+def test_tours_are_spread_over_tasks(spark, sf001):
+    from gridstat.plans import jobs
+
+    plan = tour.shortest_travel_tour(jobs._geo(spark, sf001))._jdf.queryExecution()
+    # Small rows in a plain shuffle would be merged into one task.
+    solved = plan.executedPlan().toString().partition("FlatMapGroupsInPandas")[2]
+    assert "REPARTITION_BY_NUM" in solved.partition("Exchange")[2].partition("\n")[0]
+
+
 def test_tour_job_over_travel_input(spark, sf001):
     from gridstat.plans import jobs
 
