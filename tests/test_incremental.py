@@ -190,3 +190,18 @@ def test_merge_shuffles_no_single_plays(spark):
     # The roll-up lies below the join with the touched keys.
     assert plan.index("LeftSemi") < plan.index("Aggregate")
     assert {r.season for r in rows.collect()} == {2019}
+
+
+def test_team_game_merge_reads_no_state(spark, monkeypatch):
+    landing, table, ckpt = _dirs()
+    _land(plays_df(spark, PLAYS), landing)
+    merge, plans = incremental.merge_into_partitions, []
+
+    def seen(session, path, incoming, *rest):
+        plans.append(incoming._jdf.queryExecution().executedPlan().toString())
+        merge(session, path, incoming, *rest)
+
+    monkeypatch.setattr(incremental, "merge_into_partitions", seen)
+    incremental.start_team_game_table(spark, landing, schedule_df(spark, SCHEDULE), table,
+                                      ckpt).awaitTermination()
+    assert plans and not any("StateStore" in p or "InMemoryTableScan" in p for p in plans)
