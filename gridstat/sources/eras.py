@@ -1,8 +1,8 @@
 """Play extracts by season era: write them, and stack them back together.
 
 Plays are handed to later jobs as one dataset per era (2002-2007,
-2008-2013, 2014-2019, 2020-2024).  Writing with ``partitionBy("era")`` makes
-each era a folder, so a reader of one era prunes the others at listing time.
+2008-2013, 2014-2019, 2020-2024).  Each era is a folder named like a partition,
+so a reader of one era prunes the others at listing time.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ def with_era(plays: DataFrame) -> DataFrame:
 
 
 def export_plays_by_era(plays: DataFrame, path: str) -> None:
-    """Write one Parquet dataset per era under ``path``; rows without an era are not written."""
-    with_era(plays).write.mode("errorifexists").partitionBy("era").parquet(path)
+    """Write one Parquet dataset per era under ``path``; rows without an era are not written.
+
+    Each era is a write of its own, with a season filter that skips the other eras' row
+    groups.  One partitioned write would first sort all rows of a task in memory.
+    """
+    for label, first, last in flags.ERAS:
+        (plays.filter(F.col("season").between(first, last))
+         .write.mode("errorifexists").parquet(f"{path}/era={label}"))
 
 
 def read_plays_by_era(spark: SparkSession, path: str) -> DataFrame:
