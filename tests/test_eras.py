@@ -1,10 +1,10 @@
-"""Era datasets on made-up plays."""
+"""Era datasets and CSV files of many rows, on made-up plays."""
 
 import os
 import tempfile
 
 from gridstat.functions.nulls import conform
-from gridstat.sources import eras, schemas
+from gridstat.sources import csv, eras, schemas
 
 from .rows import play, plays_df
 
@@ -24,3 +24,13 @@ def test_era_export_sorts_no_plays(spark):
     got = sorted((r.era, r.play_id) for r in eras.read_plays_by_era(spark, path).collect())
     assert got == [("2002-2007", 0), ("2002-2007", 1), ("2008-2013", 2), ("2014-2019", 3),
                    ("2014-2019", 4), ("2020-2024", 5)]
+
+
+def test_large_csv_files_are_split(spark):
+    root = tempfile.mkdtemp()
+    rows = csv.ROWS_PER_FILE + 1
+    numbers = spark.range(0, rows, 1, 1).selectExpr("id AS play_id", "'a' AS part")
+    csv.write_csv(numbers.drop("part"), f"{root}/plain")
+    for path in (f"{root}/plain",):
+        assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
+        assert csv.read_csv_text(spark, path).distinct().count() == rows
