@@ -31,6 +31,7 @@ def test_large_csv_files_are_split(spark):
     rows = csv.ROWS_PER_FILE + 1
     numbers = spark.range(0, rows, 1, 1).selectExpr("id AS play_id", "'a' AS part")
     csv.write_csv(numbers.drop("part"), f"{root}/plain")
-    for path in (f"{root}/plain",):
+    csv.write_numbered_csv(numbers, f"{root}/numbered", "part", f"{root}/staging")
+    for path in (f"{root}/plain", f"{root}/numbered/part=a"):
         assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
         assert csv.read_csv_text(spark, path).distinct().count() == rows
